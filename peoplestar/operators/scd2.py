@@ -105,8 +105,8 @@ def refresh_from_snapshot(versions: DataFrame, snapshot: DataFrame, *, key: str,
                                               as_of_day).otherwise(F.date_add(F.col("_old_start"), 1)))
     changed = cmp.where(F.col("change") == "changed")
     # Versions: untouched rows, the closed former current rows, and new open rows.
-    closing = changed.select(version_key, F.date_sub(F.col("_new_start"), 1).alias("_close_end"))
-    kept = (versions.join(closing, version_key, "left")
+    closing = changed.select(key, version_key, F.date_sub(F.col("_new_start"), 1).alias("_close_end"))
+    kept = (versions.join(closing, [key, version_key], "left")
             .withColumn(END, F.when(F.col("_close_end").isNotNull(), F.col("_close_end")).otherwise(F.col(END)))
             .withColumn(CURRENT, F.when(F.col("_close_end").isNotNull(), 0).otherwise(F.col(CURRENT)))
             .drop("_close_end"))

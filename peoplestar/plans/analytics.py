@@ -368,7 +368,7 @@ def income_quartiles_by_department(wh: Warehouse, accuracy: int = 10000) -> Data
                       "min_income", "max_income")
 
 
-def changed_employees_per_month_approx(wh: Warehouse, rsd: float = 0.02) -> DataFrame:
+def changed_employees_per_month_approx(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     changes = wh.src.employee_change.select("change_id", "employee_number", "effective_date").distinct()
     changes = changes.where(F.col("effective_date").isNotNull())
     return changes.groupBy(F.trunc("effective_date", "month").alias("month")).agg(
