@@ -37,14 +37,30 @@ def with_surrogate_key(df: DataFrame, order: list[Column | str], key_col: str,
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))
-    ranged = reliable_checkpoint(ranged)
+    return _number_partitions(reliable_checkpoint(ranged), key_col, start_after)
+
+
+def with_partition_keys(df: DataFrame, key_col: str, start_after: int | DataFrame = 0) -> DataFrame:
+    """Add dense keys 1, 2, ... (plus ``start_after``) following the current
+    partitions and the row order inside them, without a new shuffle.
+
+    Use it after the data is already partitioned and sorted the way keys
+    should grow locally (for example every employee's versions together and in
+    version order); keys then increase within each group but not across
+    partitions. The input is checkpointed once so both passes see the same
+    partitions."""
+    ranged = df.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    return _number_partitions(reliable_checkpoint(ranged), key_col, start_after)
+
+
+def _number_partitions(ranged: DataFrame, key_col: str, start_after: int | DataFrame) -> DataFrame:
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_sk_n"))
-    # At most `n` rows: one per partition, so this window is bounded by design.
+    # At most one row per partition, so this window is bounded by design.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("_sk_n").over(before), F.lit(0)).alias("_sk_off"))
     if isinstance(start_after, DataFrame):
-        offsets = offsets.crossJoin(F.broadcast(start_after.select(F.coalesce(F.col("_base").cast("long"),
-                                                                              F.lit(0)).alias("_sk_base"))))
+        base = start_after.select(F.coalesce(F.col("_base").cast("long"), F.lit(0)).alias("_sk_base"))
+        offsets = offsets.crossJoin(F.broadcast(base))
     else:
         offsets = offsets.withColumn("_sk_base", F.lit(int(start_after)).cast("long"))
     index = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
@@ -53,6 +69,19 @@ def with_surrogate_key(df: DataFrame, order: list[Column | str], key_col: str,
             .drop(_PID, _MID, "_sk_off", "_sk_base"))
 
 
+def with_small_key(df: DataFrame, order: list[Column | str], key_col: str, start_after: int | DataFrame = 0,
+                   ) -> DataFrame:
+    """Dense keys for inputs with a fixed, small size (lookup tables): one
+    ordered window on a single partition, no checkpoint."""
+    w = Window.orderBy(*order)
+    out = df.withColumn(key_col, F.row_number().over(w).cast("long"))
+    if isinstance(start_after, DataFrame):
+        base = start_after.select(F.coalesce(F.col("_base").cast("long"), F.lit(0)).alias("_sk_base"))
+        return out.crossJoin(F.broadcast(base)).withColumn(key_col, F.col(key_col) + F.col("_sk_base")) \
+            .drop("_sk_base")
+    return out.withColumn(key_col, F.col(key_col) + F.lit(int(start_after)))
+
+
 def max_key(df: DataFrame, key_col: str) -> DataFrame:
     """One-row DataFrame ``_base`` = largest key in ``df`` (0 when empty)."""
     return df.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("long").alias("_base"))

@@ -18,6 +18,7 @@ and publishes them only after all of them have been written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import date_key, in_date_range, strip_ws, title_case
 from ..operators.asof import attribute_as_of
-from ..operators.keys import with_surrogate_key
+from ..operators.keys import with_partition_keys
 from ..operators.upsert import insert_ignore, upsert_dimension
 from ..sources.tables import EMPLOYEE_COLUMNS, Sources
 
@@ -107,7 +108,7 @@ def cleaning_report(employee: DataFrame) -> DataFrame:
 def lookup_dimension(lookup: DataFrame, id_col: str, name_col: str, key_col: str,
                      existing: DataFrame | None = None) -> DataFrame:
     """Keyed lookup dimension (key, id, name), re-runnable as an upsert."""
-    return upsert_dimension(lookup, [id_col], key_col, [name_col], existing, partitions=1)
+    return upsert_dimension(lookup, [id_col], key_col, [name_col], existing, small=True)
 
 
 def build_lookup_dimensions(src: Sources, existing: DataFrame | None = None) -> DataFrame:
@@ -177,23 +178,32 @@ def employee_versions(clean: DataFrame, history: DataFrame, lookups: dict[str, D
     Closed versions: history rows with is_current = 0 of a clean employee,
     tracked values from history and every other attribute from the employee.
     Current version: the clean employee row, starting on the start of its
-    current history row (greatest history_id; NULL when none)."""
+    current history row (greatest history_id; NULL when none).
+
+    Plan: the history is reduced to its closed rows plus one marker row per
+    employee carrying the current start (a partial aggregation), and the
+    clean employees are joined to it once; both the join and the numbering
+    window reuse the employee-number partitioning of the cleaning step."""
     hist = history.select("history_id", "employee_number", *TRACKED_SNAPSHOT, "effective_start_date",
                           "effective_end_date", "is_current")
-    w = Window.partitionBy("employee_number").orderBy(F.col("history_id").desc())
-    cur_start = (hist.where(F.col("is_current") == 1).withColumn("_rn", F.row_number().over(w))
-                 .where("_rn = 1").select("employee_number", "effective_start_date"))
+    closed = hist.where(F.col("is_current") == 0).select(
+        "employee_number", "history_id", *[F.col(a).alias(f"_h_{a}") for a in TRACKED_SNAPSHOT],
+        "effective_start_date", "effective_end_date", F.lit(0).alias("_kind"))
+    marker = hist.groupBy("employee_number").agg(
+        F.max_by("effective_start_date", F.when(F.col("is_current") == 1, F.col("history_id")))
+        .alias("effective_start_date"))
+    marker = marker.select(
+        "employee_number", F.lit(None).cast("long").alias("history_id"),
+        *[F.lit(None).cast("int").alias(f"_h_{a}") for a in TRACKED_SNAPSHOT],
+        "effective_start_date", F.lit(None).cast("date").alias("effective_end_date"), F.lit(1).alias("_kind"))
     attrs = [c for c in EMPLOYEE_COLUMNS if c not in ("employee_id", "email")]
-    current = (clean.select(*attrs).join(cur_start, "employee_number", "left")
-               .withColumn("effective_end_date", F.lit(None).cast("date"))
-               .withColumn("is_current", F.lit(1))
-               .withColumn("history_id", F.lit(None).cast("long")))
-    others = [c for c in attrs if c not in TRACKED_SNAPSHOT]
-    closed = (hist.where(F.col("is_current") == 0).drop("is_current")
-              .join(clean.select(*others), "employee_number", "inner")
-              .withColumn("is_current", F.lit(0)))
-    cols = attrs + VERSION_COLUMNS + ["history_id"]
-    versions = closed.select(*cols).unionByName(current.select(*cols))
+    joined = clean.select(*attrs).join(closed.unionByName(marker), "employee_number", "left")
+    is_closed = F.coalesce(F.col("_kind"), F.lit(1)) == 0
+    versions = joined.select(
+        *[F.when(is_closed, F.col(f"_h_{c}")).otherwise(F.col(c)).alias(c) if c in TRACKED_SNAPSHOT else c
+          for c in attrs],
+        "effective_start_date", "effective_end_date",
+        F.when(is_closed, 0).otherwise(1).alias("is_current"), "history_id")
     order = Window.partitionBy("employee_number").orderBy(
         F.col("is_current"), F.col("effective_start_date").asc_nulls_first(), F.col("history_id"))
     versions = versions.withColumn("version_no", F.row_number().over(order))
@@ -209,8 +219,13 @@ def attach_lookup_names(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFra
 
 
 def build_dim_employee(versions: DataFrame) -> DataFrame:
-    """Versions with a surrogate ``employee_key`` increasing with version_no."""
-    return with_surrogate_key(versions, ["employee_number", "version_no"], "employee_key")
+    """Versions with a surrogate ``employee_key`` increasing with version_no.
+
+    The versions are already partitioned by employee number (numbering
+    window), so keys are assigned partition by partition after a local sort:
+    no extra shuffle, and an employee's keys grow with its versions."""
+    local = versions.sortWithinPartitions("employee_number", "version_no")
+    return with_partition_keys(local, "employee_key")
 
 
 # ---------------------------------------------------------------------- facts
@@ -328,35 +343,63 @@ class Warehouse:
         return self.current.select(*cols).withColumn("date_key", date_key(F.to_date(F.lit(self.snapshot_date))))
 
     # published build ----------------------------------------------------------
-    def build_tables(self, existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-        """The nine warehouse tables, keyed, ready to be written."""
+    def build_tables(self, existing: dict[str, DataFrame] | None = None,
+                     parallelism: int = 4) -> dict[str, DataFrame]:
+        """The nine warehouse tables, keyed, ready to be written.
+
+        Dimensions are built first and concurrently (independent Spark jobs
+        share the cluster); the keyed employee dimension is materialised once
+        by its key assignment and every fact reads that copy instead of
+        re-deriving the versions; the facts are then built concurrently."""
         existing = existing or {}
-        stacked = build_lookup_dimensions(self.src, None)
-        lookups = split_lookup_dimensions(stacked)
-        dim_project = build_dim_project(self.src.project, self.lookups["department"], existing.get("dim_project"))
+        with ThreadPoolExecutor(parallelism) as pool:
+            lookups_f = pool.submit(lambda: split_lookup_dimensions(build_lookup_dimensions(self.src, None)))
+            project_f = pool.submit(build_dim_project, self.src.project, self.lookups["department"],
+                                    existing.get("dim_project"))
+            employee_f = pool.submit(build_dim_employee, self.versions)
+            lookups, dim_project, dim_employee = lookups_f.result(), project_f.result(), employee_f.result()
         dim_date = extend_dim_date(build_dim_date(self.spark, *self.calendar), self.snapshot_date)
-        dim_employee = build_dim_employee(self.versions)
+        self.use_versions(dim_employee)
         keys = dim_employee.select("employee_number", "version_no", "employee_key")
-        fact_employee = (self.employee_facts.join(keys, ["employee_number", "version_no"])
-                         .join(lookups["dim_department"].drop("department_name"), "department_id", "left")
-                         .join(lookups["dim_job_role"].drop("job_role_name"), "job_role_id", "left")
-                         .join(lookups["dim_education_field"].drop("education_field_name"),
-                               "education_field_id", "left"))
-        fact_employee = with_surrogate_key(fact_employee, ["employee_number"], "employee_fact_key").select(
-            "employee_fact_key", "employee_key", "employee_number", "department_key", "job_role_key",
-            "education_field_key", "date_key", *FACT_EXTRA, *FACT_MEASURES, "attrition")
-        current_keys = dim_employee.where("is_current = 1").select("employee_number", "employee_key")
-        fact_assignment = (self.assignment_facts.join(current_keys, "employee_number")
-                           .join(dim_project.select("project_id", "project_key"), "project_id"))
-        fact_assignment = with_surrogate_key(fact_assignment, ["assignment_id"], "assignment_fact_key").select(
-            "assignment_fact_key", "employee_key", "project_key", "date_key", "assignment_id", "employee_number",
-            "project_id", "role", "allocation_percentage")
-        fact_review = self.review_facts("as_of").join(keys, ["employee_number", "version_no"])
-        fact_review = with_surrogate_key(fact_review, ["review_id"], "review_fact_key").select(
-            "review_fact_key", "employee_key", "date_key", "review_id", "employee_number", "version_no",
-            "version_department_id", "version_is_current", "review_period", "rating", "comments")
-        return {**lookups, "dim_project": dim_project, "dim_date": dim_date, "dim_employee": dim_employee,
-                "fact_employee": fact_employee, "fact_assignment": fact_assignment, "fact_review": fact_review}
+
+        def fact_employee() -> DataFrame:
+            rows = (self.employee_facts.join(keys, ["employee_number", "version_no"])
+                    .join(lookups["dim_department"].drop("department_name"), "department_id", "left")
+                    .join(lookups["dim_job_role"].drop("job_role_name"), "job_role_id", "left")
+                    .join(lookups["dim_education_field"].drop("education_field_name"), "education_field_id",
+                          "left"))
+            return with_partition_keys(rows, "employee_fact_key").select(
+                "employee_fact_key", "employee_key", "employee_number", "department_key", "job_role_key",
+                "education_field_key", "date_key", *FACT_EXTRA, *FACT_MEASURES, "attrition")
+
+        def fact_assignment() -> DataFrame:
+            current_keys = dim_employee.where("is_current = 1").select("employee_number", "employee_key")
+            rows = (self.assignment_facts.join(current_keys, "employee_number")
+                    .join(dim_project.select("project_id", "project_key"), "project_id"))
+            return with_partition_keys(rows, "assignment_fact_key").select(
+                "assignment_fact_key", "employee_key", "project_key", "date_key", "assignment_id", "employee_number",
+                "project_id", "role", "allocation_percentage")
+
+        def fact_review() -> DataFrame:
+            rows = self.review_facts("as_of").join(keys, ["employee_number", "version_no"])
+            return with_partition_keys(rows, "review_fact_key").select(
+                "review_fact_key", "employee_key", "date_key", "review_id", "employee_number", "version_no",
+                "version_department_id", "version_is_current", "review_period", "rating", "comments")
+
+        with ThreadPoolExecutor(parallelism) as pool:
+            facts = {name: pool.submit(fn) for name, fn in (("fact_employee", fact_employee),
+                                                             ("fact_assignment", fact_assignment),
+                                                             ("fact_review", fact_review))}
+            facts = {name: f.result() for name, f in facts.items()}
+        return {**lookups, "dim_project": dim_project, "dim_date": dim_date, "dim_employee": dim_employee, **facts}
+
+    def use_versions(self, versions: DataFrame) -> None:
+        """Serve every later plan from ``versions`` (for example a materialised,
+        keyed copy) instead of re-deriving them from the raw tables."""
+        self.__dict__["versions"] = versions
+        self.__dict__.pop("current", None)
+        self.__dict__.pop("assignment_facts", None)
+        self.__dict__.pop("employee_facts", None)
 
 
 #: Report names of the published tables, in build order.

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,8 +69,11 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Stage every table, then publish them together; returns the folders."""
-    staged = {name: stage_table(df, root, name) for name, df in tables.items()}
+def write_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4) -> dict[str, str]:
+    """Stage every table (several write jobs at once), then publish them
+    together once all of them succeeded; returns the folders."""
+    with ThreadPoolExecutor(parallelism) as pool:
+        futures = {name: pool.submit(stage_table, df, root, name) for name, df in tables.items()}
+        staged = {name: f.result() for name, f in futures.items()}
     publish(root, staged)
     return staged
