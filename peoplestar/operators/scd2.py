@@ -12,8 +12,12 @@ if they had been applied one at a time in arrival order:
   (left out when NULL), a running maximum;
 * every version ends the day before the next one starts; the last is open.
 
-All steps are windows over one key ordered by arrival, so the plan has one
-shuffle (on the key) and no Python.
+Every step is a prefix scan (last non-NULL value, running count, running
+maximum) per key. A single key may own a large share of all updates, so the
+scans do not run per key: the rows are range-partitioned on (key, arrival),
+which splits a hot key over several partitions, each (partition, key) chunk is
+scanned locally, and chunk summaries (one row per chunk) give every chunk the
+carry-in of the chunks before it and the first start of the chunk after it.
 """
 
 from __future__ import annotations
@@ -21,14 +25,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 START = "effective_start_date"
 END = "effective_end_date"
 CURRENT = "is_current"
 
+_PID = "_chunk"
+_BEFORE = (Window.unboundedPreceding, -1)
+
 
 def apply_partial_updates(current: DataFrame, updates: DataFrame, *, key: str, seq: str, date: str,
                           tracked: list[str], as_of: str, carry: list[str] | None = None,
-                          start: str = START) -> DataFrame:
+                          start: str = START, partitions: int | None = None) -> DataFrame:
     """Versions of every key that received at least one real update.
 
     ``current``: one row per key with ``key``, ``tracked``, ``carry`` and
@@ -39,40 +48,69 @@ def apply_partial_updates(current: DataFrame, updates: DataFrame, *, key: str, s
     ``is_current`` and ``opened_by`` (the ``seq`` that opened the version).
     """
     carry = [c for c in (carry or []) if c not in tracked]
+    scanned = tracked + carry
+    n = partitions or int(current.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     as_of_day = F.to_date(F.lit(as_of))
-    base = current.select(key, F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_seq"),
-                          F.col(start).alias("_date"), *tracked, *carry)
-    ups = updates.select(key, F.lit(1).alias("_kind"), F.col(seq).cast("long").alias("_seq"),
-                         F.coalesce(F.col(date), as_of_day).alias("_date"), *tracked,
-                         *[F.lit(None).alias(c) for c in carry])
+    lowest = F.lit(-(2 ** 63)).cast("long")
+    base = current.select(key, F.lit(0).alias("_kind"), lowest.alias("_o"), F.lit(None).cast("long").alias("_seq"),
+                          F.col(start).alias("_date"), *[F.col(a).alias(f"_in_{a}") for a in scanned])
+    ups = updates.select(key, F.lit(1).alias("_kind"), F.col(seq).cast("long").alias("_o"),
+                         F.col(seq).cast("long").alias("_seq"), F.coalesce(F.col(date), as_of_day).alias("_date"),
+                         *[F.col(a).alias(f"_in_{a}") for a in tracked],
+                         *[F.lit(None).alias(f"_in_{c}") for c in carry])
     rows = base.unionByName(ups)
-    order = [F.col("_kind"), F.col("_seq")]
-    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = Window.partitionBy(key).orderBy(*order)
-    state = rows.select(key, "_kind", "_seq", "_date",
-                        *[F.col(a).alias(f"_in_{a}") for a in tracked],
-                        *[F.last(a, ignorenulls=True).over(upto).alias(a) for a in tracked],
-                        *[F.first(c).over(upto).alias(c) for c in carry])
-    differs = [F.col(f"_in_{a}").isNotNull() & ~F.col(f"_in_{a}").eqNullSafe(F.lag(a).over(ordered))
-               for a in tracked]
+    # Contiguous (key, arrival) ranges; a hot key spans several chunks. Fixed once.
+    ranged = reliable_checkpoint(rows.repartitionByRange(n, key, "_o").withColumn(_PID, F.spark_partition_id()))
+
+    chunk = Window.partitionBy(_PID, key).orderBy("_o")
+    upto = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_key = Window.partitionBy(key).orderBy(_PID)
+
+    # 1. State: last non-NULL value per attribute, with the carry-in of earlier chunks.
+    last_in_chunk = ranged.groupBy(_PID, key).agg(
+        *[F.max_by(f"_in_{a}", F.when(F.col(f"_in_{a}").isNotNull(), F.col("_o"))).alias(f"_cl_{a}")
+          for a in scanned])
+    carry_state = last_in_chunk.select(
+        _PID, key, *[F.last(f"_cl_{a}", ignorenulls=True).over(per_key.rowsBetween(*_BEFORE)).alias(f"_ci_{a}")
+                     for a in scanned])
+    first_row = F.row_number().over(chunk) == 1
+    state = ranged.join(carry_state, [_PID, key], "left").select(
+        _PID, key, "_kind", "_o", "_seq", "_date", *[f"_in_{a}" for a in tracked],
+        *[F.coalesce(F.last(f"_in_{a}", ignorenulls=True).over(upto), F.col(f"_ci_{a}")).alias(a)
+          for a in scanned],
+        *[F.col(f"_ci_{a}") for a in tracked], first_row.alias("_first"))
     real = F.lit(False)
-    for d in differs:
-        real = real | d
-    flagged = state.withColumn("_keep", (F.col("_kind") == 0) | ((F.col("_kind") == 1) & real))
-    kept = flagged.where("_keep").drop("_keep", *[f"_in_{a}" for a in tracked])
-    m = F.row_number().over(ordered) - 1
-    kept = kept.withColumn("_m", m)
-    # start_m = m + running max of (date_j - j); j = 0 is the old start (NULL is skipped by max).
-    shifted = F.unix_date(F.col("_date")) - F.col("_m")
-    kept = kept.withColumn("_runmax", F.max(shifted).over(upto))
-    new_start = F.when(F.col("_kind") == 0, F.col("_date")).otherwise(
-        F.date_from_unix_date(F.col("_m") + F.col("_runmax")))
-    kept = kept.withColumn(start, new_start)
-    nxt = F.lead(start).over(ordered)
-    out = (kept.withColumn(END, F.date_sub(nxt, 1))
-           .withColumn(CURRENT, F.when(nxt.isNull(), 1).otherwise(0))
-           .withColumn("_changes", F.max("_m").over(Window.partitionBy(key)))
-           .where(F.col("_changes") >= 1))
+    for a in tracked:
+        before = F.when(F.col("_first"), F.col(f"_ci_{a}")).otherwise(F.lag(a).over(chunk))
+        real = real | (F.col(f"_in_{a}").isNotNull() & ~F.col(f"_in_{a}").eqNullSafe(before))
+    kept = (state.withColumn("_keep", (F.col("_kind") == 0) | ((F.col("_kind") == 1) & real))
+            .where("_keep").select(_PID, key, "_kind", "_o", "_seq", "_date", *scanned))
+
+    # 2. Version numbers and starts: running count and running max of (date - m), chunk by chunk.
+    kept = kept.withColumn("_rank", F.row_number().over(chunk))
+    local_shift = F.unix_date("_date") - F.col("_rank")
+    summary = kept.groupBy(_PID, key).agg(
+        F.count(F.lit(1)).alias("_kc"), F.max(local_shift).alias("_ms"),
+        F.min_by("_date", "_o").alias("_fd"))
+    summary = summary.withColumn("_ck", F.coalesce(F.sum("_kc").over(per_key.rowsBetween(*_BEFORE)), F.lit(0)))
+    summary = summary.withColumn(
+        "_cr", F.max(F.col("_ms") - F.col("_ck") + 1).over(per_key.rowsBetween(*_BEFORE)))
+    summary = summary.withColumn("_first_start", F.col("_ck") + F.greatest(
+        F.col("_cr"), F.unix_date("_fd") - F.col("_ck")))
+    summary = summary.select(
+        _PID, key, "_ck", "_cr",
+        F.first("_first_start", ignorenulls=True).over(per_key.rowsBetween(1, Window.unboundedFollowing))
+        .alias("_next_start"),
+        F.sum("_kc").over(Window.partitionBy(key)).alias("_total"))
+    kept = kept.join(summary, [_PID, key])
+    m = F.col("_ck") + F.col("_rank") - 1
+    runmax = F.greatest(F.col("_cr"), F.max(local_shift).over(upto) - F.col("_ck") + 1)
+    begin = F.when(F.col("_kind") == 0, F.col("_date")).otherwise(F.date_from_unix_date(m + runmax))
+    kept = kept.withColumn("_m", m).withColumn(start, begin)
+    nxt = F.coalesce(F.lead(start).over(chunk), F.date_from_unix_date(F.col("_next_start")))
+    out = (kept.where(F.col("_total") >= 2)
+           .withColumn(END, F.date_sub(nxt, 1))
+           .withColumn(CURRENT, F.when(nxt.isNull(), 1).otherwise(0)))
     return out.select(key, (F.col("_m") + 1).cast("int").alias("version_no"), *tracked, *carry,
                       start, END, CURRENT, F.col("_seq").alias("opened_by"))
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from peoplestar.operators.scd2 import apply_partial_updates, integrity_problems, refresh_from_snapshot
 
 from .builders import D, rows_of
@@ -15,10 +17,11 @@ CUR_SCHEMA = "k long, dept int, level int, income int, effective_start_date date
 UPD_SCHEMA = "k long, seq long, eff date, dept int, level int, income int"
 
 
-def _apply(spark, current, updates, as_of="2025-12-31"):
+def _apply(spark, current, updates, as_of="2025-12-31", partitions=None):
     cur = spark.createDataFrame(current, CUR_SCHEMA)
     ups = spark.createDataFrame(updates, UPD_SCHEMA)
-    out = apply_partial_updates(cur, ups, key="k", seq="seq", date="eff", tracked=TRACKED, as_of=as_of)
+    out = apply_partial_updates(cur, ups, key="k", seq="seq", date="eff", tracked=TRACKED, as_of=as_of,
+                                partitions=partitions)
     return rows_of(out, "k", "version_no", "dept", "level", "income", "effective_start_date",
                    "effective_end_date", "is_current")
 
@@ -90,21 +93,22 @@ def test_null_effective_date_means_as_of(spark):
     assert got[-1][5] == D("2025-06-30")
 
 
-def test_matches_sequential_application_on_random_feeds(spark):
-    rng = random.Random(7)
+@pytest.mark.parametrize("partitions,hot", [(8, 60), (1, 60), (16, 400)])
+def test_matches_sequential_application_on_random_feeds(spark, partitions, hot):
+    rng = random.Random(7 + partitions)
     current, updates, seq = [], [], 0
     for k in range(1, 41):
         start = None if k % 9 == 0 else D("2024-01-01") + dt.timedelta(days=rng.randint(0, 400))
         current.append((k, rng.randint(1, 3), rng.randint(1, 5), rng.choice([10, 20, 30]), start))
         # key 1 is hot: it receives many changes, several on one day and late ones
-        for _ in range(60 if k == 1 else rng.randint(0, 6)):
+        for _ in range(hot if k == 1 else rng.randint(0, 6)):
             seq += 1
             eff = None if rng.random() < 0.05 else D("2023-06-01") + dt.timedelta(days=rng.randint(0, 900))
             vals = [rng.choice([None, None, 1, 2, 3]), rng.choice([None, 1, 2, 3, 4, 5]),
                     rng.choice([None, 10, 20, 30])]
             updates.append((k, seq, eff, *vals))
     rng.shuffle(updates)
-    got = _apply(spark, current, updates, as_of="2025-12-31")
+    got = _apply(spark, current, updates, as_of="2025-12-31", partitions=partitions)
     assert got == sequential(current, updates, "2025-12-31")
 
 
