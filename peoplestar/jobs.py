@@ -165,6 +165,36 @@ def scd2_apply_changes(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     return out["versions"].select(*VERSION_OUT)
 
 
+def publish_change_application(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                               as_of: str = DEFAULT_AS_OF, tracked: list[str] | None = None) -> DataFrame:
+    """Apply the change feed and publish its tables together (versions,
+    rejects, history rows, fact rows, updated employees); returns row counts."""
+    out_dir = out_dir or output_root(spark, "changes")
+    wh = _wh(spark, source_dir)
+    applied = C.scd2_apply_changes(wh, wh.src.employee_change, as_of, tracked or TRACKED_UPDATES)
+    return _publish(spark, C.change_outputs(wh, applied), out_dir)
+
+
+def publish_onboarding(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Onboard the new hires of the extract and publish employee, history,
+    dimension, fact and reject rows together; returns row counts."""
+    out_dir = out_dir or output_root(spark, "onboarding")
+    wh = _wh(spark, source_dir)
+    onboarded = C.onboard_employees(wh.src.employee_staging, wh.src.employee, wh.lookups, as_of)
+    return _publish(spark, C.onboarding_outputs(wh, onboarded, as_of), out_dir)
+
+
+def _publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    write_tables(tables, out_dir)
+    parts = [read_published(spark, out_dir, t).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(t).alias("table_name"), "row_count") for t in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def scd2_apply_changes_stream(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                               out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or output_root(spark, "scd2_stream")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import bankers_ratio, collapse_ws, is_blank, norm_key, rating_label, strip_ws
+from ..functions.columns import bankers_ratio, collapse_ws, date_key, is_blank, rating_label, strip_ws
 from ..functions.rules import between
 from ..operators.asof import attribute_as_of
 from ..operators.keys import max_key, with_surrogate_key
@@ -267,3 +267,40 @@ def scd2_apply_changes(wh: Warehouse, changes: DataFrame, as_of: str, tracked: l
     state = versions.where(F.col("is_current") == 1).select("employee_number", *TRACKED_SNAPSHOT)
     return {"versions": versions, "rejects": rejects, "history_rows": versions.drop("opened_by"),
             "employee_state": state}
+
+
+def change_outputs(wh: Warehouse, applied: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Tables written by a change application: the new dimension versions,
+    rejects, rows to append to the history table, snapshot fact rows for the
+    opened versions (dated on their start) and the employee table with every
+    changed employee's tracked values set to its final state."""
+    versions = applied["versions"]
+    keep = [c for c in wh.current.columns if c not in (*TRACKED_SNAPSHOT, "effective_start_date",
+                                                        "effective_end_date", "is_current", "version_no",
+                                                        "history_id", "department_name", "job_role_name",
+                                                        "education_field_name")]
+    opened = versions.where(F.col("version_no") > 1).join(wh.current.select(*keep), "employee_number")
+    facts = opened.withColumn("date_key", date_key("effective_start_date"))
+    state = applied["employee_state"]
+    employee = wh.src.employee
+    updated = (employee.join(state.select("employee_number", *[F.col(c).alias(f"_new_{c}") for c in
+                                                               TRACKED_SNAPSHOT]), "employee_number", "left")
+               .select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in TRACKED_SNAPSHOT else c
+                         for c in employee.columns]))
+    return {"employee_versions": versions, "change_rejects": applied["rejects"],
+            "history_append": applied["history_rows"], "fact_employee_append": facts, "employee": updated}
+
+
+def onboarding_outputs(wh: Warehouse, onboarded: dict[str, DataFrame], as_of: str) -> dict[str, DataFrame]:
+    """Tables written by onboarding: new employee and history rows, one open
+    dimension version and one snapshot fact row per hire, and the rejects."""
+    hires = onboarded["employee"]
+    lookups = wh.lookups
+    dim = hires.drop("employee_id", "email")
+    for d, (id_col, name_col) in LOOKUPS.items():
+        dim = dim.join(lookups[d].select(id_col, name_col), id_col, "left")
+    dim = dim.withColumns({"effective_start_date": F.to_date(F.lit(as_of)),
+                           "effective_end_date": F.lit(None).cast("date"), "is_current": F.lit(1),
+                           "version_no": F.lit(1)})
+    facts = dim.withColumn("date_key", date_key("effective_start_date"))
+    return {**onboarded, "dim_employee_append": dim, "fact_employee_append": facts}

@@ -1,21 +1,22 @@
 """Text-file sources and table sinks.
 
 CSV extracts are read with the declared schema of their table (header line
-skipped, ``"`` quoting). Published tables are written as Parquet into a fresh
-version folder and only then made current by writing a small pointer file, so
-readers never see a half-written table and a failed run leaves the previously
-published version in place.
+skipped, ``"`` quoting). Published tables are written as Parquet into fresh
+version folders and only then made current together by adding a small
+manifest file, so readers never see a half-written table and a failed run
+leaves the previously published versions in place.
 """
 
 from __future__ import annotations
 
 import json
-import os
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import fs
 from .tables import schema_of
 
 
@@ -31,39 +32,41 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def _pointer(root: str, name: str) -> str:
-    return os.path.join(root, name, "_CURRENT")
-
-
 def stage_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` into a new, unpublished version folder of table ``name``."""
-    version = uuid.uuid4().hex[:12]
-    path = os.path.join(root, name, f"v-{version}")
+    path = f"{root.rstrip('/')}/{name}/v-{_stamp()}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def publish(root: str, staged: dict[str, str]) -> None:
-    """Make staged versions current, after every one of them has been written."""
-    for name, path in staged.items():
-        os.makedirs(os.path.join(root, name), exist_ok=True)
-        tmp = _pointer(root, name) + f".{uuid.uuid4().hex[:8]}"
-        with open(tmp, "w") as fh:
-            json.dump({"path": path}, fh)
-        os.replace(tmp, _pointer(root, name))
+def _stamp() -> str:
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, root: str, staged: dict[str, str]) -> None:
+    """Make staged versions current, all at once, after every one of them has
+    been written: a new manifest naming the folder of every table of the
+    latest version is added; nothing is overwritten or deleted."""
+    current = _latest_manifest(spark, root)
+    current.update(staged)
+    fs.write_text(spark, f"{root.rstrip('/')}/_published/{_stamp()}.json", json.dumps(current))
+
+
+def _latest_manifest(spark: SparkSession, root: str) -> dict[str, str]:
+    folder = f"{root.rstrip('/')}/_published"
+    names = [p for p in fs.list_files(spark, folder) if p.endswith(".json")]
+    if not names:
+        return {}
+    return json.loads(fs.read_text(spark, sorted(names)[-1]) or "{}")
 
 
-def current_path(root: str, name: str) -> str | None:
+def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the published version of table ``name``, or None."""
-    try:
-        with open(_pointer(root, name)) as fh:
-            return json.load(fh)["path"]
-    except FileNotFoundError:
-        return None
+    return _latest_manifest(spark, root).get(name)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = current_path(root, name)
+    path = current_path(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"table {name} has no published version under {root}")
     return spark.read.parquet(path)
@@ -72,8 +75,9 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 def write_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4) -> dict[str, str]:
     """Stage every table (several write jobs at once), then publish them
     together once all of them succeeded; returns the folders."""
+    spark = next(iter(tables.values())).sparkSession
     with ThreadPoolExecutor(parallelism) as pool:
         futures = {name: pool.submit(stage_table, df, root, name) for name, df in tables.items()}
         staged = {name: f.result() for name, f in futures.items()}
-    publish(root, staged)
+    publish(spark, root, staged)
     return staged

@@ -3,9 +3,10 @@
 All jobs read a table as a file stream, process each micro-batch with
 ``foreachBatch`` and publish idempotently:
 
-* every micro-batch writes its rows into a folder named after its batch id
-  (overwritten when the batch is replayed after a failure), and records the
-  batch id in every row;
+* every micro-batch writes its rows into a new folder named after its batch
+  id and the attempt (a replay after a failure writes a new attempt; readers
+  take the latest complete attempt of every batch), and records the batch id
+  in every row;
 * rows already present in earlier batches (by review id, assignment id,
   employee number, change id) are skipped, so replays and restarts add
   nothing twice;
@@ -17,7 +18,8 @@ The final table is the union of the batch folders.
 
 from __future__ import annotations
 
-import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import date_key, in_date_range
 from ..operators.asof import attribute_as_of
 from ..operators.scd2 import apply_partial_updates
+from ..sources import fs
 from ..sources.tables import schema_of, table_path
 from ..plans.operational import load_staging_employees
 from ..plans.warehouse import TRACKED_SNAPSHOT, TRACKED_UPDATES, Warehouse
@@ -33,22 +36,30 @@ BATCH_COL = "batch_id"
 
 
 def _batches_dir(out_dir: str) -> str:
-    return os.path.join(out_dir, "batches")
+    return f"{out_dir.rstrip('/')}/batches"
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """Union of all committed batch folders (empty when none yet)."""
-    root = _batches_dir(out_dir)
-    done = [os.path.join(root, d) for d in sorted(os.listdir(root))
-            if os.path.exists(os.path.join(root, d, "_SUCCESS"))] if os.path.isdir(root) else []
-    if not done:
+    """Rows of every committed micro-batch; when a batch was written more
+    than once (a replay after a failure), only its latest complete attempt."""
+    latest: dict[str, str] = {}
+    for folder in fs.list_dirs(spark, _batches_dir(out_dir)):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        if not name.startswith("batch-") or not fs.exists(spark, f"{folder}/_SUCCESS"):
+            continue
+        batch = name.split("-")[1]
+        if batch not in latest or folder > latest[batch]:
+            latest[batch] = folder
+    if not latest:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*done)
+    return spark.read.schema(schema).parquet(*latest.values())
 
 
 def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    path = os.path.join(_batches_dir(out_dir), f"batch={batch_id:012d}")
-    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
+    """Write one attempt of a micro-batch into its own new folder."""
+    stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    path = f"{_batches_dir(out_dir)}/batch-{batch_id:012d}-{stamp}"
+    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -58,9 +69,10 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
     reader = spark.readStream.schema(schema_of(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if fs.is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -100,7 +112,7 @@ def ingest_reviews(spark: SparkSession, source_dir: str, out_dir: str, wh: Wareh
         seen = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) != batch_id).select("review_id")
         _write_batch(facts.join(seen, "review_id", "left_anti"), out_dir, batch_id)
 
-    _run(file_stream(spark, source_dir, "review", max_files), handle, os.path.join(out_dir, "_checkpoint"))
+    _run(file_stream(spark, source_dir, "review", max_files), handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 
@@ -131,7 +143,7 @@ def ingest_assignments(spark: SparkSession, source_dir: str, out_dir: str, wh: W
         seen = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) != batch_id).select("assignment_id")
         _write_batch(facts.join(seen, "assignment_id", "left_anti"), out_dir, batch_id)
 
-    _run(file_stream(spark, source_dir, "assignment", max_files), handle, os.path.join(out_dir, "_checkpoint"))
+    _run(file_stream(spark, source_dir, "assignment", max_files), handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 
@@ -160,7 +172,7 @@ def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh:
         _write_batch(first, out_dir, batch_id)
 
     _run(file_stream(spark, source_dir, "employee_staging", max_files), handle,
-         os.path.join(out_dir, "_checkpoint"))
+         f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 
@@ -191,7 +203,7 @@ def apply_changes_stream(spark: SparkSession, source_dir: str, out_dir: str, as_
         + ["effective_start_date date", "effective_end_date date", "is_current int", "opened_by bigint",
            f"{BATCH_COL} long"])).schema
     base = wh.versions.select(*VERSION_COLUMNS)
-    rejects_dir = os.path.join(out_dir, "rejects")
+    rejects_dir = f"{out_dir.rstrip('/')}/rejects"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         published = read_batches(spark, out_dir, vschema).where(F.col(BATCH_COL) < batch_id)
@@ -216,11 +228,11 @@ def apply_changes_stream(spark: SparkSession, source_dir: str, out_dir: str, as_
         out = applied.withColumn("version_no", (F.col("_base_no") + F.col("version_no") - 1).cast("int"))
         _write_batch(out.select(*VERSION_COLUMNS, "opened_by"), out_dir, batch_id)
         tagged.where(F.col("reason").isNotNull()).select("change_id", "employee_number", "reason") \
-            .withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").parquet(
-                os.path.join(rejects_dir, f"batch={batch_id:012d}"))
+            .withColumn(BATCH_COL, F.lit(batch_id)).write.mode("errorifexists").parquet(
+                f"{rejects_dir}/batch-{batch_id:012d}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
 
     stream = file_stream(spark, source_dir, "employee_change", max_files)
-    _run(stream, handle, os.path.join(out_dir, "_checkpoint"))
+    _run(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return final_versions(spark, out_dir, wh, vschema)
 
 

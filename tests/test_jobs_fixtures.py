@@ -85,3 +85,18 @@ def test_warehouse_build_publishes_nine_tables(spark, shop, scratch_dir):
     avg = run_sql(spark, "SELECT avg(monthly_income) AS a FROM FactEmployee WHERE employee_number = :n",
                   {"n": 102})
     assert avg.schema["a"].dataType.typeName() == "double" and avg.first()["a"] == 9000.0
+
+
+def test_change_application_publishes_all_tables(spark, small_dir, scratch_dir):
+    counts = dict(rows_of(jobs.publish_change_application(spark, small_dir, out_dir=scratch_dir),
+                          "table_name", "row_count"))
+    applied = jobs.scd2_apply_changes(spark, small_dir)
+    versions, closed_old = applied.count(), applied.where("version_no = 1").count()
+    assert counts["employee_versions"] == versions == counts["history_append"]
+    assert counts["employee"] == spark.read.parquet(f"{small_dir}/employee.parquet").count()
+    assert counts["fact_employee_append"] == versions - closed_old
+
+
+def test_onboarding_publishes_hires(spark, small_dir, scratch_dir):
+    counts = dict(rows_of(jobs.publish_onboarding(spark, small_dir, out_dir=scratch_dir), "table_name", "row_count"))
+    assert counts["employee"] == counts["employee_history"] == counts["dim_employee_append"] > 0
