@@ -200,15 +200,29 @@ def project_bottlenecks(wh: Warehouse, department: str | None = None) -> DataFra
         F.coalesce(round_ratio("_asum", "_an", 1), F.lit(0.0)).alias("avg_allocation"),
         F.coalesce("overloaded_members", F.lit(0)).alias("overloaded_members"))
     out = out.withColumn("pct_overloaded", round_ratio(F.col("overloaded_members") * 100, "team_size", 1))
-    # One row per project (a small dimension-sized result): a global rank is fine here.
-    w = Window.orderBy(F.col("overloaded_members").desc(), F.col("team_size").desc())
-    out = out.withColumn("bottleneck_rank", F.rank().over(w))
+    out = with_global_rank(out, ["overloaded_members", "team_size"], "bottleneck_rank")
     if department is not None:
         out = out.where(F.col("department_name") == department)
     return out.select("project_id", "project_name", "department_name", "status", "team_size", "avg_allocation",
                       "overloaded_members", "pct_overloaded", "bottleneck_rank")
 
 
+def with_global_rank(df: DataFrame, desc_cols: list[str], rank_col: str) -> DataFrame:
+    """``rank()`` over the whole table by ``desc_cols`` descending (gaps after
+    ties), without moving every row into one task: rows are counted per
+    distinct value tuple, the ranks come from a running sum over those counts
+    (one row per distinct tuple), and are joined back on the tuple."""
+    hist = df.groupBy(*desc_cols).agg(F.count(F.lit(1)).alias("_same"))
+    before = Window.orderBy(*[F.col(c).desc() for c in desc_cols]).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn(rank_col, (F.coalesce(F.sum("_same").over(before), F.lit(0)) + 1).cast("int"))
+    h = hist.select(*[F.col(c).alias(f"_r_{c}") for c in desc_cols], rank_col)
+    cond = None
+    for c in desc_cols:
+        eq = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = eq if cond is None else cond & eq
+    return df.join(h, cond).drop(*[f"_r_{c}" for c in desc_cols])
+
+
 def overallocated_employees(wh: Warehouse, limit: int = 25) -> DataFrame:
     totals = wh.assignment_facts.groupBy("employee_number").agg(
         F.count(F.lit(1)).alias("projects"),
