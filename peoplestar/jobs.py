@@ -127,6 +127,16 @@ def build_fact_review(spark: SparkSession, source_dir: str, attribution: str = "
         "review_period", "rating", "comments")
 
 
+def review_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews left out of the review fact, counted by reason."""
+    return _wh(spark, source_dir).review_drop_report()
+
+
+def assignment_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assignments left out of the assignment fact, counted by reason."""
+    return _wh(spark, source_dir).assignment_drop_report()
+
+
 def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                     snapshot_date: str = DEFAULT_SNAPSHOT,
                     calendar: tuple[str, str] = ("2023-01-01", "2027-12-31")) -> DataFrame:
@@ -165,6 +175,13 @@ def scd2_apply_changes(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     return out["versions"].select(*VERSION_OUT)
 
 
+def scd2_change_rejects(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                        tracked: list[str] | None = None) -> DataFrame:
+    """Changes of the feed rejected by the change application, with the reason."""
+    wh = _wh(spark, source_dir)
+    return C.scd2_apply_changes(wh, wh.src.employee_change, as_of, tracked or TRACKED_UPDATES)["rejects"]
+
+
 def publish_change_application(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                                as_of: str = DEFAULT_AS_OF, tracked: list[str] | None = None) -> DataFrame:
     """Apply the change feed and publish its tables together (versions,

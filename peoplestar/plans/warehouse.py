@@ -295,10 +295,12 @@ class Warehouse:
         return out.withColumn("date_key", date_key("review_date")).drop(
             "effective_start_date", "effective_end_date", "is_current")
 
-    def review_drop_report(self) -> DataFrame:
-        """Distinct reviews dropped from the fact, by reason."""
+    def review_drop_report(self, reviews: DataFrame | None = None) -> DataFrame:
+        """Distinct reviews dropped from the fact, by reason (of the review
+        table, or of a given batch of review rows)."""
         start, end = self.calendar
-        reviews = self.src.review.select("review_id", "employee_id", "review_date").distinct()
+        reviews = (reviews if reviews is not None else self.src.review).select(
+            "review_id", "employee_id", "review_date").distinct()
         clean_numbers = self.clean.select("employee_number", F.lit(True).alias("_clean"))
         tagged = (reviews.join(self.employee_numbers, "employee_id", "left")
                   .join(clean_numbers, "employee_number", "left")
@@ -321,10 +323,12 @@ class Warehouse:
                 .join(projects, "project_id", "inner")
                 .withColumn("date_key", date_key("assigned_date")))
 
-    def assignment_drop_report(self) -> DataFrame:
-        """Distinct assignments dropped from the fact, by reason."""
+    def assignment_drop_report(self, rows: DataFrame | None = None) -> DataFrame:
+        """Distinct assignments dropped from the fact, by reason (of the
+        assignment table, or of a given batch of assignment rows)."""
         start, end = self.calendar
-        rows = self.src.assignment.select("assignment_id", "employee_id", "project_id", "assigned_date").distinct()
+        rows = (rows if rows is not None else self.src.assignment).select(
+            "assignment_id", "employee_id", "project_id", "assigned_date").distinct()
         current = self.current.select("employee_number", F.lit(True).alias("_clean"))
         projects = self.src.project.select("project_id", F.lit(True).alias("_project")).distinct()
         tagged = (rows.join(self.employee_numbers, "employee_id", "left")

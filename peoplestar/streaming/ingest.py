@@ -30,7 +30,7 @@ from ..operators.scd2 import apply_partial_updates
 from ..sources import fs
 from ..sources.tables import schema_of, table_path
 from ..plans.operational import load_staging_employees
-from ..plans.warehouse import TRACKED_SNAPSHOT, TRACKED_UPDATES, Warehouse
+from ..plans.warehouse import LOOKUPS, TRACKED_SNAPSHOT, TRACKED_UPDATES, Warehouse
 
 BATCH_COL = "batch_id"
 
@@ -62,6 +62,14 @@ def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
 
 
+def _write_side(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
+    """Write a side output of one micro-batch attempt (rejects, drop counts,
+    dimension or fact rows) into its own new folder."""
+    stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
+        f"{out_dir.rstrip('/')}/{name}/batch-{batch_id:012d}-{stamp}")
+
+
 def file_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` (``<table>.parquet`` below
     ``source_dir``, a single file or a folder of part files)."""
@@ -111,6 +119,7 @@ def ingest_reviews(spark: SparkSession, source_dir: str, out_dir: str, wh: Wareh
         facts = review_fact_batch(wh, batch)
         seen = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) != batch_id).select("review_id")
         _write_batch(facts.join(seen, "review_id", "left_anti"), out_dir, batch_id)
+        _write_side(wh.review_drop_report(batch), out_dir, "drops", batch_id)
 
     _run(file_stream(spark, source_dir, "review", max_files), handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
@@ -142,6 +151,7 @@ def ingest_assignments(spark: SparkSession, source_dir: str, out_dir: str, wh: W
         facts = assignment_fact_batch(wh, batch)
         seen = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) != batch_id).select("assignment_id")
         _write_batch(facts.join(seen, "assignment_id", "left_anti"), out_dir, batch_id)
+        _write_side(wh.assignment_drop_report(batch), out_dir, "drops", batch_id)
 
     _run(file_stream(spark, source_dir, "assignment", max_files), handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
@@ -152,8 +162,17 @@ def ingest_assignments(spark: SparkSession, source_dir: str, out_dir: str, wh: W
 NEW_EMPLOYEE_COLUMNS = ["employee_number", "department_id", "job_role_id", "education_field_id"]
 
 
+def new_employee_versions(loaded: DataFrame, lookups: dict[str, DataFrame], as_of: str) -> DataFrame:
+    """First, open version of each newly inserted employee, with lookup names."""
+    out = loaded
+    for dim, (id_col, name_col) in LOOKUPS.items():
+        out = out.join(lookups[dim].select(id_col, name_col), id_col, "left")
+    return out.withColumns({"version_no": F.lit(1), "effective_start_date": F.to_date(F.lit(as_of)),
+                            "effective_end_date": F.lit(None).cast("date"), "is_current": F.lit(1)})
+
+
 def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh: Warehouse | None = None,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None, as_of: str = "2025-12-31") -> DataFrame:
     """Stream the HR extract; insert people whose number is in neither the
     employee table nor an earlier batch (first row read wins)."""
     wh = wh or Warehouse(spark, source_dir)
@@ -170,6 +189,12 @@ def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh:
         w = F.min("_order").over(Window.partitionBy("employee_number"))
         first = first.withColumn("_first", w).where(F.col("_order") == F.col("_first")).drop("_order", "_first")
         _write_batch(first, out_dir, batch_id)
+        # One open dimension version and one snapshot fact row per inserted employee.
+        inserted = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+        opened = new_employee_versions(inserted, lookups, as_of)
+        _write_side(opened, out_dir, "dim_employee", batch_id)
+        _write_side(opened.withColumn("date_key", date_key("effective_start_date")), out_dir, "fact_employee",
+                    batch_id)
 
     _run(file_stream(spark, source_dir, "employee_staging", max_files), handle,
          f"{out_dir.rstrip('/')}/_checkpoint")
@@ -203,7 +228,6 @@ def apply_changes_stream(spark: SparkSession, source_dir: str, out_dir: str, as_
         + ["effective_start_date date", "effective_end_date date", "is_current int", "opened_by bigint",
            f"{BATCH_COL} long"])).schema
     base = wh.versions.select(*VERSION_COLUMNS)
-    rejects_dir = f"{out_dir.rstrip('/')}/rejects"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         published = read_batches(spark, out_dir, vschema).where(F.col(BATCH_COL) < batch_id)
@@ -227,9 +251,8 @@ def apply_changes_stream(spark: SparkSession, source_dir: str, out_dir: str, as_
                                         tracked=tracked, as_of=as_of, carry=carry)
         out = applied.withColumn("version_no", (F.col("_base_no") + F.col("version_no") - 1).cast("int"))
         _write_batch(out.select(*VERSION_COLUMNS, "opened_by"), out_dir, batch_id)
-        tagged.where(F.col("reason").isNotNull()).select("change_id", "employee_number", "reason") \
-            .withColumn(BATCH_COL, F.lit(batch_id)).write.mode("errorifexists").parquet(
-                f"{rejects_dir}/batch-{batch_id:012d}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
+        _write_side(tagged.where(F.col("reason").isNotNull()).select("change_id", "employee_number", "reason"),
+                    out_dir, "rejects", batch_id)
 
     stream = file_stream(spark, source_dir, "employee_change", max_files)
     _run(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")

@@ -100,3 +100,14 @@ def test_change_application_publishes_all_tables(spark, small_dir, scratch_dir):
 def test_onboarding_publishes_hires(spark, small_dir, scratch_dir):
     counts = dict(rows_of(jobs.publish_onboarding(spark, small_dir, out_dir=scratch_dir), "table_name", "row_count"))
     assert counts["employee"] == counts["employee_history"] == counts["dim_employee_append"] > 0
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_drop_reports_account_for_every_distinct_row(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    reviews = spark.read.parquet(f"{source}/review.parquet").select("review_id").distinct().count()
+    dropped = sum(r["rows"] for r in jobs.review_drop_report(spark, source).collect())
+    assert jobs.build_fact_review(spark, source).count() + dropped == reviews
+    assignments = spark.read.parquet(f"{source}/assignment.parquet").select("assignment_id").distinct().count()
+    dropped = sum(r["rows"] for r in jobs.assignment_drop_report(spark, source).collect())
+    assert jobs.build_fact_assignment(spark, source).count() + dropped == assignments
