@@ -263,6 +263,20 @@ def add_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
                                                    "version_department_id")
 
 
+def publish_review_batch(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accept the review table as a batch and publish accepted reviews,
+    their fact rows (as-of attribution) and the rejects together."""
+    out_dir = out_dir or output_root(spark, "reviews")
+    wh = _wh(spark, source_dir)
+    checked = C.add_reviews(wh, wh.src.review)
+    accepted = checked.where(F.col("status") == "accepted")
+    facts = ST.review_fact_batch(wh, accepted.select("review_id", "employee_id", "review_date", "review_period",
+                                                     "rating", "comments"))
+    tables = {"review_append": accepted.drop("status", "reasons", "employee_number"),
+              "fact_review_append": facts, "review_rejects": checked.where(F.col("status") != "accepted")}
+    return _publish(spark, tables, out_dir)
+
+
 def delete_guarded_employees(spark: SparkSession, source_dir: str, employee_ids: list[int]) -> DataFrame:
     src = Sources(spark, source_dir)
     ids = spark.createDataFrame([(int(i),) for i in employee_ids], "employee_id bigint")

@@ -156,8 +156,11 @@ def attrition_risk_scores(wh: Warehouse, null_as_zero: bool = False) -> DataFram
 
 
 def attrition_risk_summary(wh: Warehouse) -> DataFrame:
-    return attrition_risk_scores(wh).groupBy("department_name", "risk_band").agg(
+    """Scored employees per (department, band), shown by department then
+    High, Medium, Low."""
+    counts = attrition_risk_scores(wh).groupBy("department_name", "risk_band").agg(
         F.count(F.lit(1)).alias("employees"))
+    return counts.orderBy("department_name", risk_band_order())
 
 
 def risk_band_order(c: str = "risk_band"):

@@ -39,6 +39,18 @@ def stage_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def append_rows(df: DataFrame, root: str, name: str) -> str:
+    """Append rows to table ``name`` as a new batch of files and publish the
+    table as its previous folders plus the new one (the old files are not
+    rewritten)."""
+    spark = df.sparkSession
+    path = stage_table(df, root, name)
+    previous = _latest_manifest(spark, root).get(name)
+    folders = (previous.split(",") if previous else []) + [path]
+    publish(spark, root, {name: ",".join(folders)})
+    return path
+
+
 def _stamp() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
@@ -69,7 +81,7 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = current_path(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"table {name} has no published version under {root}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(*path.split(","))
 
 
 def write_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4) -> dict[str, str]:

@@ -111,3 +111,15 @@ def test_drop_reports_account_for_every_distinct_row(spark, request, folder):
     assignments = spark.read.parquet(f"{source}/assignment.parquet").select("assignment_id").distinct().count()
     dropped = sum(r["rows"] for r in jobs.assignment_drop_report(spark, source).collect())
     assert jobs.build_fact_assignment(spark, source).count() + dropped == assignments
+
+
+def test_review_batch_and_appends(spark, small_dir, scratch_dir):
+    from peoplestar.sources.files import append_rows, read_published
+    counts = dict(rows_of(jobs.publish_review_batch(spark, small_dir, out_dir=scratch_dir), "table_name",
+                          "row_count"))
+    distinct = spark.read.parquet(f"{small_dir}/review.parquet").select("review_id").distinct().count()
+    assert counts["review_append"] + counts["review_rejects"] == distinct
+    assert counts["fact_review_append"] <= counts["review_append"]
+    extra = read_published(spark, scratch_dir, "review_rejects").limit(3)
+    append_rows(extra, scratch_dir, "review_rejects")
+    assert read_published(spark, scratch_dir, "review_rejects").count() == counts["review_rejects"] + 3
