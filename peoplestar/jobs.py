@@ -51,6 +51,12 @@ def output_root(spark: SparkSession, job: str) -> str:
 
 
 def _wh(spark: SparkSession, source_dir: str, **kw) -> Warehouse:
+    """The warehouse the analytics read: derived from the raw tables, or,
+    when ``peoplestar.warehouse.published`` names the folder of a published
+    build, served from those tables."""
+    published = spark.conf.get("peoplestar.warehouse.published", None)
+    if published:
+        return W.PublishedWarehouse(spark, source_dir, published, **kw)
     return Warehouse(spark, source_dir, **kw)
 
 

@@ -412,3 +412,51 @@ TABLE_NAMES = {
     "dim_project": "DimProject", "dim_date": "DimDate", "dim_employee": "DimEmployee",
     "fact_employee": "FactEmployee", "fact_assignment": "FactAssignment", "fact_review": "FactReview",
 }
+
+
+class PublishedWarehouse(Warehouse):
+    """The same analytics surface served from a published build.
+
+    Versions, facts and the project dimension are read from the tables
+    ``build_warehouse`` published under ``warehouse_dir`` (column-pruned
+    Parquet scans) instead of being derived again from the raw tables; every
+    analytics function accepts this object in place of :class:`Warehouse`.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str,
+                 calendar: tuple[str, str] = CALENDAR, snapshot_date: str = "2025-12-31"):
+        super().__init__(spark, source_dir, calendar, snapshot_date)
+        self.warehouse_dir = warehouse_dir
+
+    def _table(self, name: str) -> DataFrame:
+        from ..sources.files import read_published
+        return read_published(self.spark, self.warehouse_dir, name)
+
+    @cached_property
+    def lookups(self) -> dict[str, DataFrame]:
+        return {dim: self._table(f"dim_{dim}").drop(f"{dim}_key") for dim in LOOKUPS}
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        return self._table("dim_employee")
+
+    @cached_property
+    def project_rows(self) -> DataFrame:
+        return self._table("dim_project").drop("project_key")
+
+    def review_facts(self, attribution: str = "as_of") -> DataFrame:
+        if attribution != "as_of":
+            return super().review_facts(attribution)
+        facts = self._table("fact_review")
+        day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+        names = self.lookups["department"].select(F.col("department_id").alias("version_department_id"),
+                                                  F.col("department_name").alias("version_department_name"))
+        raw = self.src.review.select("review_id", "employee_id").distinct()
+        return (facts.withColumn("review_date", day).join(names, "version_department_id", "left")
+                .join(raw, "review_id", "left"))
+
+    @cached_property
+    def assignment_facts(self) -> DataFrame:
+        facts = self._table("fact_assignment")
+        raw = self.src.assignment.select("assignment_id", "employee_id", "assigned_date").distinct()
+        return facts.join(raw, "assignment_id", "left")
