@@ -29,6 +29,11 @@ def full_name(first: Column | str = "first_name", last: Column | str = "last_nam
     return F.concat(_col(first), F.lit(" "), _col(last))
 
 
+def row_label(name: Column | str = "employee_name", number: Column | str = "employee_number") -> Column:
+    """Display label ``name (#number)``."""
+    return F.format_string("%s (#%d)", _col(name), _col(number).cast("long"))
+
+
 def norm_key(c: Column | str) -> Column:
     """Case-insensitive comparison key (lower case, white space significant)."""
     return F.lower(_col(c))

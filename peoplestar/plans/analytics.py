@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import full_name, round_ratio
+from ..functions.columns import full_name, round_ratio, row_label
 from ..operators.scan import running_average
 from .warehouse import Warehouse
 
@@ -84,9 +84,10 @@ def top_employees_by_department(wh: Warehouse, top_n: int = 5, year: int | None
         F.col("avg_rating").desc_nulls_last(), F.col("review_count").desc_nulls_last(),
         F.col("performance_rating").desc_nulls_last(), F.col("monthly_income").desc_nulls_last())
     ranked = joined.withColumn("dept_rank", F.dense_rank().over(w)).where(F.col("dept_rank") <= top_n)
-    return ranked.select("department_name", F.col("dept_rank").cast("int"), "employee_number",
-                         full_name().alias("employee_name"), "job_role_name", "avg_rating", "review_count",
-                         "monthly_income")
+    out = ranked.select("department_name", F.col("dept_rank").cast("int"), "employee_number",
+                        full_name().alias("employee_name"), "job_role_name", "avg_rating", "review_count",
+                        "monthly_income")
+    return out.withColumn("label", row_label())
 
 
 def latest_review_per_employee(wh: Warehouse) -> DataFrame:

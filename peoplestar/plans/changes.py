@@ -288,7 +288,22 @@ def change_outputs(wh: Warehouse, applied: dict[str, DataFrame]) -> dict[str, Da
                .select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in TRACKED_SNAPSHOT else c
                          for c in employee.columns]))
     return {"employee_versions": versions, "change_rejects": applied["rejects"],
-            "history_append": applied["history_rows"], "fact_employee_append": facts, "employee": updated}
+            "history_append": history_rows(applied["history_rows"]), "fact_employee_append": facts,
+            "employee": updated}
+
+
+#: Start of the baseline history row written for an employee without history.
+BASELINE_START = "2025-01-01"
+
+
+def history_rows(versions: DataFrame, baseline_start: str = BASELINE_START) -> DataFrame:
+    """History-table rows for applied versions. The closed former version of
+    an employee that had no history yet gets a baseline start of
+    ``min(baseline_start, day before the change)``."""
+    start = F.col("effective_start_date")
+    baseline = F.least(F.to_date(F.lit(baseline_start)), F.col("effective_end_date"))
+    return versions.withColumn("effective_start_date", F.when(
+        (F.col("version_no") == 1) & start.isNull(), baseline).otherwise(start))
 
 
 def onboarding_outputs(wh: Warehouse, onboarded: dict[str, DataFrame], as_of: str) -> dict[str, DataFrame]:

@@ -95,3 +95,14 @@ def test_running_average_matches_brute_force(spark):
         if v is not None:
             s, c = s + v, c + 1
         assert got[i] == (pos, _exact(s, c, 2) if c else None)
+
+
+def test_history_rows_give_employees_without_history_a_baseline(spark):
+    from peoplestar.plans.changes import history_rows
+    v = spark.createDataFrame([(1, 1, None, D("2024-05-04")), (1, 2, D("2024-05-05"), None),
+                               (2, 1, None, D("2025-06-30")), (3, 1, D("2023-01-01"), D("2024-01-01"))],
+                              "employee_number long, version_no int, effective_start_date date, "
+                              "effective_end_date date")
+    got = rows_of(history_rows(v), "employee_number", "version_no", "effective_start_date")
+    assert got == [(1, 1, D("2024-05-04")), (1, 2, D("2024-05-05")), (2, 1, D("2025-01-01")),
+                   (3, 1, D("2023-01-01"))]
