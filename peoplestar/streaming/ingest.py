@@ -7,9 +7,10 @@ All jobs read a table as a file stream, process each micro-batch with
   id and the attempt (a replay after a failure writes a new attempt; readers
   take the latest complete attempt of every batch), and records the batch id
   in every row;
-* rows already present in earlier batches (by review id, assignment id,
-  employee number, change id) are skipped, so replays and restarts add
-  nothing twice;
+* rows already seen (review id, assignment id) are dropped by the stream's
+  own de-duplication state, kept in the checkpoint (use the RocksDB state
+  store for large streams); new hires and changes are checked against the
+  published batches, so replays and restarts add nothing twice;
 * progress is kept in the query checkpoint, so a restarted query resumes
   after the last committed batch.
 
@@ -116,12 +117,12 @@ def ingest_reviews(spark: SparkSession, source_dir: str, out_dir: str, wh: Wareh
     schema = review_fact_batch(wh, spark.createDataFrame([], schema_of("review"))).schema.add(BATCH_COL, "long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        facts = review_fact_batch(wh, batch)
-        seen = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) != batch_id).select("review_id")
-        _write_batch(facts.join(seen, "review_id", "left_anti"), out_dir, batch_id)
+        _write_batch(review_fact_batch(wh, batch), out_dir, batch_id)
         _write_side(wh.review_drop_report(batch), out_dir, "drops", batch_id)
 
-    _run(file_stream(spark, source_dir, "review", max_files), handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    # Stateful de-duplication: every review id passes once over the stream's life.
+    stream = file_stream(spark, source_dir, "review", max_files).dropDuplicates(["review_id"])
+    _run(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 
@@ -148,12 +149,11 @@ def ingest_assignments(spark: SparkSession, source_dir: str, out_dir: str, wh: W
         .add(BATCH_COL, "long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        facts = assignment_fact_batch(wh, batch)
-        seen = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) != batch_id).select("assignment_id")
-        _write_batch(facts.join(seen, "assignment_id", "left_anti"), out_dir, batch_id)
+        _write_batch(assignment_fact_batch(wh, batch), out_dir, batch_id)
         _write_side(wh.assignment_drop_report(batch), out_dir, "drops", batch_id)
 
-    _run(file_stream(spark, source_dir, "assignment", max_files), handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    stream = file_stream(spark, source_dir, "assignment", max_files).dropDuplicates(["assignment_id"])
+    _run(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 

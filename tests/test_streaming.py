@@ -46,6 +46,11 @@ def test_review_stream_equals_batch_and_is_idempotent(spark, small_dir, scratch_
     assert streamed.select("batch_id").distinct().count() == 3
     again = ingest.ingest_reviews(spark, src, out, wh=wh, max_files=1)
     assert again.count() == batch.count()
+    # a late file repeating reviews already ingested adds nothing after a restart
+    read_table(spark, small_dir, "review").limit(20).coalesce(1).write.mode("append").parquet(
+        os.path.join(src, "review.parquet"))
+    late = ingest.ingest_reviews(spark, src, out, wh=wh, max_files=1)
+    assert rows_of(late, *cols) == rows_of(batch, *cols)
 
 
 def test_assignment_stream_equals_batch(spark, small_dir, scratch_dir):
