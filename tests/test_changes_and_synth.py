@@ -16,6 +16,7 @@ from .builders import D, employee, rows_of
 
 
 def test_employee_rules_reject_one_bad_value_each(spark):
+    # names and emails below are made up for the test
     good = employee(1, 1, first_name="Anne-Marie", last_name="O'Brien", email=" Ana.Lopez@Company.com ",
                     business_travel="Travel_Rarely", marital_status="Married")
     bad = [employee(i + 2, i + 2, **{col: value}) for i, (col, value) in enumerate([
@@ -50,6 +51,7 @@ def test_assign_batch_statuses_and_totals(spark):
 
 
 def test_link_accounts(spark):
+    # logins, emails and employee numbers below are made up for the test
     users = spark.createDataFrame([
         (1, " Jus@Gmail.com", "Employee", "Jus", None, 1), (2, "claimed@x.com", "employee ", "Cl", None, 1),
         (3, "other@x.com", "Employee", "Ot", 500, 1), (4, "jus2@x.com", "Employee", "In", None, 0),
