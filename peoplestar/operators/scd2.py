@@ -14,9 +14,11 @@ if they had been applied one at a time in arrival order:
 
 Every step is a prefix scan (last non-NULL value, running count, running
 maximum) per key. A single key may own a large share of all updates, so the
-scans do not run per key: the rows are range-partitioned on (key, arrival),
-which splits a hot key over several partitions, each (partition, key) chunk is
-scanned locally, and chunk summaries (one row per chunk) give every chunk the
+scans do not run per key but per chunk: keys with more than ``chunk_rows``
+updates (found by one partial aggregation of the updates, a set bounded by
+total / ``chunk_rows``) are cut into arrival-ordered chunks of about
+``chunk_rows`` updates, every other key is one chunk. Chunks are scanned in
+parallel, and chunk summaries (one row per chunk) give every chunk the
 carry-in of the chunks before it and the first start of the chunk after it.
 """
 
@@ -37,7 +39,7 @@ _BEFORE = (Window.unboundedPreceding, -1)
 
 def apply_partial_updates(current: DataFrame, updates: DataFrame, *, key: str, seq: str, date: str,
                           tracked: list[str], as_of: str, carry: list[str] | None = None,
-                          start: str = START, partitions: int | None = None) -> DataFrame:
+                          start: str = START, chunk_rows: int = 1_000_000) -> DataFrame:
     """Versions of every key that received at least one real update.
 
     ``current``: one row per key with ``key``, ``tracked``, ``carry`` and
@@ -49,7 +51,6 @@ def apply_partial_updates(current: DataFrame, updates: DataFrame, *, key: str, s
     """
     carry = [c for c in (carry or []) if c not in tracked]
     scanned = tracked + carry
-    n = partitions or int(current.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     as_of_day = F.to_date(F.lit(as_of))
     lowest = F.lit(-(2 ** 63)).cast("long")
     base = current.select(key, F.lit(0).alias("_kind"), lowest.alias("_o"), F.lit(None).cast("long").alias("_seq"),
@@ -58,9 +59,21 @@ def apply_partial_updates(current: DataFrame, updates: DataFrame, *, key: str, s
                          F.col(seq).cast("long").alias("_seq"), F.coalesce(F.col(date), as_of_day).alias("_date"),
                          *[F.col(a).alias(f"_in_{a}") for a in tracked],
                          *[F.lit(None).alias(f"_in_{c}") for c in carry])
-    rows = base.unionByName(ups)
-    # Contiguous (key, arrival) ranges; a hot key spans several chunks. Fixed once.
-    ranged = reliable_checkpoint(rows.repartitionByRange(n, key, "_o").withColumn(_PID, F.spark_partition_id()))
+    # The inputs are read once: every later branch scans this materialised copy.
+    rows = reliable_checkpoint(base.unionByName(ups))
+    # Hot keys: more than chunk_rows updates. At most total / chunk_rows of them.
+    hot = (rows.where(F.col("_kind") == 1).groupBy(key)
+           .agg(F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_lo"), F.max("_o").alias("_hi"))
+           .where(F.col("_n") > chunk_rows)
+           .withColumn("_pieces", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("long")))
+    # A key that is not hot is one chunk (0). A hot key's current version is
+    # chunk 0 and its updates are cut into contiguous arrival ranges 1..pieces.
+    share = (F.col("_o") - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo") + 1).cast("double")
+    piece = F.floor(share * F.col("_pieces")).cast("long") + 1
+    ranged = (rows.join(F.broadcast(hot), key, "left")
+              .withColumn(_PID, F.when(F.col("_n").isNotNull() & (F.col("_kind") == 1), piece)
+                          .otherwise(F.lit(0).cast("long")))
+              .drop("_n", "_lo", "_hi", "_pieces"))
 
     chunk = Window.partitionBy(_PID, key).orderBy("_o")
     upto = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -17,11 +17,11 @@ CUR_SCHEMA = "k long, dept int, level int, income int, effective_start_date date
 UPD_SCHEMA = "k long, seq long, eff date, dept int, level int, income int"
 
 
-def _apply(spark, current, updates, as_of="2025-12-31", partitions=None):
+def _apply(spark, current, updates, as_of="2025-12-31", chunk_rows=1_000_000):
     cur = spark.createDataFrame(current, CUR_SCHEMA)
     ups = spark.createDataFrame(updates, UPD_SCHEMA)
     out = apply_partial_updates(cur, ups, key="k", seq="seq", date="eff", tracked=TRACKED, as_of=as_of,
-                                partitions=partitions)
+                                chunk_rows=chunk_rows)
     return rows_of(out, "k", "version_no", "dept", "level", "income", "effective_start_date",
                    "effective_end_date", "is_current")
 
@@ -93,9 +93,9 @@ def test_null_effective_date_means_as_of(spark):
     assert got[-1][5] == D("2025-06-30")
 
 
-@pytest.mark.parametrize("partitions,hot", [(8, 60), (1, 60), (16, 400)])
-def test_matches_sequential_application_on_random_feeds(spark, partitions, hot):
-    rng = random.Random(7 + partitions)
+@pytest.mark.parametrize("chunk_rows,hot", [(1_000_000, 60), (7, 60), (25, 400), (1, 30)])
+def test_matches_sequential_application_on_random_feeds(spark, chunk_rows, hot):
+    rng = random.Random(7 + chunk_rows)
     current, updates, seq = [], [], 0
     for k in range(1, 41):
         start = None if k % 9 == 0 else D("2024-01-01") + dt.timedelta(days=rng.randint(0, 400))
@@ -108,7 +108,7 @@ def test_matches_sequential_application_on_random_feeds(spark, partitions, hot):
                     rng.choice([None, 10, 20, 30])]
             updates.append((k, seq, eff, *vals))
     rng.shuffle(updates)
-    got = _apply(spark, current, updates, as_of="2025-12-31", partitions=partitions)
+    got = _apply(spark, current, updates, as_of="2025-12-31", chunk_rows=chunk_rows)
     assert got == sequential(current, updates, "2025-12-31")
 
 
