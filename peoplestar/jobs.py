@@ -149,15 +149,13 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     """Build and publish the nine warehouse tables, register them as views,
     and report their row counts."""
     warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
-    wh = _wh(spark, source_dir, snapshot_date=snapshot_date, calendar=calendar)
-    write_tables(wh.build_tables(), warehouse_dir)
+    wh = Warehouse(spark, source_dir, snapshot_date=snapshot_date, calendar=calendar)
+    counts: dict[str, int] = {}
+    write_tables(wh.build_tables(), warehouse_dir, parallelism=6, counts=counts)
     register_views(spark, warehouse_dir)
-    parts = [read_published(spark, warehouse_dir, t).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("table_name"), "row_count") for t, name in TABLE_NAMES.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Row counts were observed while writing: the report needs no second pass.
+    rows = [(name, counts[t]) for t, name in TABLE_NAMES.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def register_sql_views(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

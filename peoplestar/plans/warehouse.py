@@ -348,54 +348,62 @@ class Warehouse:
 
     # published build ----------------------------------------------------------
     def build_tables(self, existing: dict[str, DataFrame] | None = None,
-                     parallelism: int = 4) -> dict[str, DataFrame]:
+                     parallelism: int = 6) -> dict[str, DataFrame]:
         """The nine warehouse tables, keyed, ready to be written.
 
-        Dimensions are built first and concurrently (independent Spark jobs
-        share the cluster); the keyed employee dimension is materialised once
-        by its key assignment and every fact reads that copy instead of
-        re-deriving the versions; the facts are then built concurrently."""
+        Independent tables are built concurrently (their Spark jobs share the
+        cluster) and every fact starts as soon as the dimensions it needs are
+        ready. The keyed employee dimension is materialised once by its key
+        assignment and every fact reads that copy instead of re-deriving the
+        versions."""
         existing = existing or {}
+        dim_date = extend_dim_date(build_dim_date(self.spark, *self.calendar), self.snapshot_date)
+
+        def employee_dim() -> DataFrame:
+            dim = build_dim_employee(self.versions)
+            self.use_versions(dim)
+            return dim
+
         with ThreadPoolExecutor(parallelism) as pool:
             lookups_f = pool.submit(lambda: split_lookup_dimensions(build_lookup_dimensions(self.src, None)))
             project_f = pool.submit(build_dim_project, self.src.project, self.lookups["department"],
                                     existing.get("dim_project"))
-            employee_f = pool.submit(build_dim_employee, self.versions)
-            lookups, dim_project, dim_employee = lookups_f.result(), project_f.result(), employee_f.result()
-        dim_date = extend_dim_date(build_dim_date(self.spark, *self.calendar), self.snapshot_date)
-        self.use_versions(dim_employee)
-        keys = dim_employee.select("employee_number", "version_no", "employee_key")
-
-        def fact_employee() -> DataFrame:
-            rows = (self.employee_facts.join(keys, ["employee_number", "version_no"])
-                    .join(lookups["dim_department"].drop("department_name"), "department_id", "left")
-                    .join(lookups["dim_job_role"].drop("job_role_name"), "job_role_id", "left")
-                    .join(lookups["dim_education_field"].drop("education_field_name"), "education_field_id",
-                          "left"))
-            return with_partition_keys(rows, "employee_fact_key").select(
-                "employee_fact_key", "employee_key", "employee_number", "department_key", "job_role_key",
-                "education_field_key", "date_key", *FACT_EXTRA, *FACT_MEASURES, "attrition")
-
-        def fact_assignment() -> DataFrame:
-            current_keys = dim_employee.where("is_current = 1").select("employee_number", "employee_key")
-            rows = (self.assignment_facts.join(current_keys, "employee_number")
-                    .join(dim_project.select("project_id", "project_key"), "project_id"))
-            return with_partition_keys(rows, "assignment_fact_key").select(
-                "assignment_fact_key", "employee_key", "project_key", "date_key", "assignment_id", "employee_number",
-                "project_id", "role", "allocation_percentage")
-
-        def fact_review() -> DataFrame:
-            rows = self.review_facts("as_of").join(keys, ["employee_number", "version_no"])
-            return with_partition_keys(rows, "review_fact_key").select(
-                "review_fact_key", "employee_key", "date_key", "review_id", "employee_number", "version_no",
-                "version_department_id", "version_is_current", "review_period", "rating", "comments")
+            employee_f = pool.submit(employee_dim)
+
+            def keys() -> DataFrame:
+                return employee_f.result().select("employee_number", "version_no", "employee_key")
+
+            def fact_employee() -> DataFrame:
+                lookups = lookups_f.result()
+                rows = (self.employee_facts.join(keys(), ["employee_number", "version_no"])
+                        .join(lookups["dim_department"].drop("department_name"), "department_id", "left")
+                        .join(lookups["dim_job_role"].drop("job_role_name"), "job_role_id", "left")
+                        .join(lookups["dim_education_field"].drop("education_field_name"), "education_field_id",
+                              "left"))
+                return with_partition_keys(rows, "employee_fact_key").select(
+                    "employee_fact_key", "employee_key", "employee_number", "department_key", "job_role_key",
+                    "education_field_key", "date_key", *FACT_EXTRA, *FACT_MEASURES, "attrition")
+
+            def fact_assignment() -> DataFrame:
+                current_keys = employee_f.result().where("is_current = 1").select("employee_number",
+                                                                                  "employee_key")
+                rows = (self.assignment_facts.join(current_keys, "employee_number")
+                        .join(project_f.result().select("project_id", "project_key"), "project_id"))
+                return with_partition_keys(rows, "assignment_fact_key").select(
+                    "assignment_fact_key", "employee_key", "project_key", "date_key", "assignment_id",
+                    "employee_number", "project_id", "role", "allocation_percentage")
+
+            def fact_review() -> DataFrame:
+                rows = self.review_facts("as_of").join(keys(), ["employee_number", "version_no"])
+                return with_partition_keys(rows, "review_fact_key").select(
+                    "review_fact_key", "employee_key", "date_key", "review_id", "employee_number", "version_no",
+                    "version_department_id", "version_is_current", "review_period", "rating", "comments")
 
-        with ThreadPoolExecutor(parallelism) as pool:
             facts = {name: pool.submit(fn) for name, fn in (("fact_employee", fact_employee),
                                                              ("fact_assignment", fact_assignment),
                                                              ("fact_review", fact_review))}
-            facts = {name: f.result() for name, f in facts.items()}
-        return {**lookups, "dim_project": dim_project, "dim_date": dim_date, "dim_employee": dim_employee, **facts}
+            return {**lookups_f.result(), "dim_project": project_f.result(), "dim_date": dim_date,
+                    "dim_employee": employee_f.result(), **{n: f.result() for n, f in facts.items()}}
 
     def use_versions(self, versions: DataFrame) -> None:
         """Serve every later plan from ``versions`` (for example a materialised,

@@ -14,7 +14,8 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from . import fs
 from .tables import schema_of
@@ -32,10 +33,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def stage_table(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` into a new, unpublished version folder of table ``name``."""
+def stage_table(df: DataFrame, root: str, name: str, counts: dict[str, int] | None = None) -> str:
+    """Write ``df`` into a new, unpublished version folder of table ``name``;
+    with ``counts``, also record the written row count (observed during the
+    write, no second pass)."""
     path = f"{root.rstrip('/')}/{name}/v-{_stamp()}"
-    df.write.mode("errorifexists").parquet(path)
+    if counts is None:
+        df.write.mode("errorifexists").parquet(path)
+        return path
+    seen = Observation(f"rows_{name}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    counts[name] = int(seen.get["rows"])
     return path
 
 
@@ -84,12 +92,14 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(*path.split(","))
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4) -> dict[str, str]:
+def write_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4,
+                 counts: dict[str, int] | None = None) -> dict[str, str]:
     """Stage every table (several write jobs at once), then publish them
-    together once all of them succeeded; returns the folders."""
+    together once all of them succeeded; returns the folders. With
+    ``counts``, the written row count of every table is recorded in it."""
     spark = next(iter(tables.values())).sparkSession
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = {name: pool.submit(stage_table, df, root, name) for name, df in tables.items()}
+        futures = {name: pool.submit(stage_table, df, root, name, counts) for name, df in tables.items()}
         staged = {name: f.result() for name, f in futures.items()}
     publish(spark, root, staged)
     return staged
