@@ -123,3 +123,21 @@ def test_review_batch_and_appends(spark, small_dir, scratch_dir):
     extra = read_published(spark, scratch_dir, "review_rejects").limit(3)
     append_rows(extra, scratch_dir, "review_rejects")
     assert read_published(spark, scratch_dir, "review_rejects").count() == counts["review_rejects"] + 3
+
+
+def test_pay_ranks_with_a_common_income_and_nulls(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("pay"))
+    incomes = [5000] * 20 + [7000, 7000, 3000, None, None, 9000] + [4000] * 5
+    emps = [employee(i + 1, 100 + i, monthly_income=v, department_id=1 + (i % 2)) for i, v in enumerate(incomes)]
+    write_source_tables(spark, folder, {"employee": emps})
+    rank = {r[0]: r[1] for r in rows_of(jobs.pay_rank_in_department(spark, folder), "employee_number",
+                                        "salary_rank")}
+    pos = {r[0]: r[1] for r in rows_of(jobs.pay_row_number_in_department(spark, folder), "employee_number",
+                                       "employee_number_within_department")}
+    for dept in (1, 2):
+        mine = [(100 + i, v) for i, v in enumerate(incomes) if 1 + (i % 2) == dept]
+        ordered = sorted(mine, key=lambda e: (e[1] is None, -(e[1] or 0), e[0]))
+        for p, (number, v) in enumerate(ordered, start=1):
+            assert pos[number] == p
+            higher = sum(1 for _, w in mine if w is not None and (v is None or w > v))
+            assert rank[number] == higher + 1
