@@ -61,10 +61,13 @@ def assign_batch(batch: DataFrame, employee: DataFrame, project: DataFrame) -> D
     status = (F.when(bad_alloc, "bad_allocation").when(F.col("_emp").isNull(), "unknown_employee")
               .when(F.col("_proj").isNull(), "unknown_project"))
     tagged = tagged.withColumn("_pre", status)
-    # Among rows passing the checks, the smallest id of each (person, project) pair is accepted.
-    pair = Window.partitionBy("employee_number", "project_id").orderBy("assignment_id")
-    ok = tagged.where(F.col("_pre").isNull()).withColumn("_rn", F.row_number().over(pair))
-    ok = ok.withColumn("status", F.when(F.col("_rn") == 1, "accepted").otherwise("duplicate")).drop("_rn")
+    # Among rows passing the checks, the smallest id of each (person, project)
+    # pair is accepted: a partial aggregation per pair, joined back, so a pair
+    # repeated very often never lands in one task.
+    ok = tagged.where(F.col("_pre").isNull())
+    first = ok.groupBy("employee_number", "project_id").agg(F.min("assignment_id").alias("_first"))
+    ok = ok.join(first, ["employee_number", "project_id"]).withColumn(
+        "status", F.when(F.col("assignment_id") == F.col("_first"), "accepted").otherwise("duplicate")).drop("_first")
     rejected = tagged.where(F.col("_pre").isNotNull()).withColumn("status", F.col("_pre"))
     allrows = ok.unionByName(rejected).drop("_pre")
     totals = allrows.where(F.col("status") == "accepted").groupBy("employee_number").agg(
