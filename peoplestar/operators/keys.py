@@ -85,3 +85,36 @@ def with_small_key(df: DataFrame, order: list[Column | str], key_col: str, start
 def max_key(df: DataFrame, key_col: str) -> DataFrame:
     """One-row DataFrame ``_base`` = largest key in ``df`` (0 when empty)."""
     return df.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("long").alias("_base"))
+
+
+def number_within_groups(df: DataFrame, groups: list[str], order: list[Column], out: str,
+                         rank_out: str | None = None, rank_by: list[str] | None = None) -> DataFrame:
+    """``row_number()`` (and optionally ``rank()``) within ``groups`` by
+    ``order`` without a window per group, so a group holding a large share
+    of all rows is not one task's work.
+
+    All rows are numbered densely in (groups, order) order over range
+    partitions; a row's number within its group is its position minus the
+    group's first position plus one. The rank is the first position of the
+    row's (groups, ``rank_by``) tie group, found the same way by aggregation.
+    Group and tie columns are matched null-safely."""
+    order_all = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    numbered = with_surrogate_key(df, order_all, "_nw_pos")
+
+    def first_of(cols: list[str], name: str) -> DataFrame:
+        return numbered.groupBy(*[F.col(c).alias(f"_nw_{name}_{c}") for c in cols]).agg(
+            F.min("_nw_pos").alias(f"_nw_{name}"))
+
+    def match(cols: list[str], name: str):
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"_nw_{name}_{c}"))
+        return cond
+
+    result = numbered.join(first_of(groups, "g"), match(groups, "g"))
+    result = result.withColumn(out, (F.col("_nw_pos") - F.col("_nw_g") + 1).cast("int"))
+    if rank_out:
+        ties = groups + list(rank_by or [])
+        result = result.join(first_of(ties, "t"), match(ties, "t"))
+        result = result.withColumn(rank_out, (F.col("_nw_t") - F.col("_nw_g") + 1).cast("int"))
+    return result.drop(*[c for c in result.columns if c.startswith("_nw_")])

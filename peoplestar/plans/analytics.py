@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import full_name, round_ratio, row_label
-from ..operators.keys import with_surrogate_key
+from ..operators.keys import number_within_groups
 from ..operators.scan import running_average
 from .warehouse import Warehouse
 
@@ -309,41 +309,25 @@ def _pay_rows(wh: Warehouse) -> DataFrame:
 
 
 def _pay_positions(wh: Warehouse) -> DataFrame:
-    """Current employees with a department, numbered densely in (department,
-    income highest first with NULL last, employee number) order over range
-    partitions, with the first position of their department (``_first``) and
-    of their (department, income) group (``_group_first``)."""
-    rows = _pay_rows(wh)
-    order = [F.col("department_name").asc_nulls_first(), F.col("monthly_income").desc_nulls_last(),
-             F.col("employee_number").asc()]
-    numbered = with_surrogate_key(rows, order, "_pos")
-    dept_first = numbered.groupBy(F.col("department_name").alias("_d")).agg(F.min("_pos").alias("_first"))
-    group_first = numbered.groupBy(F.col("department_name").alias("_gd"), F.col("monthly_income").alias("_gi")) \
-        .agg(F.min("_pos").alias("_group_first"))
-    out = numbered.join(dept_first, F.col("department_name").eqNullSafe(F.col("_d")))
-    out = out.join(group_first, F.col("department_name").eqNullSafe(F.col("_gd"))
-                   & F.col("monthly_income").eqNullSafe(F.col("_gi")))
-    return out.drop("_d", "_gd", "_gi")
+    """Current employees with a department, with their position (``_pos``)
+    and rank (``_rank``) within the department by income, highest first and
+    NULL last, ties numbered by employee number. Computed from one dense
+    numbering over range partitions, so neither a large department nor a
+    very common income is one task's work."""
+    order = [F.col("monthly_income").desc_nulls_last(), F.col("employee_number").asc()]
+    return number_within_groups(_pay_rows(wh), ["department_name"], order, "_pos", "_rank", ["monthly_income"])
 
 
 def pay_rank_in_department(wh: Warehouse) -> DataFrame:
-    """Rank = 1 + rows of the department with a higher income (NULL incomes
-    last): the first position of the employee's income group within the
-    department. Groups of equal income are found by aggregation, so a very
-    common income is no hot spot."""
-    out = _pay_positions(wh)
-    return out.select("employee_number", full_name().alias("employee_name"), "department_name", "monthly_income",
-                      (F.col("_group_first") - F.col("_first") + 1).cast("int").alias("salary_rank"))
+    """Rank = 1 + rows of the department with a higher income (NULL incomes last)."""
+    return _pay_positions(wh).select("employee_number", full_name().alias("employee_name"), "department_name",
+                                     "monthly_income", F.col("_rank").alias("salary_rank"))
 
 
 def pay_row_number_in_department(wh: Warehouse) -> DataFrame:
-    """Position 1..n within the department by income (highest first, NULL
-    last), ties by employee number: the dense position minus the
-    department's first position. No task holds a whole department or a whole
-    group of equal incomes."""
-    out = _pay_positions(wh)
-    return out.select("employee_number", full_name().alias("employee_name"), "department_name", "monthly_income",
-                      (F.col("_pos") - F.col("_first") + 1).cast("int").alias("employee_number_within_department"))
+    """Position 1..n within the department by income, ties by employee number."""
+    return _pay_positions(wh).select("employee_number", full_name().alias("employee_name"), "department_name",
+                                     "monthly_income", F.col("_pos").alias("employee_number_within_department"))
 
 
 def _with_department_sums(wh: Warehouse) -> DataFrame:

@@ -8,11 +8,12 @@ once rather than one request at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import bankers_ratio, full_name, is_blank, norm_key, strip_ws
 from ..operators.asof import attribute_as_of
+from ..operators.keys import number_within_groups
 from .warehouse import LOOKUPS
 
 # ------------------------------------------------------------------- loads
@@ -192,12 +193,12 @@ def employee_details(employee: DataFrame, lookups: dict[str, DataFrame],
 
 
 def employee_version_history(versions: DataFrame) -> DataFrame:
-    """Versions per employee, numbered by start (NULL starts last), then key order."""
-    w = Window.partitionBy("employee_number").orderBy(F.col("effective_start_date").asc_nulls_last(),
-                                                      F.col("version_no"))
-    return versions.select("employee_number", F.row_number().over(w).alias("seq"), "department_name",
-                           "job_role_name", "job_level", "monthly_income", "effective_start_date",
-                           "effective_end_date", "is_current")
+    """Versions per employee, numbered by start (NULL starts last), then key
+    order; an employee with very many versions is numbered across tasks."""
+    order = [F.col("effective_start_date").asc_nulls_last(), F.col("version_no").asc()]
+    numbered = number_within_groups(versions, ["employee_number"], order, "seq")
+    return numbered.select("employee_number", "seq", "department_name", "job_role_name", "job_level",
+                           "monthly_income", "effective_start_date", "effective_end_date", "is_current")
 
 
 def employee_state_as_of(versions: DataFrame, as_of: str) -> DataFrame:
