@@ -102,7 +102,7 @@ def projects_with_team_size(project: DataFrame, department: DataFrame, assignmen
 def assignment_listing(assignment: DataFrame, employee: DataFrame, project: DataFrame, limit: int = 200,
                        project_id: int | None = None, employee_number: int | None = None) -> DataFrame:
     emp = employee.select("employee_id", "employee_number", "first_name", "last_name").distinct()
-    rows = assignment.distinct()
+    rows = assignment.dropDuplicates(["assignment_id"])
     if project_id is not None:
         rows = rows.where(F.col("project_id") == project_id)
     if employee_number is not None:
@@ -118,7 +118,7 @@ def review_listing(review: DataFrame, employee: DataFrame, limit: int = 100,
     emp = employee.select("employee_id", "employee_number", "first_name", "last_name").distinct()
     if employee_number is not None:
         emp = emp.where(F.col("employee_number") == employee_number)
-    return (review.distinct().join(emp, "employee_id")
+    return (review.dropDuplicates(["review_id"]).join(emp, "employee_id")
             .select("review_id", "employee_number", full_name().alias("employee_name"), "review_date",
                     "review_period", "rating", "comments")
             .orderBy(F.col("review_date").desc_nulls_last(), F.col("review_id").desc()).limit(limit))
@@ -241,13 +241,13 @@ def employee_profile_bundle(wh) -> DataFrame:
                        F.concat_ws(" | ", full_name(), "department_name", "job_role_name").alias("label"),
                        F.col("monthly_income").alias("value")))
     ids = emp.select("employee_id", "employee_number")
-    projects = (users.join(ids, "employee_number").join(src.assignment.distinct(), "employee_id")
+    projects = (users.join(ids, "employee_number").join(src.assignment.dropDuplicates(["assignment_id"]), "employee_id")
                 .join(src.project.select("project_id", "project_name"), "project_id", "left")
                 .select("user_id", "employee_number", F.lit("project").alias("section"),
                         F.col("assignment_id").alias("item_id"), F.col("assigned_date").alias("item_date"),
                         F.concat_ws(" | ", "project_name", "role").alias("label"),
                         F.col("allocation_percentage").alias("value")))
-    reviews = (users.join(ids, "employee_number").join(src.review.distinct(), "employee_id")
+    reviews = (users.join(ids, "employee_number").join(src.review.dropDuplicates(["review_id"]), "employee_id")
                .select("user_id", "employee_number", F.lit("review").alias("section"),
                        F.col("review_id").alias("item_id"), F.col("review_date").alias("item_date"),
                        F.concat_ws(" | ", "review_period", "comments").alias("label"),

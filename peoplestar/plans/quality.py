@@ -36,12 +36,12 @@ def validate_projects(project: DataFrame, department: DataFrame) -> DataFrame:
 
 
 def validate_reviews(review: DataFrame) -> DataFrame:
-    checked = review.distinct().withColumn("reasons", review_reasons())
+    checked = review.dropDuplicates(["review_id"]).withColumn("reasons", review_reasons())
     return checked.withColumn("valid", F.size("reasons") == 0)
 
 
 def validate_assignments(assignment: DataFrame) -> DataFrame:
-    checked = assignment.distinct().withColumn("reasons", assignment_reasons())
+    checked = assignment.dropDuplicates(["assignment_id"]).withColumn("reasons", assignment_reasons())
     return checked.withColumn("valid", F.size("reasons") == 0)
 
 

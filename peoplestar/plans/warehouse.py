@@ -283,7 +283,7 @@ class Warehouse:
         """Distinct reviews dated in the calendar, of clean employees, each with
         the version it is attributed to."""
         start, end = self.calendar
-        reviews = (self.src.review.distinct().where(in_date_range("review_date", start, end))
+        reviews = (self.src.review.dropDuplicates(["review_id"]).where(in_date_range("review_date", start, end))
                    .join(self.employee_numbers, "employee_id", "inner"))
         versions = self.versions.select(
             "employee_number", "version_no", F.col("department_id").alias("version_department_id"),
@@ -316,7 +316,7 @@ class Warehouse:
         start, end = self.calendar
         current = self.current.select("employee_number")
         projects = self.src.project.select("project_id").distinct()
-        return (self.src.assignment.distinct()
+        return (self.src.assignment.dropDuplicates(["assignment_id"])
                 .where(in_date_range("assigned_date", start, end))
                 .join(self.employee_numbers, "employee_id", "inner")
                 .join(current, "employee_number", "inner")

@@ -98,7 +98,7 @@ REVIEW_FACT_COLUMNS = ["review_id", "employee_number", "date_key", "version_no",
 def review_fact_batch(wh: Warehouse, reviews: DataFrame) -> DataFrame:
     """The review fact rows (as-of attribution) of one batch of raw reviews."""
     start, end = wh.calendar
-    rows = (reviews.distinct().where(in_date_range("review_date", start, end))
+    rows = (reviews.dropDuplicates(["review_id"]).where(in_date_range("review_date", start, end))
             .join(wh.employee_numbers, "employee_id", "inner"))
     versions = wh.versions.select("employee_number", "version_no",
                                   F.col("department_id").alias("version_department_id"),
@@ -135,7 +135,7 @@ def assignment_fact_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:
     start, end = wh.calendar
     current = wh.current.select("employee_number")
     projects = wh.src.project.select("project_id").distinct()
-    return (rows.distinct().where(in_date_range("assigned_date", start, end))
+    return (rows.dropDuplicates(["assignment_id"]).where(in_date_range("assigned_date", start, end))
             .join(wh.employee_numbers, "employee_id", "inner").join(current, "employee_number", "inner")
             .join(projects, "project_id", "inner").withColumn("date_key", date_key("assigned_date"))
             .select(*ASSIGNMENT_FACT_COLUMNS))
