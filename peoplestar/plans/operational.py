@@ -135,7 +135,7 @@ def employee_allocation(employee: DataFrame, assignment: DataFrame) -> DataFrame
 
 
 def _employees_with_names(employee: DataFrame, department: DataFrame, job_role: DataFrame) -> DataFrame:
-    return employee.distinct().join(department, "department_id").join(job_role, "job_role_id")
+    return employee.dropDuplicates(["employee_id"]).join(department, "department_id").join(job_role, "job_role_id")
 
 
 def _is_digits(term: str) -> bool:
@@ -184,7 +184,7 @@ def employee_directory(employee: DataFrame, department: DataFrame, job_role: Dat
 
 def employee_details(employee: DataFrame, lookups: dict[str, DataFrame],
                      employee_number: int | None = None) -> DataFrame:
-    rows = employee.distinct()
+    rows = employee.dropDuplicates(["employee_id"])
     if employee_number is not None:
         rows = rows.where(F.col("employee_number") == employee_number)
     for dim, (id_col, _) in LOOKUPS.items():
@@ -233,7 +233,7 @@ def employee_profile_bundle(wh) -> DataFrame:
     version, so no employee's items are ever gathered into one value."""
     src = wh.src
     users = src.app_user.where(F.col("employee_number").isNotNull()).select("user_id", "employee_number")
-    emp = src.employee.distinct()
+    emp = src.employee.dropDuplicates(["employee_id"])
     details = (users.join(emp, "employee_number").join(src.department, "department_id", "left")
                .join(src.job_role, "job_role_id", "left")
                .select("user_id", "employee_number", F.lit("details").alias("section"),

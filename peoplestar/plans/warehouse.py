@@ -254,7 +254,7 @@ class Warehouse:
     @cached_property
     def employee_rows(self) -> DataFrame:
         """Employee table with repeated copies removed (copies share employee_id)."""
-        return self.src.employee.distinct()
+        return self.src.employee.dropDuplicates(["employee_id"])
 
     @cached_property
     def employee_numbers(self) -> DataFrame:
