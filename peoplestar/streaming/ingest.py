@@ -24,6 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.columns import date_key, in_date_range
 from ..operators.asof import attribute_as_of
@@ -35,6 +36,11 @@ from ..plans.warehouse import LOOKUPS, TRACKED_SNAPSHOT, TRACKED_UPDATES, Wareho
 BATCH_COL = "batch_id"
 
 
+def _with_batch(schema: StructType) -> StructType:
+    """A copy of ``schema`` with the batch id column added."""
+    return StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
+
+
 def _batches_dir(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/batches"
 
@@ -113,7 +119,7 @@ def ingest_reviews(spark: SparkSession, source_dir: str, out_dir: str, wh: Wareh
                    max_files: int | None = None) -> DataFrame:
     """Stream the review table into the review fact, idempotent by review id."""
     wh = wh or Warehouse(spark, source_dir)
-    schema = review_fact_batch(wh, spark.createDataFrame([], schema_of("review"))).schema.add(BATCH_COL, "long")
+    schema = _with_batch(review_fact_batch(wh, spark.createDataFrame([], schema_of("review"))).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(review_fact_batch(wh, batch), out_dir, batch_id)
@@ -144,8 +150,7 @@ def assignment_fact_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:
 def ingest_assignments(spark: SparkSession, source_dir: str, out_dir: str, wh: Warehouse | None = None,
                        max_files: int | None = None) -> DataFrame:
     wh = wh or Warehouse(spark, source_dir)
-    schema = assignment_fact_batch(wh, spark.createDataFrame([], schema_of("assignment"))).schema \
-        .add(BATCH_COL, "long")
+    schema = _with_batch(assignment_fact_batch(wh, spark.createDataFrame([], schema_of("assignment"))).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(assignment_fact_batch(wh, batch), out_dir, batch_id)
@@ -170,33 +175,52 @@ def new_employee_versions(loaded: DataFrame, lookups: dict[str, DataFrame], as_o
                             "effective_end_date": F.lit(None).cast("date"), "is_current": F.lit(1)})
 
 
+def first_read_step(columns: list[str]):
+    """Per employee number, for ``applyInPandasWithState``: emit the first row
+    read (file path, then row index) the first time the number is seen, and
+    nothing afterwards."""
+    import pandas as pd
+
+    def step(key, batches, state):
+        if state.exists:
+            yield pd.DataFrame(columns=columns)
+            return
+        rows = pd.concat(list(batches)).sort_values(["_file", "_row"])
+        state.update((True,))
+        yield rows.iloc[:1][columns]
+
+    return step
+
+
 def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh: Warehouse | None = None,
                          max_files: int | None = None, as_of: str = "2025-12-31") -> DataFrame:
     """Stream the HR extract; insert people whose number is in neither the
-    employee table nor an earlier batch (first row read wins)."""
+    employee table nor an earlier insert (first row read wins), opening one
+    current dimension version and one snapshot fact row per new employee.
+    Inserted numbers are remembered in the stream's state (checkpointed)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     wh = wh or Warehouse(spark, source_dir)
     lookups = wh.lookups
     known = wh.src.employee.select("employee_number").distinct()
     empty = load_staging_employees(spark.createDataFrame([], schema_of("employee_staging")), lookups)
-    schema = empty.schema.add(BATCH_COL, "long")
+    schema = _with_batch(empty.schema)
+    columns = empty.columns
+    stream = file_stream(spark, source_dir, "employee_staging", max_files).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    loaded = load_staging_employees(stream, lookups).join(known, "employee_number", "left_anti")
+    first = loaded.groupBy("employee_number").applyInPandasWithState(
+        first_read_step(columns), empty.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loaded = load_staging_employees(batch, lookups).join(known, "employee_number", "left_anti")
-        seen = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) != batch_id).select("employee_number")
-        fresh = loaded.join(seen, "employee_number", "left_anti")
-        first = fresh.withColumn("_order", F.monotonically_increasing_id())
-        w = F.min("_order").over(Window.partitionBy("employee_number"))
-        first = first.withColumn("_first", w).where(F.col("_order") == F.col("_first")).drop("_order", "_first")
-        _write_batch(first, out_dir, batch_id)
-        # One open dimension version and one snapshot fact row per inserted employee.
+        _write_batch(batch, out_dir, batch_id)
         inserted = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
         opened = new_employee_versions(inserted, lookups, as_of)
         _write_side(opened, out_dir, "dim_employee", batch_id)
         _write_side(opened.withColumn("date_key", date_key("effective_start_date")), out_dir, "fact_employee",
                     batch_id)
 
-    _run(file_stream(spark, source_dir, "employee_staging", max_files), handle,
-         f"{out_dir.rstrip('/')}/_checkpoint")
+    _run(first, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 

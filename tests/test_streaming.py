@@ -81,3 +81,17 @@ def test_new_employee_stream_inserts_each_number_once(spark, small_dir, scratch_
     known = read_table(spark, small_dir, "employee").select("employee_number")
     expected = staging.select("employee_number").distinct().join(known, "employee_number", "left_anti")
     assert rows_of(streamed, "employee_number") == rows_of(expected, "employee_number")
+
+
+def test_new_employee_stream_keeps_first_row_and_survives_restart(spark, small_dir, scratch_dir):
+    src = split_source(spark, small_dir, os.path.join(scratch_dir, "src"), "employee_staging", "employee_number", 2)
+    out = os.path.join(scratch_dir, "out")
+    wh = Warehouse(spark, small_dir)
+    first = ingest.ingest_new_employees(spark, src, out, wh=wh, max_files=1)
+    # a late file repeating new hires with other values must not add or change anything
+    staging = read_table(spark, small_dir, "employee_staging")
+    late = staging.withColumn("department", F.lit("Nowhere"))
+    late.coalesce(1).write.mode("append").parquet(os.path.join(src, "employee_staging.parquet"))
+    again = ingest.ingest_new_employees(spark, src, out, wh=wh, max_files=1)
+    cols = ingest.NEW_EMPLOYEE_COLUMNS
+    assert rows_of(again, *cols) == rows_of(first, *cols)
