@@ -90,7 +90,18 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Run ``handler(batch, batch_id)`` over every available micro-batch.
+    The batch is persisted while the handler writes its several outputs, so
+    the micro-batch (and any stateful step in it) is computed once."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    q = (stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -261,7 +272,8 @@ def change_state_step(tracked: list[str], as_of: str):
         return None if value is None or pd.isna(value) else int(value)
 
     def step(key, batches, state):
-        rows = pd.concat(list(batches)).sort_values("change_id")
+        parts = list(batches)
+        rows = (parts[0] if len(parts) == 1 else pd.concat(parts)).sort_values("change_id")
         number = int(key[0])
         if state.exists:
             version_no, start, opened_by, last_seq, *vals = state.get
