@@ -64,6 +64,7 @@ def _wh(spark: SparkSession, source_dir: str, **kw) -> Warehouse:
 
 
 def load_staging_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed employee rows from the HR extract, lookup names resolved to ids (case-insensitive)."""
     src = Sources(spark, source_dir)
     out = O.load_staging_employees(src.employee_staging, {d: src.table(d) for d in LOOKUPS})
     return out.select("employee_number", "first_name", "last_name", "email", "age", "gender", "marital_status",
@@ -72,20 +73,24 @@ def load_staging_employees(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The operational employee table cleaned: trimmed, re-cased flags, one row per number, mandatory ids present."""
     wh = _wh(spark, source_dir)
     return wh.clean
 
 
 def clean_employees_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows cleaning removed as duplicates and for missing lookup ids."""
     return W.cleaning_report(Sources(spark, source_dir).employee)
 
 
 def validate_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every employee row with the sorted names of the entity rules it fails."""
     return Q.validate_employees(Sources(spark, source_dir).employee).select(
         "employee_id", "employee_number", "valid", "reasons")
 
 
 def repair_overtime_from_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee table with overtime taken from the HR extract where its rows agree."""
     src = Sources(spark, source_dir)
     return O.repair_overtime_from_staging(src.employee, src.employee_staging)
 
@@ -94,15 +99,18 @@ def repair_overtime_from_staging(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def build_lookup_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department, job role and education field dimensions with surrogate keys (upsert-ready)."""
     return W.build_lookup_dimensions(Sources(spark, source_dir))
 
 
 def build_dim_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The project dimension with department names and surrogate keys."""
     src = Sources(spark, source_dir)
     return W.build_dim_project(src.project, src.department)
 
 
 def build_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every employee version (closed history plus current) with surrogate keys and names."""
     wh = _wh(spark, source_dir)
     return W.build_dim_employee(wh.versions).select(
         "employee_key", "employee_number", "version_no", "department_id", "department_name", "job_role_id",
@@ -114,12 +122,14 @@ def build_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_fact_employee(spark: SparkSession, source_dir: str, snapshot_date: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """The snapshot fact of current employees with dimension keys and the snapshot date key."""
     wh = _wh(spark, source_dir, snapshot_date=snapshot_date)
     tables = wh.build_tables()
     return tables["fact_employee"]
 
 
 def build_fact_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The assignment fact resolved to current employee versions, projects and dates."""
     wh = _wh(spark, source_dir)
     return wh.build_tables()["fact_assignment"].select(
         "assignment_fact_key", "assignment_id", "employee_number", "project_id", "date_key", "role",
@@ -127,6 +137,7 @@ def build_fact_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_fact_review(spark: SparkSession, source_dir: str, attribution: str = "as_of") -> DataFrame:
+    """The review fact, each review attributed to the employee version valid on its date."""
     wh = _wh(spark, source_dir)
     return wh.review_facts(attribution).select(
         "review_id", "employee_number", "date_key", "version_no", "version_department_id", "version_is_current",
@@ -159,6 +170,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 
 
 def register_sql_views(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build and publish the warehouse, register its nine views and count their rows through SQL."""
     warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
     build_warehouse(spark, source_dir, warehouse_dir)
     return view_row_counts(spark)
@@ -168,12 +180,14 @@ def register_sql_views(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 
 def scd2_snapshot_refresh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Employee versions after comparing a clean snapshot with the current versions."""
     versions, _ = C.scd2_snapshot_refresh(_wh(spark, source_dir), as_of)
     return versions.select(*VERSION_OUT)
 
 
 def scd2_apply_changes(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                        tracked: list[str] | None = None) -> DataFrame:
+    """Employee versions after applying the change feed as ordered partial updates."""
     wh = _wh(spark, source_dir)
     out = C.scd2_apply_changes(wh, wh.src.employee_change, as_of, tracked or TRACKED_UPDATES)
     return out["versions"].select(*VERSION_OUT)
@@ -218,26 +232,31 @@ def _publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) ->
 
 def scd2_apply_changes_stream(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                               out_dir: str | None = None) -> DataFrame:
+    """The change feed applied as a stream; the same versions as the batch job."""
     out_dir = out_dir or output_root(spark, "scd2_stream")
     return ST.apply_changes_stream(spark, source_dir, out_dir, as_of).select(*VERSION_OUT)
 
 
 def review_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reviews streamed into the review fact, once per review id."""
     out_dir = out_dir or output_root(spark, "review_stream")
     return ST.ingest_reviews(spark, source_dir, out_dir).select(*ST.REVIEW_FACT_COLUMNS)
 
 
 def assignment_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Assignments streamed into the assignment fact, once per assignment id."""
     out_dir = out_dir or output_root(spark, "assignment_stream")
     return ST.ingest_assignments(spark, source_dir, out_dir).select(*ST.ASSIGNMENT_FACT_COLUMNS)
 
 
 def new_employee_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New hires streamed from the HR extract, once per employee number."""
     out_dir = out_dir or output_root(spark, "new_employee_stream")
     return ST.ingest_new_employees(spark, source_dir, out_dir).select(*ST.NEW_EMPLOYEE_COLUMNS)
 
 
 def employee_state_as_of(spark: SparkSession, source_dir: str, as_of: str = "2024-06-30") -> DataFrame:
+    """Each employee's tracked attributes on a date, from the version valid that day."""
     return O.employee_state_as_of(_wh(spark, source_dir).versions, as_of)
 
 
@@ -245,23 +264,27 @@ def employee_state_as_of(spark: SparkSession, source_dir: str, as_of: str = "202
 
 
 def add_projects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A project batch validated; accepted projects and whether they enter the dimension."""
     src = Sources(spark, source_dir)
     return C.add_projects(src.project, src.department).select("project_id", "project_name", "accepted",
                                                               "in_dimension")
 
 
 def assign_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An assignment batch with a status per row and accepted totals per employee."""
     src = Sources(spark, source_dir)
     return C.assign_batch(src.assignment, src.employee, src.project).select(
         "assignment_id", "status", "total_allocation", "over_allocated")
 
 
 def link_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each login linked to the single employee with the same email, or why not."""
     src = Sources(spark, source_dir)
     return C.link_accounts(src.app_user, src.employee).select("user_id", "linked_employee_number", "outcome")
 
 
 def add_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A review batch with statuses, default comments, periods and version departments."""
     wh = _wh(spark, source_dir)
     return C.add_reviews(wh, wh.src.review).select("review_id", "status", "comments", "review_period",
                                                    "version_department_id")
@@ -282,12 +305,14 @@ def publish_review_batch(spark: SparkSession, source_dir: str, out_dir: str | No
 
 
 def delete_guarded_employees(spark: SparkSession, source_dir: str, employee_ids: list[int]) -> DataFrame:
+    """Outcome of deleting each listed employee id: only those without reviews or assignments go."""
     src = Sources(spark, source_dir)
     ids = spark.createDataFrame([(int(i),) for i in employee_ids], "employee_id bigint")
     return C.delete_guarded(ids, src.employee, src.assignment, src.review)
 
 
 def onboard_employees(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """New hires from the HR extract as employee rows with derived pay and defaults."""
     src = Sources(spark, source_dir)
     out = C.onboard_employees(src.employee_staging, src.employee, {d: src.table(d) for d in LOOKUPS}, as_of)
     return out["employee"]
@@ -297,100 +322,124 @@ def onboard_employees(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
 
 
 def warehouse_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures of the warehouse in one row."""
     return A.warehouse_kpis(_wh(spark, source_dir))
 
 
 def review_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Years that have reviews in the review fact."""
     return A.review_years(_wh(spark, source_dir))
 
 
 def yoy_performance(spark: SparkSession, source_dir: str, department: str | None = None) -> DataFrame:
+    """Average rating per year and department with the change from the previous year row."""
     return A.yoy_performance(_wh(spark, source_dir), department)
 
 
 def top_employees_by_department(spark: SparkSession, source_dir: str, top_n: int = 5, year: int | None = None,
                                 department: str | None = None) -> DataFrame:
+    """Top performers per current department by average rating (dense rank, ties kept)."""
     return A.top_employees_by_department(_wh(spark, source_dir), top_n, year, department)
 
 
 def attrition_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount, leavers and attrition rate per department of current versions."""
     return A.attrition_by_group(_wh(spark, source_dir), "Department")
 
 
 def attrition_by_job_role(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount, leavers and attrition rate per job role of current versions."""
     return A.attrition_by_group(_wh(spark, source_dir), "Job role")
 
 
 def attrition_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule-based attrition risk score and band of every current employee still here."""
     return A.attrition_risk_scores(_wh(spark, source_dir))
 
 
 def attrition_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scored employees per department and risk band."""
     return A.attrition_risk_summary(_wh(spark, source_dir))
 
 
 def attrition_risk_top(spark: SparkSession, source_dir: str, limit: int = 25,
                        department: str | None = None) -> DataFrame:
+    """The highest-risk employees still here, optionally within one department."""
     return A.attrition_risk_top(_wh(spark, source_dir), limit, department)
 
 
 def project_bottlenecks(spark: SparkSession, source_dir: str, department: str | None = None) -> DataFrame:
+    """Team size, load and overloaded members per project with a global bottleneck rank."""
     return A.project_bottlenecks(_wh(spark, source_dir), department)
 
 
 def overallocated_employees(spark: SparkSession, source_dir: str, limit: int = 25) -> DataFrame:
+    """Employees whose assignments add up to more than 100 percent."""
     return A.overallocated_employees(_wh(spark, source_dir), limit)
 
 
 def attrition_by_department_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attrition count and rate per department from the employee snapshot fact."""
     return A.attrition_by_department_fact(_wh(spark, source_dir))
 
 
 def salary_by_job_role(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount and income statistics per job role of current employees."""
     return A.salary_by_job_role(_wh(spark, source_dir))
 
 
 def performance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount, income and satisfaction per department and performance rating."""
     return A.performance_summary(_wh(spark, source_dir))
 
 
 def above_average_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current employees earning more than the average of all current employees."""
     return A.above_average_income(_wh(spark, source_dir))
 
 
 def departments_above_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departments whose average income exceeds the overall average."""
     return A.departments_above_overall(_wh(spark, source_dir))
 
 
 def latest_review_per_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest review of each current employee version."""
     return A.latest_review_per_employee(_wh(spark, source_dir))
 
 
 def pay_rank_in_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current employee's income rank within the department."""
     return A.pay_rank_in_department(_wh(spark, source_dir))
 
 
 def pay_row_number_in_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current employee's income position 1..n within the department."""
     return A.pay_row_number_in_department(_wh(spark, source_dir))
 
 
 def department_average_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current employee's income beside the department average."""
     return A.department_average_income(_wh(spark, source_dir))
 
 
 def income_gap_to_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current employee's income minus the department average."""
     return A.income_gap_to_department(_wh(spark, source_dir))
 
 
 def running_average_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running average of income over all current employees from lowest to highest."""
     return A.running_average_income(_wh(spark, source_dir))
 
 
 def income_quartiles_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate income quartiles with exact counts and extremes per department."""
     return A.income_quartiles_by_department(_wh(spark, source_dir))
 
 
 def changed_employees_per_month_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes and approximate distinct changed employees per month."""
     return A.changed_employees_per_month_approx(_wh(spark, source_dir))
 
 
@@ -402,44 +451,52 @@ def _lookups(src: Sources) -> dict[str, DataFrame]:
 
 
 def lookup_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sorted id and name lists of the three lookups."""
     return O.lookup_lists(_lookups(Sources(spark, source_dir)))
 
 
 def projects_with_team_size(spark: SparkSession, source_dir: str, status: str | None = None) -> DataFrame:
+    """Projects with department names and team sizes, optionally for one status."""
     src = Sources(spark, source_dir)
     return O.projects_with_team_size(src.project, src.department, src.assignment, status)
 
 
 def assignment_listing(spark: SparkSession, source_dir: str, limit: int = 200, project_id: int | None = None,
                        employee_number: int | None = None) -> DataFrame:
+    """Newest assignments with names, optionally for one project or employee."""
     src = Sources(spark, source_dir)
     return O.assignment_listing(src.assignment, src.employee, src.project, limit, project_id, employee_number)
 
 
 def review_listing(spark: SparkSession, source_dir: str, limit: int = 100,
                    employee_number: int | None = None) -> DataFrame:
+    """Newest reviews with employee names, optionally for one employee."""
     src = Sources(spark, source_dir)
     return O.review_listing(src.review, src.employee, limit, employee_number)
 
 
 def employee_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total allocation of every employee number across its assignments."""
     src = Sources(spark, source_dir)
     return O.employee_allocation(src.employee, src.assignment)
 
 
 def employee_search(spark: SparkSession, source_dir: str, term: str = "", department_id: int | None = None,
                     limit: int = 100) -> DataFrame:
+    """Employees by exact number or name prefix, optionally within a department."""
     src = Sources(spark, source_dir)
     return O.employee_search(src.employee, src.department, src.job_role, term, department_id, limit)
 
 
 def employee_directory(spark: SparkSession, source_dir: str, term: str = "", department_id: int | None = None,
                        limit: int = 200) -> DataFrame:
+    """Directory search without sensitive columns, with employment status."""
     src = Sources(spark, source_dir)
     return O.employee_directory(src.employee, src.department, src.job_role, term, department_id, limit)
 
 
 def employee_details(spark: SparkSession, source_dir: str, employee_number: int | None = None) -> DataFrame:
+    """Wide employee rows with department, job role and education field names."""
     src = Sources(spark, source_dir)
     out = O.employee_details(src.employee, _lookups(src), employee_number)
     first = ["employee_id", "employee_number", "first_name", "last_name", "department_name", "job_role_name",
@@ -448,18 +505,22 @@ def employee_details(spark: SparkSession, source_dir: str, employee_number: int
 
 
 def employee_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of each employee, ordered by start with open starts last."""
     return O.employee_version_history(_wh(spark, source_dir).versions)
 
 
 def employee_profile_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Details, projects, reviews and versions of every linked login, one row per item."""
     return O.employee_profile_bundle(_wh(spark, source_dir))
 
 
 def project_durations(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Duration in days and active flag of every project, open ones measured to a date."""
     return O.project_durations(Sources(spark, source_dir).project, as_of)
 
 
 def employee_pay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily, hourly and annual pay of every employee from monthly income."""
     return O.employee_pay_rates(Sources(spark, source_dir).employee)
 
 
@@ -467,61 +528,74 @@ def employee_pay_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_projects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every project with the sorted names of the rules it fails."""
     src = Sources(spark, source_dir)
     return Q.validate_projects(src.project, src.department).select("project_id", "valid", "reasons")
 
 
 def validate_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct review with the sorted names of the rules it fails."""
     return Q.validate_reviews(Sources(spark, source_dir).review).select("review_id", "valid", "reasons")
 
 
 def validate_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct assignment with the sorted names of the rules it fails."""
     return Q.validate_assignments(Sources(spark, source_dir).assignment).select("assignment_id", "valid",
                                                                                 "reasons")
 
 
 def validate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every login with its cleaned name and email and the rules it fails."""
     return Q.validate_accounts(Sources(spark, source_dir).app_user).select(
         "user_id", "clean_name", "clean_email", "valid", "reasons")
 
 
 def profile_employee_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A long-format profile of the HR extract: shape, types, nulls, summaries, value counts."""
     return Q.profile_table(Sources(spark, source_dir).employee_staging)
 
 
 def dataset_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row sanity check of the HR extract and the history table."""
     src = Sources(spark, source_dir)
     return Q.dataset_check(src.employee_staging, src.employee_history)
 
 
 def column_presence_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and non-NULL counts of key columns of the HR extract."""
     return Q.column_presence_counts(Sources(spark, source_dir).employee_staging)
 
 
 def unmatched_lookup_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract names matching no lookup row, with their row counts."""
     src = Sources(spark, source_dir)
     return Q.unmatched_lookup_names(src.employee_staging, _lookups(src))
 
 
 def orphan_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee rows whose lookup ids match no lookup row, per lookup."""
     src = Sources(spark, source_dir)
     return Q.orphan_foreign_keys(src.employee, _lookups(src))
 
 
 def multiple_current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees with more than one current history row."""
     return Q.multiple_current_versions(Sources(spark, source_dir).employee_history)
 
 
 def history_employee_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current history rows disagreeing with the employee row of the same number."""
     src = Sources(spark, source_dir)
     return Q.history_employee_mismatch(src.employee_history, src.employee)
 
 
 def employees_without_current_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees in the history with and without a current row."""
     return Q.employees_without_current_version(Sources(spark, source_dir).employee_history)
 
 
 def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees whose history breaks the slowly-changing rules, with the problems."""
     return Q.scd2_integrity_check(Sources(spark, source_dir).employee_history)
 
 
@@ -539,15 +613,18 @@ def bootstrap_employees(spark: SparkSession, source_dir: str, n: int | None = No
 
 
 def derive_history(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Back-dated history for a tenth of the extract's employees: a closed older version and a current one."""
     src = Sources(spark, source_dir)
     return S.derive_history(S.with_file_order(src.employee_staging), src.department, seed)
 
 
 def seed_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deterministic demo assignments on skewed projects for employees without any."""
     src = Sources(spark, source_dir)
     return S.seed_assignments(src.employee, src.job_role, src.project, src.assignment)
 
 
 def seed_reviews(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Seeded annual reviews for about 35% of employees per year, rating near the performance rating."""
     return S.seed_reviews(Sources(spark, source_dir).employee, seed)
 
