@@ -100,7 +100,8 @@ def apply_partial_updates(current: DataFrame, updates: DataFrame, *, key: str, s
             .where("_keep").select(_PID, key, "_kind", "_o", "_seq", "_date", *scanned))
 
     # 2. Version numbers and starts: running count and running max of (date - m), chunk by chunk.
-    kept = kept.withColumn("_rank", F.row_number().over(chunk))
+    # Both the chunk summaries and the final pass read the kept rows: materialise them once.
+    kept = reliable_checkpoint(kept.withColumn("_rank", F.row_number().over(chunk)))
     local_shift = F.unix_date("_date") - F.col("_rank")
     summary = kept.groupBy(_PID, key).agg(
         F.count(F.lit(1)).alias("_kc"), F.max(local_shift).alias("_ms"),
