@@ -326,6 +326,11 @@ def warehouse_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.warehouse_kpis(_wh(spark, source_dir))
 
 
+def departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department names in name order, for filters and pickers."""
+    return A.departments(_wh(spark, source_dir))
+
+
 def review_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Years that have reviews in the review fact."""
     return A.review_years(_wh(spark, source_dir))
