@@ -106,3 +106,33 @@ def test_history_rows_give_employees_without_history_a_baseline(spark):
     got = rows_of(history_rows(v), "employee_number", "version_no", "effective_start_date")
     assert got == [(1, 1, D("2024-05-04")), (1, 2, D("2024-05-05")), (2, 1, D("2025-01-01")),
                    (3, 1, D("2023-01-01"))]
+
+
+def test_partition_keys_are_dense_and_follow_local_order(spark):
+    from peoplestar.operators.keys import with_partition_keys
+    df = spark.range(0, 300).select((F.col("id") % 7).alias("g"), F.col("id")).repartition(5, "g") \
+        .sortWithinPartitions("g", "id")
+    rows = with_partition_keys(df, "k", start_after=10).collect()
+    keys = sorted(r["k"] for r in rows)
+    assert keys == list(range(11, 311))
+    by_group = {}
+    for r in sorted(rows, key=lambda r: r["k"]):
+        by_group.setdefault(r["g"], []).append(r["id"])
+    assert all(ids == sorted(ids) for ids in by_group.values())
+
+
+def test_number_within_groups_matches_brute_force(spark):
+    from peoplestar.operators.keys import number_within_groups
+    rng = random.Random(5)
+    # one group holds most rows, with many equal values
+    rows = [(rng.choice(["a"] * 8 + ["b", None]), rng.choice([None, 1, 2, 2, 2, 3]), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, v int, id long")
+    out = number_within_groups(df, ["g"], [F.col("v").desc_nulls_last(), F.col("id").asc()], "pos", "rnk", ["v"])
+    got = {r["id"]: (r["pos"], r["rnk"]) for r in out.collect()}
+    for g in {r[0] for r in rows}:
+        members = sorted([r for r in rows if r[0] == g], key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
+        for p, (_, v, i) in enumerate(members, start=1):
+            higher = sum(1 for _, w, _ in members if w is not None and (v is None or w > v))
+            ties_before = sum(1 for _, w, _ in members if w is None) if v is None else 0
+            expected_rank = higher + 1 if v is not None else len(members) - ties_before + 1
+            assert got[i] == (p, expected_rank)
