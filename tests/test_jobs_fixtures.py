@@ -141,3 +141,17 @@ def test_pay_ranks_with_a_common_income_and_nulls(spark, tmp_path_factory):
             assert pos[number] == p
             higher = sum(1 for _, w in mine if w is not None and (v is None or w > v))
             assert rank[number] == higher + 1
+
+
+def test_lookup_dimensions_rerun_as_upsert(spark, tmp_path_factory):
+    from peoplestar.plans.warehouse import build_lookup_dimensions
+    from peoplestar.sources.tables import Sources
+    first_dir = str(tmp_path_factory.mktemp("lk1"))
+    write_source_tables(spark, first_dir, {})
+    before = build_lookup_dimensions(Sources(spark, first_dir))
+    second_dir = str(tmp_path_factory.mktemp("lk2"))
+    write_source_tables(spark, second_dir, {"department": [(3, None), (2, "Sales"), (9, "Legal")]})
+    after = rows_of(build_lookup_dimensions(Sources(spark, second_dir), existing=before).where(
+        "dimension = 'department'"), "surrogate_key", "natural_id", "name")
+    # ids 1..3 keep keys 1..3 (id 3's name overwritten by NULL, id 1 kept as it was), id 9 gets a new key
+    assert after == [(1, 1, "Research"), (2, 2, "Sales"), (3, 3, None), (4, 9, "Legal")]
