@@ -15,8 +15,8 @@ with a run-length index, built for many small parts of the corpus at once:
    of each class are marked, and each document's marks are cut out.
 
 Defined cases: NULL and empty texts lose nothing; texts shorter than ``length``
-neither; ``doc_id`` must not be NULL and should be unique (rows with equal ids
-are taken for one document); an empty table gives no rows.
+neither; a NULL id comes first; rows with equal ids are taken for one document;
+an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from .text import whole
 
 ANCHOR = 16
+#: Stands for a NULL id.
+NO_ID = -(1 << 63)
 #: Bytes of segments indexed together; a task holds a few times as much.
 INDEX_BYTES = 4 << 20
 
@@ -70,11 +72,13 @@ def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
         key = (key << np.uint64(9)) | np.where(left > k, ahead, np.uint64(0))
     known = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranks = np.empty(n, np.uint64)
         ranks[order] = np.cumsum(np.append(True, key[order[1:]] != key[order[:-1]]))
-        if known >= left.max() or ranks[order[-1]] == n:
+        if ranks[order[-1]] == n:
             return order
+        if known >= left.max():
+            return np.argsort((ranks << np.uint64(32)) | np.arange(n, dtype=np.uint64))
         ahead = np.append(ranks[known:], np.zeros(min(known, n), np.uint64))[:n]
         key = (ranks << np.uint64(32)) | np.where(left > known, ahead, np.uint64(0))
         known *= 2
@@ -143,40 +147,47 @@ def _cut(length: int):
     return run
 
 
-def _mark(length: int):
-    def marks(rows: list[tuple]) -> pa.RecordBatch:
-        # equal segments of an anchor: all but the first repeat it as a whole
-        seen, news, spans = set(), [], []
-        for anchor, doc_id, first, part in rows:
-            if (anchor, part) in seen:
-                spans.append((doc_id, first, first + len(part)))
-            else:
-                seen.add((anchor, part))
-                news.append((doc_id, first, part))
-        found = repeats([part for *_, part in news], length)
-        at = 0
-        for doc_id, first, part in news:
-            own = np.flatnonzero(found[at:at + len(part)])
-            at += len(part)
-            if len(own):
-                breaks = np.flatnonzero(np.diff(own) > 1)
-                spans += [(doc_id, first + int(a), first + int(b) + length)
-                          for a, b in zip(own[np.append(0, breaks + 1)], own[np.append(breaks, len(own) - 1)])]
-        columns = zip(*spans) if spans else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))],
-                                          ["doc_id", "start", "end"])
+def _spans(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.int32(), pa.int32()))],
+                                      ["doc_id", "start", "end"])
+
+
+def _indexed(parts: list[tuple], length: int) -> list[tuple]:
+    """Spans of ``parts`` (document, first byte, bytes) that an earlier part holds."""
+    found, at, spans = repeats([part for *_, part in parts], length), 0, []
+    for doc_id, first, part in parts:
+        own = np.flatnonzero(found[at:at + len(part)])
+        at += len(part)
+        if len(own):
+            breaks = np.flatnonzero(np.diff(own) > 1)
+            spans += [(doc_id, first + int(a), first + int(b) + length)
+                      for a, b in zip(own[np.append(0, breaks + 1)], own[np.append(breaks, len(own) - 1)])]
+    return spans
+
 
+def _mark(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
+        anchor, seen, waiting, held = None, {}, [], 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if held > INDEX_BYTES and row[0] != rows[-1][0]:  # an anchor's segments stay together
-                    yield marks(rows)
-                    rows, held = [], 0
-                rows.append(row)
-                held += len(row[3])
-        if rows:
-            yield marks(rows)
+            spans = []
+            for own, doc_id, first, part in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != anchor:
+                    # a segment that is the only one of its anchor has nothing to match
+                    if len(seen) > 1:
+                        waiting += [(*where, text) for text, where in seen.items()]
+                        held += sum(map(len, seen))
+                    if held > INDEX_BYTES:
+                        spans += _indexed(waiting, length)
+                        waiting, held = [], 0
+                    anchor, seen = own, {}
+                if part in seen:  # repeats a segment as a whole
+                    spans.append((doc_id, first, first + len(part)))
+                else:
+                    seen[part] = doc_id, first
+            yield _spans(spans)
+        waiting += [(*where, text) for text, where in seen.items()]
+        if waiting:
+            yield _spans(_indexed(waiting, length))
     return run
 
 
@@ -202,14 +213,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id``, ``n_bytes``, the bytes ``kept`` and the spans ``removed`` of every document."""
-    texts = docs.select("doc_id", whole("text").alias("text"))
-    anchors = texts.mapInArrow(_anchors(length), "anchor long, doc_id long, first int, windows int")
-    twice = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = anchors.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("segments"))
-    parts = texts.join(wanted, "doc_id").mapInArrow(_cut(length), "anchor long, doc_id long, first int, part binary")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A key that is never NULL lets both joins below share one shuffle of the texts.
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), whole("text").alias("text"))
+    anchors = texts.mapInArrow(_anchors(length), "anchor long, doc_id long, first int, windows int").repartition(n, "anchor")
+    twice = anchors.groupBy("anchor").count().where("count > 1").select(F.col("anchor").alias("twice"))
+    wanted = (anchors.join(twice, F.col("anchor") == F.col("twice")).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("segments")))
+    parts = texts.join(wanted, "doc_id").mapInArrow(_cut(length), "anchor long, doc_id long, first int, part binary")
     spans = (parts.repartition(n, "anchor").sortWithinPartitions("anchor", "doc_id", "first")
              .mapInArrow(_mark(length), "doc_id long, start int, end int"))
     found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(found, "doc_id", "left").mapInArrow(
+    cleaned = texts.join(found, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,end:int>>")
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
