@@ -111,7 +111,7 @@ def build_dim_project(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every employee version (closed history plus current) with surrogate keys and names."""
-    wh = _wh(spark, source_dir)
+    wh = Warehouse(spark, source_dir)
     return W.build_dim_employee(wh.versions).select(
         "employee_key", "employee_number", "version_no", "department_id", "department_name", "job_role_id",
         "job_role_name", "education_field_id", "education_field_name", "job_level", "monthly_income",
@@ -123,14 +123,14 @@ def build_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fact_employee(spark: SparkSession, source_dir: str, snapshot_date: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """The snapshot fact of current employees with dimension keys and the snapshot date key."""
-    wh = _wh(spark, source_dir, snapshot_date=snapshot_date)
+    wh = Warehouse(spark, source_dir, snapshot_date=snapshot_date)
     tables = wh.build_tables()
     return tables["fact_employee"]
 
 
 def build_fact_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The assignment fact resolved to current employee versions, projects and dates."""
-    wh = _wh(spark, source_dir)
+    wh = Warehouse(spark, source_dir)
     return wh.build_tables()["fact_assignment"].select(
         "assignment_fact_key", "assignment_id", "employee_number", "project_id", "date_key", "role",
         "allocation_percentage", "employee_key", "project_key")
@@ -179,12 +179,19 @@ def register_sql_views(spark: SparkSession, source_dir: str, warehouse_dir: str
 # --------------------------------------------------------------------- SCD2
 
 
-def scd2_snapshot_refresh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Employee versions after comparing a clean snapshot with the current versions."""
-    versions, _ = C.scd2_snapshot_refresh(_wh(spark, source_dir), as_of)
+def scd2_snapshot_refresh(spark: SparkSession, source_dir: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Employee versions after comparing a later day's employee table with the current versions."""
+    wh = _wh(spark, source_dir)
+    versions, _ = C.scd2_snapshot_refresh(wh, wh.src.employee_snapshot, as_of)
     return versions.select(*VERSION_OUT)
 
 
+def load_history_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History table rows from the HR system's history file."""
+    src = Sources(spark, source_dir)
+    return O.load_history_extract(src.history_extract, {d: src.table(d) for d in W.LOOKUPS})
+
+
 def scd2_apply_changes(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                        tracked: list[str] | None = None) -> DataFrame:
     """Employee versions after applying the change feed as ordered partial updates."""
@@ -193,11 +200,12 @@ def scd2_apply_changes(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     return out["versions"].select(*VERSION_OUT)
 
 
-def scd2_change_rejects(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
-                        tracked: list[str] | None = None) -> DataFrame:
+def scd2_change_rejects(spark: SparkSession, source_dir: str, tracked: list[str] | None = None) -> DataFrame:
     """Changes of the feed rejected by the change application, with the reason."""
     wh = _wh(spark, source_dir)
-    return C.scd2_apply_changes(wh, wh.src.employee_change, as_of, tracked or TRACKED_UPDATES)["rejects"]
+    changes = wh.src.employee_change.select("change_id", "employee_number", *W.TRACKED_SNAPSHOT, "effective_date").distinct()
+    tagged = C.change_rejects(wh, changes, tracked or TRACKED_UPDATES)
+    return tagged.where(F.col("reason").isNotNull()).select("change_id", "employee_number", "reason")
 
 
 def publish_change_application(spark: SparkSession, source_dir: str, out_dir: str | None = None,

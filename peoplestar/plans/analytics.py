@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import full_name, round_ratio, row_label
+from ..functions.columns import full_name, round_ratio
 from ..operators.keys import number_within_groups
 from ..operators.scan import running_average
 from .warehouse import Warehouse
@@ -88,7 +88,7 @@ def top_employees_by_department(wh: Warehouse, top_n: int = 5, year: int | None
     out = ranked.select("department_name", F.col("dept_rank").cast("int"), "employee_number",
                         full_name().alias("employee_name"), "job_role_name", "avg_rating", "review_count",
                         "monthly_income")
-    return out.withColumn("label", row_label())
+    return out
 
 
 def latest_review_per_employee(wh: Warehouse) -> DataFrame:
@@ -251,7 +251,7 @@ def fact_with_department(wh: Warehouse) -> DataFrame:
 def attrition_by_department_fact(wh: Warehouse) -> DataFrame:
     agg = fact_with_department(wh).groupBy("department_name").agg(
         F.count(F.lit(1)).alias("total_employees"),
-        F.sum((F.col("attrition") == "Yes").cast("long")).alias("attrition_count"))
+        F.count(F.when(F.col("attrition") == "Yes", 1)).alias("attrition_count"))
     return agg.select("department_name", "total_employees", "attrition_count",
                       round_ratio(F.col("attrition_count") * 100, "total_employees", 2).alias("attrition_rate"))
 

@@ -16,12 +16,12 @@ from ..functions.columns import bankers_ratio, collapse_ws, date_key, is_blank,
 from ..functions.rules import between
 from ..operators.asof import attribute_as_of
 from ..operators.keys import max_key, with_surrogate_key
-from ..operators.scd2 import apply_partial_updates, number_versions, refresh_from_snapshot
+from ..operators.scd2 import apply_partial_updates, refresh_from_snapshot
 from ..operators.upsert import insert_ignore
 from ..sources.tables import EMPLOYEE_COLUMNS
 from .operational import load_staging_employees
 from .quality import validate_employees, validate_projects, validate_reviews
-from .warehouse import LOOKUPS, TRACKED_SNAPSHOT, TRACKED_UPDATES, Warehouse
+from .warehouse import LOOKUPS, TRACKED_SNAPSHOT, TRACKED_UPDATES, Warehouse, clean_employees
 
 # ---------------------------------------------------------------- projects
 
@@ -219,14 +219,15 @@ def onboard_employees(staging: DataFrame, employee: DataFrame, lookups: dict[str
 # ------------------------------------------------------------------- SCD2
 
 
-def scd2_snapshot_refresh(wh: Warehouse, as_of: str) -> tuple[DataFrame, DataFrame]:
-    """(versions after refresh numbered by start, change counts per kind)."""
+def scd2_snapshot_refresh(wh: Warehouse, snapshot: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """(versions after comparing a later day's employee table, change counts per
+    kind). Versions keep their numbers; a new one takes the employee's next."""
     versions = wh.versions.select("employee_number", "version_no", *TRACKED_SNAPSHOT, "effective_start_date",
                                   "effective_end_date", "is_current")
-    refreshed, flags = refresh_from_snapshot(versions, wh.clean, key="employee_number", version_key="version_no",
+    refreshed, flags = refresh_from_snapshot(versions, clean_employees(snapshot), key="employee_number", version_key="version_no",
                                              tracked=TRACKED_SNAPSHOT, as_of=as_of)
-    numbered = number_versions(refreshed, "employee_number", "version_no", out="_seq")
-    out = numbered.select("employee_number", F.col("_seq").cast("int").alias("version_no"), *TRACKED_SNAPSHOT,
+    last = F.coalesce(F.max("version_no").over(Window.partitionBy("employee_number")), F.lit(0))
+    out = refreshed.select("employee_number", F.coalesce("version_no", last + 1).cast("int").alias("version_no"), *TRACKED_SNAPSHOT,
                           "effective_start_date", "effective_end_date", "is_current")
     counts = flags.groupBy("change").agg(F.count(F.lit(1)).alias("employees"))
     return out, counts

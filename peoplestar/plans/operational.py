@@ -8,12 +8,12 @@ once rather than one request at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import bankers_ratio, full_name, is_blank, norm_key, strip_ws
+from ..functions.columns import bankers_ratio, full_name, norm_key, strip_ws
 from ..operators.asof import attribute_as_of
-from ..operators.keys import number_within_groups
+from ..operators.keys import number_within_groups, with_surrogate_key
 from .warehouse import LOOKUPS
 
 # ------------------------------------------------------------------- loads
@@ -64,16 +64,17 @@ def repair_overtime_from_staging(employee: DataFrame, staging: DataFrame) -> Dat
 
 def load_history_extract(extract: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """History table rows from a history extract (staging columns plus
-    start_date, end_date, is_current as text): names resolved to ids, blank
-    end dates to NULL, history ids in file order."""
+    start_date, end_date, is_current): names resolved to ids, history ids 1, 2,
+    ... by employee and start. Dates are read as yyyy-mm-dd or dd/mm/yyyy;
+    blank, impossible and other values become NULL."""
     out = resolve_lookup_names(extract, lookups)
-    end = F.when(is_blank(F.col("end_date").cast("string")), None).otherwise(
-        F.to_date(strip_ws(F.col("end_date").cast("string"))))
-    start = F.to_date(strip_ws(F.col("start_date").cast("string")))
-    out = out.select("employee_number", "department_id", "job_role_id", "education_field_id", "monthly_income",
-                     "job_level", start.alias("effective_start_date"), end.alias("effective_end_date"),
+    day = lambda c: F.coalesce(*[F.try_to_timestamp(strip_ws(F.col(c).cast("string")), F.lit(form)).cast("date")
+                                 for form in ("yyyy-MM-dd", "dd/MM/yyyy")])
+    out = out.select("employee_number", "department_id", "job_role_id", "education_field_id", "monthly_income", "job_level",
+                     day("start_date").alias("effective_start_date"), day("end_date").alias("effective_end_date"),
                      F.col("is_current").cast("int").alias("is_current"))
-    return out
+    order = ["employee_number", "effective_start_date", "effective_end_date", *[c for c in out.columns[1:6]], "is_current"]
+    return with_surrogate_key(out, order, "history_id").select("history_id", *out.columns)
 
 
 # ---------------------------------------------------------------- listings
@@ -142,6 +143,12 @@ def _is_digits(term: str) -> bool:
     return term.isdigit() and term.isascii()
 
 
+def _has_number(term: str) -> Column:
+    """Rows of the employee whose number the digits spell; none if they exceed a 64-bit integer."""
+    number = int(term)
+    return F.col("employee_number") == F.lit(number) if number < 1 << 63 else F.lit(False)
+
+
 def employee_search(employee: DataFrame, department: DataFrame, job_role: DataFrame, term: str = "",
                     department_id: int | None = None, limit: int = 100) -> DataFrame:
     """Exact number when the term is all digits, else case-insensitive name
@@ -149,7 +156,7 @@ def employee_search(employee: DataFrame, department: DataFrame, job_role: DataFr
     term = (term or "").strip()
     rows = _employees_with_names(employee, department, job_role)
     if _is_digits(term):
-        rows = rows.where(F.col("employee_number") == F.lit(int(term)).cast("long"))
+        rows = rows.where(_has_number(term))
     elif term:
         t = F.lit(term.lower())
         rows = rows.where(F.startswith(F.lower("first_name"), t) | F.startswith(F.lower("last_name"), t))
@@ -172,7 +179,7 @@ def employee_directory(employee: DataFrame, department: DataFrame, job_role: Dat
                 | F.contains(F.lower(full_name()), t) | F.contains(F.lower("email"), t))
         cond = F.coalesce(cond, F.lit(False))
         if _is_digits(term):
-            cond = cond | (F.col("employee_number") == F.lit(int(term)).cast("long"))
+            cond = cond | _has_number(term)
         rows = rows.where(cond)
     if department_id is not None:
         rows = rows.where(F.col("department_id") == department_id)

@@ -25,7 +25,7 @@ def uniform(seed: int, *parts: Column | str | int) -> Column:
     """Deterministic uniform draw in [0, 1) from a seed and row values."""
     cols = [F.lit(seed)] + [F.lit(p) if isinstance(p, int) else (F.col(p) if isinstance(p, str) else p)
                             for p in parts]
-    return F.pmod(F.xxhash64(*cols), F.lit(1 << 30)).cast("double") / float(1 << 30)
+    return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
 def _pick(values: list[str], draw: Column) -> Column:
@@ -78,9 +78,10 @@ def derive_history(base: DataFrame, department: DataFrame, seed: int) -> DataFra
     other = F.element_at(others, (F.floor(uniform(seed, "employee_number", 15) * F.size(others)) + 1).cast("int"))
     closed = chosen.select(
         "employee_number", F.when(move, other).otherwise(F.col("department")).alias("department"),
-        F.when(lower_level, F.greatest(F.lit(1), F.col("job_level") - 1)).otherwise(F.col("job_level"))
+        F.when(lower_level & F.col("job_level").isNotNull(), F.greatest(F.lit(1), F.col("job_level") - 1)).otherwise(F.col("job_level"))
         .alias("job_level"),
-        F.greatest(F.lit(1000), F.floor(F.col("monthly_income") * factor).cast("int")).alias("monthly_income"),
+        F.when(F.col("monthly_income").isNotNull(), F.greatest(F.lit(1000), F.floor(F.col("monthly_income") * factor).cast("int")))
+        .alias("monthly_income"),
         F.to_date(F.lit("2023-01-01")).alias("start_date"), F.to_date(F.lit("2024-12-31")).alias("end_date"),
         F.lit(0).alias("is_current"))
     current = chosen.select("employee_number", "department", "job_level", "monthly_income",

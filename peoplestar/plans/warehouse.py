@@ -221,10 +221,10 @@ def attach_lookup_names(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFra
 def build_dim_employee(versions: DataFrame) -> DataFrame:
     """Versions with a surrogate ``employee_key`` increasing with version_no.
 
-    The versions are already partitioned by employee number (numbering
-    window), so keys are assigned partition by partition after a local sort:
-    no extra shuffle, and an employee's keys grow with its versions."""
-    local = versions.sortWithinPartitions("employee_number", "version_no")
+    The versions are brought together by employee number, whatever joins came
+    before, and keys are assigned partition by partition after a local sort, so
+    an employee's keys grow with its versions."""
+    local = versions.repartition("employee_number").sortWithinPartitions("employee_number", "version_no")
     return with_partition_keys(local, "employee_key")
 
 

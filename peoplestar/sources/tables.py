@@ -56,6 +56,11 @@ SCHEMAS: dict[str, str] = {
                 "is_active int, created_at timestamp",
 }
 
+#: The employee table as read on a later day.
+SCHEMAS["employee_snapshot"] = SCHEMAS["employee"]
+#: The HR system's history file: the staging columns, then the dates as text.
+SCHEMAS["history_extract"] = SCHEMAS["employee_staging"] + ", start_date string, end_date string, is_current int"
+
 #: Columns of the operational employee table, in table order.
 EMPLOYEE_COLUMNS = [f.split()[0] for f in SCHEMAS["employee"].split(", ")]
 

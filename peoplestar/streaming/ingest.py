@@ -241,132 +241,38 @@ VERSION_COLUMNS = ["employee_number", "version_no", *TRACKED_SNAPSHOT, "effectiv
                    "effective_end_date", "is_current"]
 
 
-STATE_SCHEMA = ("version_no int, start_day int, opened_by long, last_seq long, "
-                + ", ".join(f"{c} int" for c in TRACKED_SNAPSHOT))
-STREAM_OUTPUT_SCHEMA = ("kind string, employee_number long, version_no int, "
-                        + ", ".join(f"{c} int" for c in TRACKED_SNAPSHOT)
-                        + ", effective_start_date date, effective_end_date date, is_current int, opened_by long, "
-                          "change_id long, reason string")
-
-
-def change_state_step(tracked: list[str], as_of: str):
-    """The per-employee state transition of the change stream, as a function
-    for ``applyInPandasWithState``: it applies one micro-batch of an
-    employee's changes in change_id order to the employee's current version
-    (kept in the state; seeded from the dimension on first sight) and emits
-    the final form of every version it touched in this batch, plus rejects."""
-    import datetime as dt
-
-    import pandas as pd
-
-    epoch = dt.date(1970, 1, 1)
-    as_of_day = (dt.date.fromisoformat(as_of) - epoch).days
-    columns = [f.split()[0] for f in STREAM_OUTPUT_SCHEMA.split(", ")]
-
-    def day(value):
-        if value is None or (not isinstance(value, dt.date) and pd.isna(value)):
-            return None
-        return ((value.date() if isinstance(value, dt.datetime) else value) - epoch).days
-
-    def as_int(value):
-        return None if value is None or pd.isna(value) else int(value)
-
-    def step(key, batches, state):
-        parts = list(batches)
-        rows = (parts[0] if len(parts) == 1 else pd.concat(parts)).sort_values("change_id")
-        number = int(key[0])
-        if state.exists:
-            version_no, start, opened_by, last_seq, *vals = state.get
-            cur = dict(zip(TRACKED_SNAPSHOT, vals))
-        else:
-            first = rows.iloc[0]
-            version_no, start, opened_by, last_seq = as_int(first["_base_no"]), day(first["_base_start"]), None, None
-            cur = {c: as_int(first[f"_base_{c}"]) for c in TRACKED_SNAPSHOT}
-        touched, out = {}, []
-        for r in rows.itertuples(index=False):
-            seq = int(r.change_id)
-            if isinstance(r.reason, str):
-                out.append(["reject", number, None, *[None] * len(TRACKED_SNAPSHOT), None, None, None, None, seq,
-                            r.reason])
-                continue
-            if last_seq is not None and seq <= last_seq:
-                continue
-            last_seq = seq
-            new = {c: as_int(getattr(r, c)) for c in tracked}
-            if all(v is None or v == cur[c] for c, v in new.items()):
-                continue
-            eff = day(r.effective_date)
-            eff = as_of_day if eff is None else eff
-            begin = eff if start is None else max(eff, start + 1)
-            touched[version_no] = (dict(cur), start, begin - 1, 0, opened_by)
-            cur.update({c: v for c, v in new.items() if v is not None})
-            version_no, start, opened_by = version_no + 1, begin, seq
-            touched[version_no] = (dict(cur), start, None, 1, opened_by)
-        for no, (vals, begin, finish, current, opener) in sorted(touched.items()):
-            out.append(["version", number, no, *[vals[c] for c in TRACKED_SNAPSHOT],
-                        None if begin is None else epoch + dt.timedelta(days=begin),
-                        None if finish is None else epoch + dt.timedelta(days=finish), current, opener, None, None])
-        if version_no is not None:
-            state.update((version_no, start, opened_by, last_seq, *[cur[c] for c in TRACKED_SNAPSHOT]))
-        yield pd.DataFrame(out, columns=columns)
-
-    return step
-
-
 def apply_changes_stream(spark: SparkSession, source_dir: str, out_dir: str, as_of: str,
                          tracked: list[str] | None = None, wh: Warehouse | None = None,
                          max_files: int | None = None) -> DataFrame:
-    """Apply the change feed as a stream with per-employee state.
-
-    Change ids are de-duplicated by the stream's state; every change is
-    tagged with a reject reason by stream-static joins (unknown employee or
-    lookup id) and joined to the employee's current dimension version, which
-    seeds the employee's state the first time it is seen. A keyed stateful
-    step (``applyInPandasWithState``) applies each micro-batch's changes in
-    change_id order, so late rows follow the same start rule as in batch.
-    Each micro-batch writes the final form of every version it touched and
-    its rejects, tagged with the batch id; the latest row of each version is
-    the published one. State and progress live in the query checkpoint."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    """Apply the change feed as a stream, whatever order and batches it comes in.
 
-    from ..plans.changes import change_rejects
+    Every micro-batch first stores its changes. Each employee in the batch is
+    then brought up to date from all of their stored changes and the version
+    they had before the stream, so a change that arrives after later ones still
+    takes its place in change_id order, and repeated changes count once. The
+    versions are written with the batch id; an employee's latest batch holds
+    all of their versions."""
+    from ..plans.changes import change_rejects, scd2_apply_changes
 
     wh = wh or Warehouse(spark, source_dir)
     tracked = list(tracked or TRACKED_UPDATES)
-    vschema = spark.createDataFrame([], ", ".join(
-        ["employee_number bigint", "version_no int"] + [f"{c} int" for c in TRACKED_SNAPSHOT]
-        + ["effective_start_date date", "effective_end_date date", "is_current int", "opened_by bigint",
-           f"{BATCH_COL} long"])).schema
-    base = wh.current.select("employee_number", F.col("version_no").alias("_base_no"),
-                             F.col("effective_start_date").alias("_base_start"),
-                             *[F.col(c).alias(f"_base_{c}") for c in TRACKED_SNAPSHOT])
-    changes = (file_stream(spark, source_dir, "employee_change", max_files)
-               .select("change_id", "employee_number", *TRACKED_SNAPSHOT, "effective_date")
-               .dropDuplicates(["change_id"]))
-    tagged = change_rejects(wh, changes, tracked).join(base, "employee_number", "left")
-    applied = tagged.groupBy("employee_number").applyInPandasWithState(
-        change_state_step(tracked, as_of), STREAM_OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    changes = file_stream(spark, source_dir, "employee_change", max_files).select(
+        "change_id", "employee_number", *TRACKED_SNAPSHOT, "effective_date")
+    stored_dir = f"{out_dir.rstrip('/')}/changes"
+    stored_schema = _with_batch(changes.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.where(F.col("kind") == "version").select(*VERSION_COLUMNS, "opened_by")
-        _write_batch(versions, out_dir, batch_id)
-        _write_side(batch.where(F.col("kind") == "reject").select("change_id", "employee_number", "reason"),
-                    out_dir, "rejects", batch_id)
-
-    _run(applied, handle, f"{out_dir.rstrip('/')}/_checkpoint")
-    return final_versions(spark, out_dir, wh, vschema)
-
-
-def final_versions(spark: SparkSession, out_dir: str, wh: Warehouse, vschema) -> DataFrame:
-    """Versions of every employee changed by the stream, in the same shape as
-    the batch job: the pre-stream current version is version 1."""
-    published = read_batches(spark, out_dir, vschema)
-    latest = published.groupBy("employee_number", "version_no").agg(
-        F.max_by(F.struct(*VERSION_COLUMNS[2:]), F.col(BATCH_COL)).alias("r")).select(
-        "employee_number", "version_no", "r.*")
-    base_no = wh.current.select("employee_number", F.col("version_no").alias("_base_no"))
-    out = latest.join(base_no, "employee_number").where(F.col("version_no") >= F.col("_base_no"))
-    return out.select("employee_number", (F.col("version_no") - F.col("_base_no") + 1).cast("int")
-                      .alias("version_no"), *VERSION_COLUMNS[2:])
-
+        _write_batch(batch, stored_dir, batch_id)
+        stored = read_batches(spark, stored_dir, stored_schema).drop(BATCH_COL)
+        touched = stored.join(batch.select("employee_number").distinct(), "employee_number", "left_semi")
+        applied = scd2_apply_changes(wh, touched, as_of, tracked)
+        _write_batch(applied["versions"].select(*VERSION_COLUMNS), out_dir, batch_id)
+        rejected = change_rejects(wh, batch.distinct(), tracked).where(F.col("reason").isNotNull())
+        _write_side(rejected.select("change_id", "employee_number", "reason"), out_dir, "rejects", batch_id)
+
+    _run(changes, handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    schema = StructType.fromDDL("employee_number bigint, version_no int, " + ", ".join(f"{c} int" for c in TRACKED_SNAPSHOT)
+                                + ", effective_start_date date, effective_end_date date, is_current int")
+    published = read_batches(spark, out_dir, _with_batch(schema))
+    latest = published.groupBy("employee_number").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return published.join(latest, ["employee_number", BATCH_COL], "left_semi").select(*VERSION_COLUMNS)

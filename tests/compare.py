@@ -9,7 +9,7 @@ import os
 import duckdb
 
 RAW_TABLES = ["department", "job_role", "education_field", "employee", "employee_staging", "employee_history",
-              "employee_change", "project", "assignment", "review", "app_user"]
+              "employee_change", "employee_snapshot", "project", "assignment", "review", "app_user"]
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:

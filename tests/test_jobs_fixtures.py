@@ -155,3 +155,23 @@ def test_lookup_dimensions_rerun_as_upsert(spark, tmp_path_factory):
         "dimension = 'department'"), "surrogate_key", "natural_id", "name")
     # ids 1..3 keep keys 1..3 (id 3's name overwritten by NULL, id 1 kept as it was), id 9 gets a new key
     assert after == [(1, 1, "Research"), (2, 2, "Sales"), (3, 3, None), (4, 9, "Legal")]
+
+
+def test_search_terms_beyond_any_number_match_nobody(spark, small_dir):
+    assert jobs.employee_search(spark, small_dir, term="9" * 25).count() == 0
+    assert jobs.employee_directory(spark, small_dir, term="9" * 25).count() == 0
+
+
+def test_employee_keys_grow_with_versions_without_broadcasts(spark, small_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = jobs.build_dim_employee(spark, small_dir).select("employee_number", "version_no", "employee_key").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    rows.sort()
+    assert all(a[2] < b[2] for a, b in zip(rows, rows[1:]) if a[0] == b[0])

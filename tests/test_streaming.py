@@ -95,3 +95,17 @@ def test_new_employee_stream_keeps_first_row_and_survives_restart(spark, small_d
     again = ingest.ingest_new_employees(spark, src, out, wh=wh, max_files=1)
     cols = ingest.NEW_EMPLOYEE_COLUMNS
     assert rows_of(again, *cols) == rows_of(first, *cols)
+
+
+def test_change_stream_takes_files_in_any_order(spark, small_dir, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    for t in TABLES:
+        read_table(spark, small_dir, t).write.parquet(os.path.join(src, f"{t}.parquet"))
+    changes = read_table(spark, small_dir, "employee_change")
+    middle = changes.approxQuantile("change_id", [0.5], 0.01)[0]
+    wh = Warehouse(spark, small_dir)
+    # the later half arrives first; the earlier half repeats some of it
+    for part in (F.col("change_id") > middle, F.col("change_id") <= middle + 20):
+        changes.where(part).coalesce(1).write.mode("append").parquet(os.path.join(src, "employee_change.parquet"))
+        streamed = ingest.apply_changes_stream(spark, src, out, "2025-12-31", wh=wh)
+    assert rows_of(streamed, *jobs.VERSION_OUT) == rows_of(jobs.scd2_apply_changes(spark, small_dir), *jobs.VERSION_OUT)
