@@ -29,7 +29,7 @@ def _byte_letters() -> dict[int, int]:
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids (``bytes``) with a byte-level BPE file."""
 
-    def __init__(self, tokenizer_file: str, cached_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, cached_words: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)

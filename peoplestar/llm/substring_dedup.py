@@ -34,7 +34,7 @@ ANCHOR = 16
 #: Stands for a NULL id.
 NO_ID = -(1 << 63)
 #: Bytes of segments indexed together; a task holds a few times as much.
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 1 << 19
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
