@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import analytics as A
+from .plans import attrition_model as M
 from .plans import changes as C
 from .plans import operational as O
+from .plans import planning as P
 from .plans import quality as Q
+from .plans import refresh as R
 from .plans import synth as S
 from .plans.views import register_views, view_row_counts
 from .plans import warehouse as W
 from .plans.warehouse import LOOKUPS, TABLE_NAMES, TRACKED_UPDATES, Warehouse
 from .session import checkpoint_dir
-from .sources.files import read_published, write_tables
+from .sources.files import current_path, read_csv, read_published, write_tables
 from .sources.tables import Sources
 from .streaming import ingest as ST
 
@@ -124,16 +127,15 @@ def build_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_fact_employee(spark: SparkSession, source_dir: str, snapshot_date: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """The snapshot fact of current employees with dimension keys and the snapshot date key."""
     wh = Warehouse(spark, source_dir, snapshot_date=snapshot_date)
-    tables = wh.build_tables()
-    return tables["fact_employee"]
+    dims = {f"dim_{d}": W.lookup_dimension(wh.lookups[d], *columns, f"{d}_key") for d, columns in LOOKUPS.items()}
+    return wh.fact_employee({**dims, "dim_employee": wh.keyed_versions()})
 
 
 def build_fact_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The assignment fact resolved to current employee versions, projects and dates."""
     wh = Warehouse(spark, source_dir)
-    return wh.build_tables()["fact_assignment"].select(
-        "assignment_fact_key", "assignment_id", "employee_number", "project_id", "date_key", "role",
-        "allocation_percentage", "employee_key", "project_key")
+    return wh.fact_assignment({"dim_employee": wh.keyed_versions(),
+                               "dim_project": W.build_dim_project(wh.src.project, wh.lookups["department"])})
 
 
 def build_fact_review(spark: SparkSession, source_dir: str, attribution: str = "as_of") -> DataFrame:
@@ -157,18 +159,32 @@ def assignment_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                     snapshot_date: str = DEFAULT_SNAPSHOT,
                     calendar: tuple[str, str] = ("2023-01-01", "2027-12-31")) -> DataFrame:
-    """Build and publish the nine warehouse tables, register them as views,
-    and report their row counts."""
+    """Build and publish the nine warehouse tables, register them as views, and
+    report their row counts. A folder built before keeps its dimension keys."""
     warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
     wh = Warehouse(spark, source_dir, snapshot_date=snapshot_date, calendar=calendar)
-    counts: dict[str, int] = {}
-    write_tables(wh.build_tables(), warehouse_dir, parallelism=6, counts=counts)
+    existing = {t: read_published(spark, warehouse_dir, t) for t in TABLE_NAMES
+                if t.startswith("dim_") and current_path(spark, warehouse_dir, t)}
+    counts = wh.publish(warehouse_dir, existing)
     register_views(spark, warehouse_dir)
     # Row counts were observed while writing: the report needs no second pass.
     rows = [(name, counts[t]) for t, name in TABLE_NAMES.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                      as_of: str = "2026-01-01") -> DataFrame:
+    """Bring a published warehouse (built first where there is none) up to a
+    later day's employee table; every dimension row keeps its key."""
+    warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
+    if current_path(spark, warehouse_dir, "dim_employee") is None:
+        build_warehouse(spark, source_dir, warehouse_dir)
+    before = {t: read_published(spark, warehouse_dir, t) for t in TABLE_NAMES}
+    R.RefreshedWarehouse(spark, source_dir, before["dim_employee"], as_of).publish(warehouse_dir, before)
+    register_views(spark, warehouse_dir)
+    return R.refresh_report(before, {t: read_published(spark, warehouse_dir, t) for t in TABLE_NAMES})
+
+
 def register_sql_views(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and publish the warehouse, register its nine views and count their rows through SQL."""
     warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
@@ -186,6 +202,13 @@ def scd2_snapshot_refresh(spark: SparkSession, source_dir: str, as_of: str = "20
     return versions.select(*VERSION_OUT)
 
 
+def load_extract_files(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The HR extract loaded from CSV files into a published, typed staging table."""
+    out_dir = out_dir or output_root(spark, "staging")
+    write_tables({"employee_staging": read_csv(spark, csv_dir, "employee_staging")}, out_dir)
+    return read_published(spark, out_dir, "employee_staging")
+
+
 def load_history_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """History table rows from the HR system's history file."""
     src = Sources(spark, source_dir)
@@ -257,6 +280,12 @@ def assignment_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str
     return ST.ingest_assignments(spark, source_dir, out_dir).select(*ST.ASSIGNMENT_FACT_COLUMNS)
 
 
+def project_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Projects streamed into the project dimension; known ids are never touched."""
+    out_dir = out_dir or output_root(spark, "project_stream")
+    return ST.ingest_projects(spark, source_dir, out_dir).select(*ST.PROJECT_COLUMNS)
+
+
 def new_employee_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """New hires streamed from the HR extract, once per employee number."""
     out_dir = out_dir or output_root(spark, "new_employee_stream")
@@ -456,6 +485,24 @@ def changed_employees_per_month_approx(spark: SparkSession, source_dir: str) ->
     return A.changed_employees_per_month_approx(_wh(spark, source_dir))
 
 
+def workforce_by_month(spark: SparkSession, source_dir: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Headcount, payroll and transfers per department at each month end."""
+    wh = _wh(spark, source_dir)
+    return P.workforce_by_month(wh, wh.src.employee_change, as_of)
+
+
+def project_capacity_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Working time taken by projects and time free, per department and month end."""
+    return P.project_capacity_by_month(_wh(spark, source_dir))
+
+
+def attrition_model(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each current employee's probability of leaving; the fitted model is saved to score others."""
+    scored, model = M.cross_scored(_wh(spark, source_dir).current)
+    model.save(out_dir or output_root(spark, "attrition_model"))
+    return scored
+
+
 # ----------------------------------------------------------------- listings
 
 

@@ -12,8 +12,8 @@ The star schema:
 * ``fact_assignment`` and ``fact_review``: assignments and reviews resolved to
   employee versions (reviews as of their date).
 
-Everything is a lazy DataFrame; ``build_warehouse`` writes the nine tables,
-and publishes them only after all of them have been written.
+Everything is a lazy DataFrame; ``Warehouse.publish`` writes the nine tables,
+dimensions first, and makes them current only after all have been written.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_key, in_date_range, strip_ws, title_case
 from ..operators.asof import attribute_as_of
 from ..operators.keys import with_partition_keys
 from ..operators.upsert import insert_ignore, upsert_dimension
+from ..sources.files import publish, read_published, stage_tables
 from ..sources.tables import EMPLOYEE_COLUMNS, Sources
 
 #: Text columns trimmed by cleaning, and the subset that is title-cased.
@@ -128,16 +129,6 @@ def build_lookup_dimensions(src: Sources, existing: DataFrame | None = None) ->
     return out
 
 
-def split_lookup_dimensions(stacked: DataFrame) -> dict[str, DataFrame]:
-    """dim_department / dim_job_role / dim_education_field from the stacked form."""
-    out = {}
-    for dim, (id_col, name_col) in LOOKUPS.items():
-        key = f"{dim}_key"
-        out[f"dim_{dim}"] = stacked.where(F.col("dimension") == dim).select(
-            F.col("surrogate_key").alias(key), F.col("natural_id").alias(id_col), F.col("name").alias(name_col))
-    return out
-
-
 def project_with_department(project: DataFrame, department: DataFrame) -> DataFrame:
     return project.join(department, "department_id", "left").select(
         "project_id", "project_name", "department_id", "department_name", "start_date", "end_date", "status")
@@ -231,6 +222,11 @@ def build_dim_employee(versions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------- facts
 
 
+def _row_key(name: str) -> Column:
+    """A unique key of each fact row; nothing refers to it, so it may have gaps."""
+    return (F.monotonically_increasing_id() + 1).alias(name)
+
+
 class Warehouse:
     """Lazy star schema over one folder of raw tables.
 
@@ -274,6 +270,11 @@ class Warehouse:
     def current(self) -> DataFrame:
         return self.versions.where(F.col("is_current") == 1)
 
+    @property
+    def keys(self) -> list[str]:
+        """The surrogate key column of the versions, once they have one."""
+        return [c for c in self.versions.columns if c == "employee_key"]
+
     @cached_property
     def project_rows(self) -> DataFrame:
         return project_with_department(self.src.project, self.lookups["department"])
@@ -283,10 +284,10 @@ class Warehouse:
         """Distinct reviews dated in the calendar, of clean employees, each with
         the version it is attributed to."""
         start, end = self.calendar
-        reviews = (self.src.review.dropDuplicates(["review_id"]).where(in_date_range("review_date", start, end))
+        reviews = (self.src.review.where(in_date_range("review_date", start, end)).dropDuplicates(["review_id"])
                    .join(self.employee_numbers, "employee_id", "inner"))
         versions = self.versions.select(
-            "employee_number", "version_no", F.col("department_id").alias("version_department_id"),
+            "employee_number", "version_no", *self.keys, F.col("department_id").alias("version_department_id"),
             F.col("department_name").alias("version_department_name"),
             F.col("is_current").alias("version_is_current"), "effective_start_date", "effective_end_date",
             F.col("is_current"))
@@ -314,10 +315,10 @@ class Warehouse:
         """Distinct assignments of clean employees on existing projects, dated in
         the calendar, with the employee number and date key."""
         start, end = self.calendar
-        current = self.current.select("employee_number")
+        current = self.current.select("employee_number", *self.keys)
         projects = self.src.project.select("project_id").distinct()
-        return (self.src.assignment.dropDuplicates(["assignment_id"])
-                .where(in_date_range("assigned_date", start, end))
+        return (self.src.assignment.where(in_date_range("assigned_date", start, end))
+                .dropDuplicates(["assignment_id"])
                 .join(self.employee_numbers, "employee_id", "inner")
                 .join(current, "employee_number", "inner")
                 .join(projects, "project_id", "inner")
@@ -339,71 +340,68 @@ class Warehouse:
                               .when(~in_date_range("assigned_date", start, end), F.lit("date_outside"))))
         return tagged.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
-    @cached_property
-    def employee_facts(self) -> DataFrame:
-        """Snapshot fact rows (current versions) with the snapshot date key."""
-        cols = ["employee_number", "version_no", "department_id", "job_role_id", "education_field_id",
-                *FACT_EXTRA, *FACT_MEASURES, "attrition"]
-        return self.current.select(*cols).withColumn("date_key", date_key(F.to_date(F.lit(self.snapshot_date))))
-
     # published build ----------------------------------------------------------
-    def build_tables(self, existing: dict[str, DataFrame] | None = None,
-                     parallelism: int = 6) -> dict[str, DataFrame]:
-        """The nine warehouse tables, keyed, ready to be written.
-
-        Independent tables are built concurrently (their Spark jobs share the
-        cluster) and every fact starts as soon as the dimensions it needs are
-        ready. The keyed employee dimension is materialised once by its key
-        assignment and every fact reads that copy instead of re-deriving the
-        versions."""
+    def dimension_tables(self, existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """The six dimensions. Lookup rows, projects and days that ``existing``
+        (the last published tables) already holds keep their keys."""
         existing = existing or {}
-        dim_date = extend_dim_date(build_dim_date(self.spark, *self.calendar), self.snapshot_date)
-
-        def employee_dim() -> DataFrame:
-            dim = build_dim_employee(self.versions)
-            self.use_versions(dim)
-            return dim
-
-        with ThreadPoolExecutor(parallelism) as pool:
-            lookups_f = pool.submit(lambda: split_lookup_dimensions(build_lookup_dimensions(self.src, None)))
-            project_f = pool.submit(build_dim_project, self.src.project, self.lookups["department"],
-                                    existing.get("dim_project"))
-            employee_f = pool.submit(employee_dim)
-
-            def keys() -> DataFrame:
-                return employee_f.result().select("employee_number", "version_no", "employee_key")
-
-            def fact_employee() -> DataFrame:
-                lookups = lookups_f.result()
-                rows = (self.employee_facts.join(keys(), ["employee_number", "version_no"])
-                        .join(lookups["dim_department"].drop("department_name"), "department_id", "left")
-                        .join(lookups["dim_job_role"].drop("job_role_name"), "job_role_id", "left")
-                        .join(lookups["dim_education_field"].drop("education_field_name"), "education_field_id",
-                              "left"))
-                return with_partition_keys(rows, "employee_fact_key").select(
-                    "employee_fact_key", "employee_key", "employee_number", "department_key", "job_role_key",
-                    "education_field_key", "date_key", *FACT_EXTRA, *FACT_MEASURES, "attrition")
-
-            def fact_assignment() -> DataFrame:
-                current_keys = employee_f.result().where("is_current = 1").select("employee_number",
-                                                                                  "employee_key")
-                rows = (self.assignment_facts.join(current_keys, "employee_number")
-                        .join(project_f.result().select("project_id", "project_key"), "project_id"))
-                return with_partition_keys(rows, "assignment_fact_key").select(
-                    "assignment_fact_key", "employee_key", "project_key", "date_key", "assignment_id",
-                    "employee_number", "project_id", "role", "allocation_percentage")
-
-            def fact_review() -> DataFrame:
-                rows = self.review_facts("as_of").join(keys(), ["employee_number", "version_no"])
-                return with_partition_keys(rows, "review_fact_key").select(
-                    "review_fact_key", "employee_key", "date_key", "review_id", "employee_number", "version_no",
-                    "version_department_id", "version_is_current", "review_period", "rating", "comments")
-
-            facts = {name: pool.submit(fn) for name, fn in (("fact_employee", fact_employee),
-                                                             ("fact_assignment", fact_assignment),
-                                                             ("fact_review", fact_review))}
-            return {**lookups_f.result(), "dim_project": project_f.result(), "dim_date": dim_date,
-                    "dim_employee": employee_f.result(), **{n: f.result() for n, f in facts.items()}}
+        dims = {f"dim_{dim}": lookup_dimension(self.src.table(dim), id_col, name_col, f"{dim}_key",
+                                               existing.get(f"dim_{dim}"))
+                for dim, (id_col, name_col) in LOOKUPS.items()}
+        days = build_dim_date(self.spark, *self.calendar)
+        if "dim_date" in existing:
+            days = existing["dim_date"].unionByName(insert_ignore(days, ["date_key"], existing["dim_date"]))
+        dims["dim_date"] = extend_dim_date(days, self.snapshot_date)
+        with ThreadPoolExecutor(2) as pool:  # both run jobs to number their rows
+            project = pool.submit(build_dim_project, self.src.project, self.lookups["department"],
+                                  existing.get("dim_project"))
+            employee = pool.submit(self.keyed_versions)
+            return {**dims, "dim_project": project.result(), "dim_employee": employee.result()}
+
+    def keyed_versions(self) -> DataFrame:
+        """The employee dimension with its surrogate keys."""
+        return build_dim_employee(self.versions)
+
+    @property
+    def snapshot_rows(self) -> DataFrame:
+        """The employees of the snapshot fact, with the key of their current version."""
+        return self.current
+
+    def fact_employee(self, dims: dict[str, DataFrame]) -> DataFrame:
+        """Snapshot fact with the keys of the finished dimensions ``dims``."""
+        self.use_versions(dims["dim_employee"])
+        rows = self.snapshot_rows
+        for dim, (id_col, _) in LOOKUPS.items():
+            rows = rows.join(dims[f"dim_{dim}"].select(id_col, f"{dim}_key"), id_col, "left")
+        return rows.select(
+            _row_key("employee_fact_key"), "employee_key", "employee_number", "department_key", "job_role_key",
+            "education_field_key", date_key(F.to_date(F.lit(self.snapshot_date))).alias("date_key"), *FACT_EXTRA,
+            *FACT_MEASURES, "attrition")
+
+    def fact_assignment(self, dims: dict[str, DataFrame]) -> DataFrame:
+        """Assignment fact with the keys of the finished dimensions ``dims``."""
+        self.use_versions(dims["dim_employee"])
+        return self.assignment_facts.join(dims["dim_project"].select("project_id", "project_key"), "project_id").select(
+            _row_key("assignment_fact_key"), "employee_key", "project_key", "date_key", "assignment_id",
+            "employee_number", "project_id", "role", "allocation_percentage")
+
+    def fact_review(self, dims: dict[str, DataFrame]) -> DataFrame:
+        """Review fact with the keys of the finished dimensions ``dims``."""
+        self.use_versions(dims["dim_employee"])
+        return self.review_facts("as_of").select(
+            _row_key("review_fact_key"), "employee_key", "date_key", "review_id", "employee_number", "version_no",
+            "version_department_id", "version_is_current", "review_period", "rating", "comments")
+
+    def publish(self, warehouse_dir: str, existing: dict[str, DataFrame] | None = None) -> dict[str, int]:
+        """Write the dimensions, then the facts that point at them, and make all
+        nine tables current together; returns their row counts."""
+        counts: dict[str, int] = {}
+        staged = stage_tables(self.dimension_tables(existing), warehouse_dir, counts=counts)
+        dims = {name: self.spark.read.parquet(path) for name, path in staged.items()}
+        facts = {"fact_employee": self.fact_employee(dims), "fact_assignment": self.fact_assignment(dims),
+                 "fact_review": self.fact_review(dims)}
+        publish(self.spark, warehouse_dir, staged | stage_tables(facts, warehouse_dir, counts=counts))
+        return counts
 
     def use_versions(self, versions: DataFrame) -> None:
         """Serve every later plan from ``versions`` (for example a materialised,
@@ -411,7 +409,6 @@ class Warehouse:
         self.__dict__["versions"] = versions
         self.__dict__.pop("current", None)
         self.__dict__.pop("assignment_facts", None)
-        self.__dict__.pop("employee_facts", None)
 
 
 #: Report names of the published tables, in build order.
@@ -437,7 +434,6 @@ class PublishedWarehouse(Warehouse):
         self.warehouse_dir = warehouse_dir
 
     def _table(self, name: str) -> DataFrame:
-        from ..sources.files import read_published
         return read_published(self.spark, self.warehouse_dir, name)
 
     @cached_property

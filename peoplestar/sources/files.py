@@ -1,7 +1,6 @@
 """Text-file sources and table sinks.
 
-CSV extracts are read with the declared schema of their table (header line
-skipped, ``"`` quoting). Published tables are written as Parquet into fresh
+CSV extracts are read into the declared schema of their table. Published tables are written as Parquet into fresh
 version folders and only then made current together by adding a small
 manifest file, so readers never see a half-written table and a failed run
 leaves the previously published versions in place.
@@ -14,23 +13,42 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from . import fs
 from .tables import schema_of
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a CSV extract of ``table`` (header, comma separated, ``"`` quoted)."""
-    return (spark.read.schema(schema_of(table))
-            .option("header", True).option("quote", '"').option("escape", '"')
-            .option("mode", "PERMISSIVE").csv(path))
+    """Read CSV files of ``table`` (header line, comma separated, ``"`` quoting, columns in table order).
 
+    Text stays as written, white space and line breaks included; an empty field
+    is NULL. A field of a whole-number column that holds no whole number is NULL
+    too, and its row stays ("12.0" is 12). Quoted line breaks keep a file from
+    being split, so large extracts should come as several files."""
+    schema = schema_of(table)
+    text = StructType([StructField(f.name, StringType()) for f in schema])
+    raw = (spark.read.schema(text).option("header", True).option("quote", '"').option("escape", '"')
+           .option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header line (one folder of part files)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    def typed(field: StructField) -> Column:
+        if isinstance(field.dataType, StringType):
+            return F.nullif(F.col(field.name), F.lit(""))
+        if isinstance(field.dataType, IntegralType):
+            number = F.col(field.name).try_cast("decimal(38,9)")
+            return F.when(number == F.floor(number), number.try_cast(field.dataType))
+        return F.col(field.name).try_cast(field.dataType)
+
+    return raw.select(*[typed(f).alias(f.name) for f in schema])
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a table as CSV files with a header line each; NULL and empty text are empty fields."""
+    (df.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
+     .option("emptyValue", "").option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("maxRecordsPerFile", rows_per_file).csv(path))
 
 
 def stage_table(df: DataFrame, root: str, name: str, counts: dict[str, int] | None = None) -> str:
@@ -92,14 +110,19 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(*path.split(","))
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4,
+def stage_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4,
                  counts: dict[str, int] | None = None) -> dict[str, str]:
-    """Stage every table (several write jobs at once), then publish them
-    together once all of them succeeded; returns the folders. With
-    ``counts``, the written row count of every table is recorded in it."""
-    spark = next(iter(tables.values())).sparkSession
+    """Write every table into a new, unpublished folder (several write jobs at
+    once); returns the folders. With ``counts``, row counts are recorded in it."""
     with ThreadPoolExecutor(parallelism) as pool:
         futures = {name: pool.submit(stage_table, df, root, name, counts) for name, df in tables.items()}
-        staged = {name: f.result() for name, f in futures.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def write_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4,
+                 counts: dict[str, int] | None = None) -> dict[str, str]:
+    """Stage every table, then publish them together once all of them succeeded."""
+    spark = next(iter(tables.values())).sparkSession
+    staged = stage_tables(tables, root, parallelism, counts)
     publish(spark, root, staged)
     return staged

@@ -90,14 +90,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy access to the raw tables below one folder (``<dir>/<table>.parquet``)."""
+    """Lazy access to the raw tables below one folder (``<dir>/<table>.parquet``).
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``replaced`` names tables to read in place of others, such as a later day's
+    employee table."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, replaced: dict[str, str] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.replaced = replaced or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        return read_table(self.spark, self.source_dir, self.replaced.get(name, name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -29,7 +29,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..functions.columns import date_key, in_date_range
 from ..operators.asof import attribute_as_of
 from ..sources import fs
-from ..sources.tables import schema_of, table_path
+from ..sources.tables import read_table, schema_of, table_path
+from ..plans.changes import add_projects, change_rejects, new_dimension_projects, scd2_apply_changes
 from ..plans.operational import load_staging_employees
 from ..plans.warehouse import LOOKUPS, TRACKED_SNAPSHOT, TRACKED_UPDATES, Warehouse
 
@@ -172,6 +173,38 @@ def ingest_assignments(spark: SparkSession, source_dir: str, out_dir: str, wh: W
     return read_batches(spark, out_dir, schema)
 
 
+# ----------------------------------------------------------------- projects
+
+PROJECT_COLUMNS = ["project_key", "project_id", "project_name", "department_id", "department_name", "start_date",
+                   "end_date", "status"]
+
+
+def ingest_projects(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+    """Stream the project table into the project dimension.
+
+    Valid projects with an unknown id are added; those in the dimension are
+    never touched. Rows of one id in the same micro-batch count as one: the
+    least by their values. Invalid rows go to ``rejects`` with the reasons."""
+    department = read_table(spark, source_dir, "department")
+    stream = file_stream(spark, source_dir, "project", max_files)
+    schema = StructType.fromDDL("project_key bigint, project_id bigint, project_name string, department_id int, "
+                                "department_name string, start_date date, end_date date, status string, batch_id bigint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # a replayed batch starts from what the batches before it had added
+        dimension = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) < batch_id)
+        checked = add_projects(batch, department, dimension)
+        one = (checked.groupBy("project_id", "in_dimension")
+               .agg(F.min(F.struct("project_name", "department_id", "start_date", "end_date", "status")).alias("p"))
+               .select("project_id", "in_dimension", "p.*"))
+        _write_batch(new_dimension_projects(one, department, dimension).select(*PROJECT_COLUMNS), out_dir, batch_id)
+        _write_side(checked.where("NOT accepted").select("project_id", "project_name", "reasons"), out_dir, "rejects",
+                    batch_id)
+
+    _run(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    return read_batches(spark, out_dir, schema)
+
+
 # ------------------------------------------------------------ new employees
 
 NEW_EMPLOYEE_COLUMNS = ["employee_number", "department_id", "job_role_id", "education_field_id"]
@@ -252,8 +285,6 @@ def apply_changes_stream(spark: SparkSession, source_dir: str, out_dir: str, as_
     takes its place in change_id order, and repeated changes count once. The
     versions are written with the batch id; an employee's latest batch holds
     all of their versions."""
-    from ..plans.changes import change_rejects, scd2_apply_changes
-
     wh = wh or Warehouse(spark, source_dir)
     tracked = list(tracked or TRACKED_UPDATES)
     changes = file_stream(spark, source_dir, "employee_change", max_files).select(
