@@ -34,15 +34,15 @@ def fit(inputs: DataFrame, buckets: int = 8) -> PipelineModel:
 
     One neutral row of each outcome is added, so that a table that is empty or
     knows one outcome only still gives a model."""
-    neutral = inputs.sparkSession.createDataFrame([("Yes",), ("No",)], "attrition string").select(
-        F.lit(None).cast("long").alias("employee_number"), "attrition", *[F.lit(0.0).alias(c) for c in NUMBERS],
+    neutral = inputs.sparkSession.range(0, 2, 1, 1).select(
+        F.lit(None).cast("long").alias("employee_number"), F.when(F.col("id") == 0, "No").otherwise("Yes").alias("attrition"), *[F.lit(0.0).alias(c) for c in NUMBERS],
         *[F.lit("missing").alias(c) for c in CATEGORIES])
     rows = inputs.unionByName(neutral).withColumn("label", (F.col("attrition") == "Yes").cast("double"))
     places = [f"{c}_place" for c in NUMBERS]
     return Pipeline(stages=[
         QuantileDiscretizer(inputCols=NUMBERS, outputCols=places, numBuckets=buckets, handleInvalid="keep"),
         FeatureHasher(inputCols=places + CATEGORIES, categoricalCols=places, outputCol="features", numFeatures=1 << 12),
-        LogisticRegression(regParam=0.005, maxIter=25, standardization=False),
+        LogisticRegression(regParam=0.005, maxIter=20, standardization=False),
     ]).fit(rows)
 
 
