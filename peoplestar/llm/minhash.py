@@ -4,10 +4,15 @@ A document is the set of its word shingles. One-permutation hashing gives it a
 signature with a single hash of each shingle: the hash picks a bin and the
 smallest value in each bin counts; empty bins borrow from bins that a hash of
 (bin, attempt) names (optimal densification). Bands of the signature are bucket
-keys. Within a bucket documents are compared with its smallest and its largest
-id only, two stars of candidate edges instead of all pairs; two similar
-documents share about 13 of their 32 buckets, each with other centers. The
-similarity of each candidate is then computed on the full sets.
+keys. Within a bucket documents are first compared with its smallest and its
+largest id, two stars of candidate edges instead of all pairs. The similarity of
+each candidate is computed on the full sets.
+
+Where a bucket then still spans several groups, two of its members may be alike
+though neither is like a center, as happens when many documents share a long
+template. Such members are joined on their rarest shingles: sets that are similar
+enough must share one of the first few in any common order, and how few follows
+from their sizes. A template's shingles are frequent and come too late to count.
 
 Defined cases: a text of fewer words than a shingle is one shingle of all its
 words; NULL texts and texts without words have an empty set and no links;
@@ -88,6 +93,46 @@ def _compared(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sized.where(100 * F.col("common") >= percent * (F.col("sum") - F.col("common"))).select("a", "b")
 
 
+def _overlooked(crowded: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The similar pairs (a, b) of different ``groups`` among documents whose ``crowded`` buckets span several."""
+    def grouped(df: DataFrame, k: str) -> DataFrame:
+        own = groups.select(F.col("id").alias(k), F.col("component").alias(f"group_{k}"))
+        return df.join(own, k, "left").withColumn(f"group_{k}", F.coalesce(f"group_{k}", k))
+
+    members = grouped(crowded.select(F.col("doc_id").alias("a"), "bucket"), "a")
+    spanning = members.groupBy("bucket").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high")).where("low < high")
+    beside = members.join(spanning, "bucket", "left_semi").select(F.col("a").alias("doc_id")).distinct()
+    open_sets = grouped(sets.join(beside, "doc_id", "left_semi").withColumnRenamed("doc_id", "a"), "a")
+    shingles = open_sets.select("a", "group_a", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+
+    # The common order: shingles that occur in one group only, which link nothing, then the others from rare to frequent.
+    shared = (shingles.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("group_a").alias("low"), F.max("group_a").alias("high"))
+              .where("low < high").select("shingle", "documents"))
+    ordered = (shingles.join(shared, "shingle").groupBy("a", "group_a", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("shared"))
+               .where(100 * F.size("shared") >= percent * F.col("n")))  # a similar set has that many in common
+
+    # Sets of n and m shingles are similar if they share `least_common`, so one of these is among the first
+    # n - least_common + 1 of the one set and the first m - least_common + 1 of the other. Sizes within 1 % form a class.
+    least_common = lambda n, m: F.ceil(percent * (n + m) / F.lit(100 + percent) - 1e-6)
+    size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(1.01))).cast("int")
+    n, smallest = F.col("n"), F.ceil(F.col("n") * percent / 100 - 1e-6)
+    classes = F.sequence(size_class(smallest), size_class(F.floor(n * 100 / percent + 1e-6)))
+    first = ordered.select("a", "group_a", "n", "shared", size_class(n).alias("own"), F.explode(classes).alias("other"))
+    reach = n - least_common(n, F.greatest(smallest, F.ceil(F.pow(F.lit(1.01), "other") - 1e-3))) + 1
+    unshared = n - F.size("shared")
+    first = first.where(reach > unshared).select(
+        "a", "group_a", "n", "own", "other", unshared.alias("unshared"),
+        F.posexplode(F.slice("shared", F.lit(1), (reach - unshared).cast("int"))).alias("at", "entry"))
+    first = first.select("a", "group_a", "n", "own", "other", (F.col("unshared") + F.col("at")).alias("before"), F.col("entry.shingle").alias("shingle"))
+    x, y = first.where("own <= other").alias("x"), first.where("own >= other").alias("y")
+    within = lambda s: F.col(f"{s}.before") <= F.col(f"{s}.n") - least_common(F.col("x.n"), F.col("y.n"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own") == F.col("y.other")) & (F.col("x.other") == F.col("y.own"))
+                   & (F.col("x.group_a") != F.col("y.group_a")) & within("x") & within("y"))
+    pairs = pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+    return _compared(pairs, sets, percent)
+
+
 def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id among the near
     duplicates that links reach) and ``kept`` (true for that one document)."""
@@ -101,13 +146,18 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) ->
     classes = full.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     firsts = full.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
     buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
-    ends = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    stars = buckets.join(ends, "bucket").select("doc_id", F.explode(F.array("low", "high")).alias("center"))
+    ends = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                         F.count("*").alias("members")).where("low < high")
+    met = reliable_checkpoint(buckets.join(ends, "bucket"))
+    stars = met.select("doc_id", F.explode(F.array("low", "high")).alias("center"))
     stars = reliable_checkpoint(stars.where("doc_id != center").select(
         F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct())
     wanted = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     candidates = reliable_checkpoint(sets.join(wanted, "doc_id", "left_semi"))
     groups = connected_components(_compared(stars, candidates, percent))
+    overlooked = reliable_checkpoint(_overlooked(met.where("members > 2"), candidates, groups, percent))
+    if not overlooked.isEmpty():
+        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(overlooked))
 
     named = classes.join(groups, classes["first_id"] == groups["id"], "left").select(
         "same", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from peoplestar.llm.components import connected_components
@@ -35,6 +36,23 @@ def test_groups_match_all_pairs(documents, texts):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_pairs_that_share_a_template_with_many_others(spark):
+    # made-up documents: a template of 700 words and 100 of their own, of which pairs have all but a few in common
+    rng = random.Random(8)
+    own = lambda n: [f"w{rng.getrandbits(40)}" for _ in range(n)]
+    template, texts = own(700), []
+    for _ in range(60):
+        words = own(100)
+        texts += [" ".join(template + words), " ".join(template + words[:20] + own(80))]
+    texts += [" ".join(template + own(100)) for _ in range(300)]
+    rng.shuffle(texts)
+    sets = _sets(texts, 4)
+    expected = expected_groups(sets)
+    assert len(set(expected.values())) == len(texts) - 60
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(table, shingle=4).collect()} == expected
+
+
 def test_one_document_of_each_group_stays_unchanged(documents, texts):
     left = drop_near_duplicates(documents, shingle=4)
     assert left.columns == documents.columns
