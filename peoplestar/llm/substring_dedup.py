@@ -15,8 +15,8 @@ with a run-length index, built for many small parts of the corpus at once:
    of each class are marked, and each document's marks are cut out.
 
 Defined cases: NULL and empty texts lose nothing; texts shorter than ``length``
-neither; a NULL id comes first; rows with equal ids are taken for one document;
-an empty table gives no rows.
+neither; a NULL id comes first; rows with equal or NULL ids are documents of
+their own, in an order that is fixed by their text; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -28,11 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import whole
+from .text import numbered, whole
 
 ANCHOR = 16
-#: Stands for a NULL id.
-NO_ID = -(1 << 63)
 #: Bytes of segments indexed together; a task holds a few times as much.
 INDEX_BYTES = 1 << 19
 
@@ -128,7 +126,7 @@ def _anchors(length: int):
                 ids = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
                 key, first, windows = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.uint64).view(np.int64)), pa.array(ids), pa.array(first.astype(np.int32)),
-                                                  pa.array(windows.astype(np.int32))], ["anchor", "doc_id", "first", "windows"])
+                                                  pa.array(windows.astype(np.int32))], ["anchor", "row_id", "first", "windows"])
     return run
 
 
@@ -139,28 +137,28 @@ def _cut(length: int):
                 rows = []
                 for row in batch.slice(start, 500).to_pylist():
                     text = row["text"].encode()
-                    rows += [(s["anchor"], row["doc_id"], s["first"], text[s["first"]:s["first"] + s["windows"] + length - 1])
+                    rows += [(s["anchor"], row["row_id"], s["first"], text[s["first"]:s["first"] + s["windows"] + length - 1])
                              for s in row["segments"]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                    ["anchor", "doc_id", "first", "part"])
+                    ["anchor", "row_id", "first", "part"])
     return run
 
 
 def _spans(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.int32(), pa.int32()))],
-                                      ["doc_id", "start", "end"])
+                                      ["row_id", "start", "end"])
 
 
 def _indexed(parts: list[tuple], length: int) -> list[tuple]:
     """Spans of ``parts`` (document, first byte, bytes) that an earlier part holds."""
     found, at, spans = repeats([part for *_, part in parts], length), 0, []
-    for doc_id, first, part in parts:
+    for row_id, first, part in parts:
         own = np.flatnonzero(found[at:at + len(part)])
         at += len(part)
         if len(own):
             breaks = np.flatnonzero(np.diff(own) > 1)
-            spans += [(doc_id, first + int(a), first + int(b) + length)
+            spans += [(row_id, first + int(a), first + int(b) + length)
                       for a, b in zip(own[np.append(0, breaks + 1)], own[np.append(breaks, len(own) - 1)])]
     return spans
 
@@ -170,7 +168,7 @@ def _mark(length: int):
         anchor, seen, waiting, held = None, {}, [], 0
         for batch in batches:
             spans = []
-            for own, doc_id, first, part in zip(*(c.to_pylist() for c in batch.columns)):
+            for own, row_id, first, part in zip(*(c.to_pylist() for c in batch.columns)):
                 if own != anchor:
                     # a segment that is the only one of its anchor has nothing to match
                     if len(seen) > 1:
@@ -181,9 +179,9 @@ def _mark(length: int):
                         waiting, held = [], 0
                     anchor, seen = own, {}
                 if part in seen:  # repeats a segment as a whole
-                    spans.append((doc_id, first, first + len(part)))
+                    spans.append((row_id, first, first + len(part)))
                 else:
-                    seen[part] = doc_id, first
+                    seen[part] = row_id, first
             yield _spans(spans)
         waiting += [(*where, text) for text, where in seen.items()]
         if waiting:
@@ -214,16 +212,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id``, ``n_bytes``, the bytes ``kept`` and the spans ``removed`` of every document."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A key that is never NULL lets both joins below share one shuffle of the texts.
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), whole("text").alias("text"))
-    anchors = texts.mapInArrow(_anchors(length), "anchor long, doc_id long, first int, windows int").repartition(n, "anchor")
+    # Both joins below share one shuffle of the texts.
+    texts = numbered(docs.select("doc_id", "text")).select("row_id", "row.doc_id", whole("row.text").alias("text"))
+    anchors = texts.select("row_id", "text").mapInArrow(_anchors(length), "anchor long, row_id long, first int, windows int").repartition(n, "anchor")
     twice = anchors.groupBy("anchor").count().where("count > 1").select(F.col("anchor").alias("twice"))
-    wanted = (anchors.join(twice, F.col("anchor") == F.col("twice")).groupBy("doc_id")
+    wanted = (anchors.join(twice, F.col("anchor") == F.col("twice")).groupBy("row_id")
               .agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("segments")))
-    parts = texts.join(wanted, "doc_id").mapInArrow(_cut(length), "anchor long, doc_id long, first int, part binary")
-    spans = (parts.repartition(n, "anchor").sortWithinPartitions("anchor", "doc_id", "first")
-             .mapInArrow(_mark(length), "doc_id long, start int, end int"))
-    found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    cleaned = texts.join(found, "doc_id", "left").mapInArrow(
+    parts = texts.join(wanted, "row_id").mapInArrow(_cut(length), "anchor long, row_id long, first int, part binary")
+    spans = (parts.repartition(n, "anchor").sortWithinPartitions("anchor", "row_id", "first")
+             .mapInArrow(_mark(length), "row_id long, start int, end int"))
+    found = spans.groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return texts.join(found, "row_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,end:int>>")
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
@@ -39,6 +41,18 @@ def packed(df: DataFrame, **columns: Column) -> DataFrame:
                      *[c.alias(name) for name, c in columns.items()])
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` packed, with a number ``row_id`` that is each row's own and ascends with
+    ``doc_id`` (NULL first): ``doc_id`` itself where it is unique and never NULL."""
+    doubtful = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    if doubtful.isEmpty():
+        # A key that can never be NULL lets all kinds of joins share one shuffle.
+        return packed(docs, row_id=F.coalesce(docs["doc_id"], F.lit(0)).cast("long"))
+    # Stored, since rows must keep their numbers whenever they are read again.
+    ordered = packed(docs).orderBy("row.doc_id", F.xxhash64("row.text"))
+    return reliable_checkpoint(ordered.select("row", F.monotonically_increasing_id().alias("row_id")))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even where ``body``
     uses it inside the lambda of another array function."""

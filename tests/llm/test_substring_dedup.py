@@ -28,6 +28,21 @@ def test_removes_every_repeated_window(documents, texts):
         assert r["n_bytes"] - len(r["kept"]) == sum(s["end"] - s["start"] for s in r["removed"])
 
 
+def test_rows_with_equal_or_no_ids_are_documents_of_their_own(spark):
+    rng = random.Random(6)
+    word = lambda n: "".join(rng.choices("abcdefghij ", k=n))  # made-up text
+    twice, passage, starts, other = word(300), word(150), [word(40), word(170)], word(250)
+    rows = [(None, starts[0] + passage), (None, starts[1] + passage), (None, other), (7, twice), (7, twice), (7, word(200))]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+    whole = sorted((i or 0, t) for i, t in rows)
+    whole.remove((7, twice))
+    assert (7, "") in kept
+    kept.remove((7, ""))
+    shortened = [k for k in kept if k not in whole]
+    assert len(kept) == len(whole) and len(shortened) == 1 and shortened[0] in [(0, s) for s in starts]
+
+
 def test_index_marks_all_but_the_first_of_equal_windows():
     rng = random.Random(3)
     for _ in range(60):
