@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 from .components import connected_components
-from .text import ascii_lower, let, whole, window_hashes, words
+from .text import ascii_lower, let, numbered, whole, window_hashes, words
 
 BINS, ROWS = 128, 4  # 32 bands of 4: a pair at similarity 0.8 shares no band once in 20 million times
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -167,6 +167,9 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One document of each group of near duplicates, with its columns as they were."""
-    gone = near_duplicates(docs, **options).where("not kept").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    """One document of each group of near duplicates, with its columns as they were;
+    rows with equal or NULL ids are documents of their own."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), F.col("row.text").alias("text")), **options)
+    gone = groups.where("not kept").select(F.col("doc_id").alias("gone_id"))
+    return rows.join(gone, F.col("row_id") == F.col("gone_id"), "left_anti").select("row.*")

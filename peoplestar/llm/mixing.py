@@ -8,19 +8,21 @@ costs more with every pass, so the flow repeats text only when fresh text has
 run out. The documents of a partly used pass are then chosen by a seeded hash.
 
 Defined cases: NULL texts have no words and are never repeated; NULL or empty
-memberships form the source NULL, ordered last; repeated rows are documents of
-their own; an empty table gives an empty mix.
+memberships form the source NULL, ordered last; repeated rows and rows without
+an id are documents of their own (rows equal in id and text are used equally
+often); an empty table gives an empty mix.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
-from .text import whole, words
+from .text import packed, whole, words
 
 #: Plans of at most so many patterns are held by every executor; a longer one is joined by shuffle.
 BROADCAST_PATTERNS = 100_000
@@ -85,19 +87,17 @@ def words_by_pattern(patterns: dict[tuple, int], targets: dict, max_passes: int)
     return used
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), *, sources: Column | None = None, max_passes: int = 3,
-        seed: int = 42) -> DataFrame:
-    """One row per document: ``doc_id``, ``size`` in words, how many ``times`` the
-    mix uses it, and the ``source_size`` and ``target`` of its first source.
-
-    ``sources`` is an array column; by default the document's one ``source``."""
+def _planned(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), *, sources: Column | None = None, max_passes: int = 3,
+             seed: int = 42) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], dict[str, Column]]:
+    """The size of every document, a function that adds ``times``, ``source_size`` and
+    ``target`` to rows with a ``key`` and a ``draw``, and these two as columns of ``docs``."""
     member = F.array_sort(F.array_distinct(F.array("source") if sources is None else sources))
     none = F.array(F.lit(None).cast("string"))
-    sized = docs.select("doc_id", F.when(F.size(member) > 0, member).otherwise(none).alias("pattern"),
-                        F.size(words(whole("text"))).cast("long").alias("size"),
-                        F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+    pattern = F.when(F.size(member) > 0, member).otherwise(none)
     # A text key, since joins do not match NULL sources.
-    sized = reliable_checkpoint(sized.select("*", F.to_json(F.struct("pattern")).alias("key")))
+    place = {"key": F.to_json(F.struct(pattern.alias("pattern"))), "draw": F.xxhash64(F.lit(seed), "doc_id", "text")}
+    sized = reliable_checkpoint(docs.select("doc_id", pattern.alias("pattern"), F.size(words(whole("text"))).cast("long").alias("size"),
+                                            *[c.alias(name) for name, c in place.items()]))
 
     # One row per combination of sources that occurs, however many documents there are.
     rows = sized.groupBy("key").agg(F.first("pattern").alias("pattern"), F.sum("size").alias("size")).collect()
@@ -126,14 +126,21 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), *, sources: Colum
     near = F.col("before") + F.col("upto") - F.col("size") / 2 <= F.col("rest")
     last = inside.groupBy("key").agg(F.coalesce(F.max(F.when(near, F.col("draw"))),
                                                 F.shiftleft(F.first("range"), 48) - 1).alias("last_draw"))
-    return (sized.join(small(plan), "key").join(small(last), "key", "left")
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("passes") + F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False)).cast("long")).alias("times")))
+    times = F.col("passes") + F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False)).cast("long")
+    return sized, lambda df: df.join(small(plan), "key").join(small(last), "key", "left").withColumn("times", times), place
+
+
+def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), **options) -> DataFrame:
+    """One row per document: ``doc_id``, ``size`` in words, how many ``times`` the
+    mix uses it, and the ``source_size`` and ``target`` of its first source.
+
+    ``sources`` is an array column; by default the document's one ``source``."""
+    sized, with_times, _ = _planned(docs, weights, **options)
+    return with_times(sized).select("doc_id", "size", "source_size", "target", "times")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), **options) -> DataFrame:
     """The mix itself: each document as often as it is used, with its columns as they were."""
-    chosen = mix(docs, weights, **options).where("times > 0").select(F.col("doc_id").alias("mix_id"), "times")
-    joined = docs.join(chosen, docs["doc_id"] == chosen["mix_id"])
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("times"))).alias("mix_id")
-                         ).drop("mix_id")
+    _, with_times, place = _planned(docs, weights, **options)
+    used = with_times(packed(docs, **place)).where("times > 0")
+    return used.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

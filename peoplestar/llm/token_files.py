@@ -11,7 +11,8 @@ fetch documents in any order. A manifest table names the files of the finished
 tasks only; what a lost or repeated task leaves behind is never read.
 
 Defined cases: NULL and empty texts hold the end id only; documents with equal
-ids follow one another; an empty table gives no shards.
+ids follow one another; a NULL id comes first, is stored as the lowest 64-bit
+number and read back as NULL; an empty table gives no shards.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from .text import whole
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("size", "<u8")])
 MANIFEST = "shard int, name string, id_bytes int, documents long, tokens long"
 BATCH_BYTES = 8 << 20
+#: Stands for a NULL id in the files.
+NO_ID = -(1 << 63)
 
 
 def _files(folder: str) -> tuple[FileSystem, str]:
@@ -90,7 +93,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
                                                     ("documents", pa.int64()), ("tokens", pa.int64())]))
 
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("doc_id", whole("text").alias("text")).repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), whole("text").alias("text")).repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
@@ -122,4 +125,4 @@ def read_token_files(spark: SparkSession, folder: str, *, shuffle_seed: int | No
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     before = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")  # one row per shard
     shards = manifest.select("*", before.alias("before")).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
-    return shards.mapInArrow(read, "doc_id long, start long, ids binary")
+    return shards.mapInArrow(read, "doc_id long, start long, ids binary").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

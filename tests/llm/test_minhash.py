@@ -60,6 +60,13 @@ def test_one_document_of_each_group_stays_unchanged(documents, texts):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(i for i, g in groups.items() if i == g)
 
 
+def test_one_row_stays_where_ids_are_equal_or_missing(spark):
+    rows = [(7, "the same words in both rows"), (7, "the same words in both rows"), (7, "other words under this id"),
+            (None, "a text without any id"), (None, "a text without any id"), (None, "the same words in both rows")]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4).collect()
+    assert sorted(r["text"] for r in left) == sorted({text for _, text in rows})
+
+
 def test_empty_table(no_documents):
     assert near_duplicates(no_documents).count() == 0
 

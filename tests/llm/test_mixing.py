@@ -54,6 +54,15 @@ def test_mixed_rows_and_empty_table(documents, no_documents):
     assert mix(no_documents).count() == 0
 
 
+def test_rows_with_equal_or_no_ids_are_used_up_to_the_limit(spark):
+    rows = [(None if i % 2 else 7, f"text {i} " * 20, "a" if i < 4 else "b") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    uses = {r["text"]: r["count"] for r in mixed_documents(table).groupBy("text").count().collect()}
+    # a is short of text, so all of it is used three times; b gives the rest
+    assert all(uses[text] == 3 for _, text, source in rows if source == "a")
+    assert max(uses.values()) == 3 and abs(sum(uses.values()) - 40) <= 1
+
+
 def test_overlapping_sources(documents):
     both = mix(documents, sources=F.array(F.lit("all"), F.coalesce("source", F.lit("none"))))
     assert both.count() == documents.count()

@@ -43,6 +43,13 @@ def test_files_read_back_in_order_and_shuffled(spark, documents, texts, tokenize
     assert {r["doc_id"]: r for r in shuffled} == rows and len(shuffled) == len(texts)
 
 
+def test_missing_ids_read_back_as_missing(spark, tokenizer_file, scratch_dir):
+    table = spark.createDataFrame([(3, "b"), (None, "a"), (None, "a")], "doc_id long, text string")
+    write_token_files(table, f"{scratch_dir}/tokens", tokenizer_file)
+    rows = read_token_files(spark, f"{scratch_dir}/tokens").orderBy("start").collect()
+    assert [r["doc_id"] for r in rows] == [None, None, 3]
+
+
 def test_empty_table(spark, no_documents, tokenizer_file, scratch_dir):
     write_token_files(no_documents, f"{scratch_dir}/none", tokenizer_file)
     assert read_token_files(spark, f"{scratch_dir}/none").count() == 0
