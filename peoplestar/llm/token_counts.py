@@ -3,7 +3,8 @@
 Documents are counted by encoded length, which leaves at most one row per
 distinct length however many documents there are. Sums over the longer lengths
 then answer, for each limit: how many documents exceed it, how many tokens
-remain when every document is cut there, and which share of documents fits.
+remain when every document is cut there, and which share of documents fits. Any
+other limit, and any quantile of the lengths, is answered from the same rows.
 
 Defined cases: NULL and empty texts have length 0; an empty table has no rows.
 """
@@ -43,3 +44,21 @@ def length_histogram(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                          (F.sum("documents").over(upto) / F.sum("documents").over(Window.partitionBy())).alias("share_within"))
     return sums.select("limit", "documents", "longer", "tokens_within",
                        (F.col("tokens_within") + F.col("limit") * F.col("longer")).alias("truncated_total"), "share_within")
+
+
+def totals_at(histogram: DataFrame, limits: list[int]) -> DataFrame:
+    """The columns of ``length_histogram``, from its rows, for any context ``limits``."""
+    asked = F.broadcast(histogram.sparkSession.createDataFrame([(n,) for n in sorted(set(limits))], "asked long"))
+    length, documents, fits = F.col("limit"), F.col("documents"), F.col("limit") <= F.col("asked")
+    total = lambda value, where: F.sum(F.when(where, value).otherwise(0))
+    return histogram.crossJoin(asked).groupBy("asked").agg(
+        total(documents, length == F.col("asked")).alias("documents"), total(documents, ~fits).alias("longer"),
+        total(length * documents, fits).alias("tokens_within"), F.sum(F.least(length, "asked") * documents).alias("truncated_total"),
+        (total(documents, fits) / F.sum(documents)).alias("share_within")).withColumnRenamed("asked", "limit")
+
+
+def length_quantiles(histogram: DataFrame, quantiles: list[float]) -> DataFrame:
+    """For each of the ``quantiles`` (0 to 1), the least length ``n_tokens`` that at least this share of documents fits in."""
+    asked = F.broadcast(histogram.sparkSession.createDataFrame([(float(q),) for q in sorted(set(quantiles))], "quantile double"))
+    return (histogram.crossJoin(asked).where(F.col("share_within") >= F.col("quantile"))
+            .groupBy("quantile").agg(F.min("limit").alias("n_tokens")))

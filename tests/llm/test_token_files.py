@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from peoplestar.llm.encoding import encoder
-from peoplestar.llm.token_counts import length_histogram
+from peoplestar.llm.token_counts import length_histogram, length_quantiles, totals_at
 from peoplestar.llm.token_files import frame, read_token_files, unframe, write_token_files
 
 
@@ -74,3 +74,15 @@ def test_histogram_answers_every_limit(documents, texts, tokenizer_file):
         assert r["tokens_within"] == sum(n for n in lengths if n <= limit)
         assert r["truncated_total"] == sum(min(n, limit) for n in lengths)
         assert r["share_within"] == pytest.approx(sum(n <= limit for n in lengths) / len(lengths))
+
+
+def test_limits_between_lengths_and_quantiles(spark):
+    lengths = [0, 3, 3, 10, 10, 10, 50, 7000]
+    rows = [(n, lengths.count(n), sum(m <= n for m in lengths) / len(lengths)) for n in sorted(set(lengths))]
+    histogram = spark.createDataFrame(rows, "limit long, documents long, share_within double")
+    limits = [1, 10, 4096, 9000]
+    assert {r["limit"]: tuple(r)[1:] for r in totals_at(histogram, limits).collect()} == {
+        n: (lengths.count(n), sum(m > n for m in lengths), sum(m for m in lengths if m <= n), sum(min(m, n) for m in lengths),
+            sum(m <= n for m in lengths) / len(lengths)) for n in limits}
+    found = {r["quantile"]: r["n_tokens"] for r in length_quantiles(histogram, [0, 0.3, 0.5, 0.75, 1]).collect()}
+    assert found == {0: 0, 0.3: 3, 0.5: 10, 0.75: 10, 1: 7000}
