@@ -4,18 +4,22 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from . import chat, decontaminate, licenses, minhash, mixing, quality, substring_dedup, token_counts, token_files, toxicity
-from .text import read
+from . import (alignment, chat, decontaminate, html_text, licenses, merkle, minhash, mixing, quality, substring_dedup, token_counts,
+               token_files, toxicity)
+from .text import ascii_lower, read
 
 
 def tokenizer_file() -> str:
@@ -92,3 +96,64 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     judged = quality.judge(docs, quality.language_references(docs))
     return judged.select("row.doc_id", *[c for c in judged.columns if c != "row"])
+
+
+@functools.lru_cache(maxsize=4)
+def _numbers(size: int) -> list[str]:
+    """The numbers below ``size`` in decimal, before each of the marks that may follow an id."""
+    return [f"{i}{mark}" for mark in (",", "|", ",", ";") for i in range(size)]
+
+
+def groups_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of aligned tokens and the digest of their groups, written as ``a1,a2|b1;a3|b2,b3``."""
+    for batch in batches:
+        a, b, groups = (batch.column(n) for n in ("a_ids", "b_ids", "groups"))
+        ids = [side.flatten().to_numpy() for side in (a, b)]
+        sizes = [groups.flatten().field(n).to_numpy() for n in (0, 1)]
+        size = 1 << int(max((i.max(initial=0) for i in ids))).bit_length()
+        written = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        before = [np.cumsum(n) - n for n in sizes]
+        for side, other_before in enumerate((before[1], before[0] + sizes[0])):
+            at = np.arange(len(ids[side])) + np.repeat(other_before, sizes[side])
+            last = np.zeros(len(at), np.int64)
+            last[before[side] + sizes[side] - 1] = 1
+            written[at] = ids[side] + (2 * side + last) * size
+        words = list(map(_numbers(size).__getitem__, written.tolist()))
+        counts = [np.asarray(side.value_lengths()) for side in (a, b, groups)]
+        ends = np.cumsum(counts[0] + counts[1]).tolist()
+        texts = ("".join(words[start:end])[:-1] for start, end in zip([0, *ends], ends))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *[pa.array(n.astype(np.int64)) for n in counts],
+             pa.array([hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts], pa.string()), batch.column("links")],
+            ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in each document, and how usual its links are."""
+    aligned = alignment.align_tokens(read(spark, folder, "documents"), tokenizer_file(),
+                                     os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    out = f"{checkpoint_dir(spark)}/aligned-{uuid.uuid4().hex}"  # read twice: to count the links, then to look them up
+    aligned.mapInArrow(groups_digests, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
+                                       "links array<struct<a: int, b: int>>"
+                       ).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(out)
+    linked = spark.read.parquet(out)
+    support = alignment.link_support(linked, alignment.link_counts(linked))
+    return linked.join(support, "row_id", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")], "groups_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle proof of every document, checked against rows of which a third was tampered with."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    found = F.when(tampered, merkle.row_digest([ascii_lower(F.col(c)) if c == "text" else F.col(c) for c in columns]))
+    proofs = merkle.merkle_manifest(read(spark, folder, "documents"), columns=columns, group="lang", key="doc_id", found=found)
+    folded = merkle.folded(F.coalesce("found", "leaf"), F.col("path"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest("path").alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
