@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ from .encoding import Encoder
 
 #: Bytes of text aligned at once, unless a single text is longer.
 BATCH_BYTES = 1 << 20
-#: Words up to this many characters are encoded once per worker.
-CACHED_LENGTH = 48
+#: Words up to this many characters are encoded once, as long as so many are held per tokenizer and worker.
+CACHED_LENGTH, CACHED_WORDS = 48, 400_000
 #: Linked id pairs that each executor may hold in memory; more are joined by shuffle.
 BROADCAST_PAIRS = 4_000_000
 
@@ -42,7 +43,7 @@ class ByteTokens(Encoder):
     """A byte-level BPE file; strings of its special tokens are ordinary text."""
 
     def __init__(self, tokenizer_file: str):
-        super().__init__(tokenizer_file)
+        super().__init__(tokenizer_file, CACHED_WORDS)
         self.tokenizer.encode_special_tokens = True
         byte_of = {chr(letter): byte for byte, letter in self.letters.items()}
         byte_of |= {chr(b): b for b in range(256) if b not in self.letters}
@@ -60,7 +61,7 @@ class PieceTokens:
     """A sentencepiece model. Its pieces never cross a single space between words, so
     words are encoded on their own and remembered."""
 
-    def __init__(self, model_file: str, cached_words: int = 1_000_000):
+    def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=model_file)
@@ -68,24 +69,25 @@ class PieceTokens:
         self.by_word = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
         self.token_bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
                             for i, p in enumerate(pieces)]
-        self.cached_words = cached_words
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}
 
-    def _word(self, word: str) -> list[int]:
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.model.encode(text), "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
         ids = self.cache.get(word)
         if ids is None:
-            ids = self.model.encode(word)
+            ids = self._encode(word)
             if len(word) <= CACHED_LENGTH:
                 self.cache[word] = ids
         return ids
 
     def ids(self, text: str) -> np.ndarray:
         words = text.split(" ")
-        if not self.by_word or "" in words:
-            return np.array(self.model.encode(text), np.uint32)
-        if len(self.cache) > self.cached_words:
+        if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-        return np.array([i for word in words for i in self._word(word)], np.uint32)
+        whole = not self.by_word or "" in words
+        return np.frombuffer(self._encode(text) if whole else b"".join(map(self._word, words)), "<u4")
 
 
 @functools.lru_cache(maxsize=2)
@@ -134,21 +136,27 @@ def _align(texts: list[str | None], sides: tuple[ByteTokens, PieceTokens]) -> li
     return arrays
 
 
+def aligned_batches(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: str) -> Iterator[pa.RecordBatch]:
+    """``align_tokens`` inside a task, for batches of ids and texts."""
+    sides = tokenizers(byte_file, piece_file)
+    for batch in batches:
+        sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_numpy())
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // BATCH_BYTES)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                part = batch.slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([part.column(0), *_align(part.column(1).to_pylist(), sides)],
+                                                 ["doc_id", "a_ids", "b_ids", "groups", "links"])
+
+
+def texts_with_ids(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Per document the ids of both sides; its ``groups`` in order, each with the number
     of tokens of either side; and for each group the ids that end it, which are linked."""
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = tokenizers(byte_file, piece_file)
-        for batch in batches:
-            sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_numpy())
-            cuts = [0, *(np.flatnonzero(np.diff(sizes // BATCH_BYTES)) + 1).tolist(), batch.num_rows]
-            for start, end in zip(cuts, cuts[1:]):
-                if end > start:
-                    part = batch.slice(start, end - start)
-                    yield pa.RecordBatch.from_arrays([part.column(0), *_align(part.column(1).to_pylist(), sides)],
-                                                     ["doc_id", "a_ids", "b_ids", "groups", "links"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, ALIGNED)
+    return texts_with_ids(docs).mapInArrow(lambda batches: aligned_batches(batches, byte_file, piece_file), ALIGNED)
 
 
 def link_counts(linked: DataFrame) -> DataFrame:

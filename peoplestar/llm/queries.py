@@ -130,12 +130,12 @@ def groups_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies align in each document, and how usual its links are."""
-    aligned = alignment.align_tokens(read(spark, folder, "documents"), tokenizer_file(),
-                                     os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    files = tokenizer_file(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    digests = lambda batches: groups_digests(alignment.aligned_batches(batches, *files))
     out = f"{checkpoint_dir(spark)}/aligned-{uuid.uuid4().hex}"  # read twice: to count the links, then to look them up
-    aligned.mapInArrow(groups_digests, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
-                                       "links array<struct<a: int, b: int>>"
-                       ).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(out)
+    alignment.texts_with_ids(read(spark, folder, "documents")).mapInArrow(
+        digests, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<struct<a: int, b: int>>"
+    ).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(out)
     linked = spark.read.parquet(out)
     support = alignment.link_support(linked, alignment.link_counts(linked))
     return linked.join(support, "row_id", "left").select(
