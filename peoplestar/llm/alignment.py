@@ -17,7 +17,10 @@ for a space); rows are told apart by themselves, so that ids may repeat or be NU
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import itertools
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,8 +33,8 @@ from .encoding import Encoder
 
 #: Bytes of text aligned at once, unless a single text is longer.
 BATCH_BYTES = 1 << 20
-#: Words up to this many characters are encoded once, as long as so many are held per tokenizer and worker.
-CACHED_LENGTH, CACHED_WORDS = 48, 400_000
+#: Characters of words that each worker remembers per tokenizer.
+CACHED_CHARACTERS = 4_000_000
 #: Linked id pairs that each executor may hold in memory; more are joined by shuffle.
 BROADCAST_PAIRS = 4_000_000
 
@@ -39,55 +42,80 @@ SPACE_MARK = "▁"
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, groups array<struct<a: int, b: int>>, links array<struct<a: int, b: int>>"
 
 
-class ByteTokens(Encoder):
+class Tokens:
+    """Token ids of texts. Neither tokenizer has tokens across a single space between
+    words, so words are encoded on their own, each new one once, and remembered."""
+
+    token_bytes: list[bytes]
+    #: Texts that must not be cut at single spaces.
+    joined: re.Pattern
+
+    def __init__(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def whole(self, text: str) -> bytes:
+        raise NotImplementedError
+
+    def words(self, words: list[str]) -> Iterable[bytes]:
+        raise NotImplementedError
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Unsigned 32-bit ids of each text, with a space before it."""
+        cut = [None if self.joined.search(text) else text.split(" ") for text in texts]
+        if self.held > CACHED_CHARACTERS:
+            self.known.clear()
+            self.held = 0
+        new = [w for w in set(itertools.chain.from_iterable(words or () for words in cut)) if w not in self.known]
+        self.known.update(zip(new, self.words(new)))
+        self.held += sum(map(len, new))
+        return [np.frombuffer(self.whole(text) if words is None else b"".join(map(self.known.__getitem__, words)), "<u4")
+                for text, words in zip(texts, cut)]
+
+
+class ByteTokens(Tokens):
     """A byte-level BPE file; strings of its special tokens are ordinary text."""
 
+    joined = re.compile(r"^ |  |\s \s|\s$")
+
     def __init__(self, tokenizer_file: str):
-        super().__init__(tokenizer_file, CACHED_WORDS)
+        super().__init__()
+        self.encoder = Encoder(tokenizer_file)
+        self.tokenizer = self.encoder.tokenizer
         self.tokenizer.encode_special_tokens = True
-        byte_of = {chr(letter): byte for byte, letter in self.letters.items()}
-        byte_of |= {chr(b): b for b in range(256) if b not in self.letters}
-        size = self.tokenizer.get_vocab_size()
-        self.token_bytes = [bytes(byte_of[c] for c in self.tokenizer.id_to_token(i) if c in byte_of) for i in range(size)]
+        byte_of = {chr(self.encoder.letters.get(b, b)): b for b in range(256)}
+        self.token_bytes = [bytes(byte_of[c] for c in self.tokenizer.id_to_token(i) if c in byte_of)
+                            for i in range(self.tokenizer.get_vocab_size())]
 
-    def _known(self, piece: str) -> bytes:
-        return super()._known(piece) if len(piece) <= CACHED_LENGTH else self._piece(piece)
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(" " + text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.encode(" " + text), "<u4")
+    def words(self, words: list[str]) -> Iterable[bytes]:
+        self.encoder.cache.clear()
+        return [self.encoder._piece(" " + word) for word in words]
 
 
-class PieceTokens:
-    """A sentencepiece model. Its pieces never cross a single space between words, so
-    words are encoded on their own and remembered."""
+class PieceTokens(Tokens):
+    """A sentencepiece model, which puts a space before each text by itself."""
+
+    joined = re.compile(r"^ |  | $|^$")
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
+        super().__init__()
         self.model = SentencePieceProcessor(model_file=model_file)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.by_word = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
+        if any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces):
+            self.joined = re.compile("")  # its pieces may cross spaces
         self.token_bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
                             for i, p in enumerate(pieces)]
-        self.cache: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.model.encode(text), "<u4").tobytes()
 
-    def _word(self, word: str) -> bytes:
-        ids = self.cache.get(word)
-        if ids is None:
-            ids = self._encode(word)
-            if len(word) <= CACHED_LENGTH:
-                self.cache[word] = ids
-        return ids
+    def whole(self, text: str) -> bytes:
+        return array("I", self.model.encode(text)).tobytes()
 
-    def ids(self, text: str) -> np.ndarray:
-        words = text.split(" ")
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        whole = not self.by_word or "" in words
-        return np.frombuffer(self._encode(text) if whole else b"".join(map(self._word, words)), "<u4")
+    def words(self, words: list[str]) -> Iterable[bytes]:
+        return (array("I", ids).tobytes() for ids in self.model.encode(words, num_threads=1)) if words else ()
 
 
 @functools.lru_cache(maxsize=2)
@@ -111,14 +139,12 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> pd.DataFrame:
 
 def _align(texts: list[str | None], sides: tuple[ByteTokens, PieceTokens]) -> list[pa.Array]:
     """The columns of ``ALIGNED`` after ``doc_id`` for some texts."""
-    ids: tuple[list, list] = ([], [])
-    for text in texts:
-        pair = [side.ids(text) if text else np.empty(0, np.uint32) for side in sides]
+    ids = [side.ids([text or "" for text in texts]) for side in sides]
+    for i, text in enumerate(texts):
         data = b" " + text.encode() if text else b""
-        if any(b"".join(map(side.token_bytes.__getitem__, found.tolist())) != data for side, found in zip(sides, pair)):
-            pair = [found[:0] for found in pair]
-        for all_ids, found in zip(ids, pair):
-            all_ids.append(found)
+        if any(b"".join(map(side.token_bytes.__getitem__, found[i].tolist())) != data for side, found in zip(sides, ids)):
+            for found in ids:
+                found[i] = found[i][:0]
     lengths = [np.array([len(found) for found in side]) for side in ids]
     joined = [np.concatenate(side).astype(np.int32) for side in ids]
     ends = [np.cumsum(np.array([len(t) for t in side.token_bytes])[found]) for side, found in zip(sides, joined)]

@@ -135,11 +135,12 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{checkpoint_dir(spark)}/aligned-{uuid.uuid4().hex}"  # read twice: to count the links, then to look them up
     alignment.texts_with_ids(read(spark, folder, "documents")).mapInArrow(
         digests, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<struct<a: int, b: int>>"
-    ).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(out)
+    ).select(F.monotonically_increasing_id().alias("row_id"), "*", F.size("links").cast("long").alias("n_links")
+             ).write.option("compression", "zstd").parquet(out)
     linked = spark.read.parquet(out)
     support = alignment.link_support(linked, alignment.link_counts(linked))
     return linked.join(support, "row_id", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")], "groups_sha256")
 
 
