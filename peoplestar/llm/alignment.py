@@ -29,7 +29,8 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .encoding import Encoder
+from ..session import reliable_checkpoint
+from .encoding import _byte_letters as byte_letters
 
 #: Bytes of text aligned at once, unless a single text is longer.
 BATCH_BYTES = 1 << 20
@@ -38,6 +39,8 @@ CACHED_CHARACTERS = 4_000_000
 #: Linked id pairs that each executor may hold in memory; more are joined by shuffle.
 BROADCAST_PAIRS = 4_000_000
 
+#: A space between other white space, which a byte-level tokenizer takes together.
+GAP = re.compile(r"[^\S ] \s")
 SPACE_MARK = "▁"
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, groups array<struct<a: int, b: int>>, links array<struct<a: int, b: int>>"
 
@@ -47,70 +50,93 @@ class Tokens:
     words, so words are encoded on their own, each new one once, and remembered."""
 
     token_bytes: list[bytes]
-    #: Texts that must not be cut at single spaces.
-    joined: re.Pattern
 
     def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
+        self.altered: set[str] = set()  # known words whose ids stand for other bytes
         self.held = 0
 
+    def joined(self, text: str) -> bool:
+        """Whether the text must not be cut at single spaces."""
+        return not text or text[0] == " " or text[-1] == " " or "  " in text
+
     def whole(self, text: str) -> bytes:
         raise NotImplementedError
 
     def words(self, words: list[str]) -> Iterable[bytes]:
         raise NotImplementedError
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """Unsigned 32-bit ids of each text, with a space before it."""
-        cut = [None if self.joined.search(text) else text.split(" ") for text in texts]
+    def covers(self, ids: bytes, word: str) -> bool:
+        """Whether the ids give back the word or text with a space before it, byte for byte."""
+        return b"".join(map(self.token_bytes.__getitem__, array("I", ids))) == b" " + word.encode()
+
+    def ids(self, texts: list[str]) -> list[np.ndarray | None]:
+        """Unsigned 32-bit ids of each text with a space before it; None if they don't give it back."""
+        cut = [None if self.joined(text) else text.split(" ") for text in texts]
         if self.held > CACHED_CHARACTERS:
             self.known.clear()
+            self.altered.clear()
             self.held = 0
         new = [w for w in set(itertools.chain.from_iterable(words or () for words in cut)) if w not in self.known]
-        self.known.update(zip(new, self.words(new)))
+        found = list(self.words(new))
+        self.known.update(zip(new, found))
+        self.altered.update(word for word, ids in zip(new, found) if not self.covers(ids, word))
         self.held += sum(map(len, new))
-        return [np.frombuffer(self.whole(text) if words is None else b"".join(map(self.known.__getitem__, words)), "<u4")
-                for text, words in zip(texts, cut)]
+
+        def one(text: str, words: list[str] | None) -> np.ndarray | None:
+            ids = self.whole(text) if words is None else b"".join(map(self.known.__getitem__, words))
+            exact = self.covers(ids, text) if words is None else self.altered.isdisjoint(words)
+            return np.frombuffer(ids, "<u4") if exact else None
+
+        return list(map(one, texts, cut))
 
 
 class ByteTokens(Tokens):
-    """A byte-level BPE file; strings of its special tokens are ordinary text."""
+    """A byte-level BPE file with ids in the order of its merges, so that the ids are all
+    that merging needs. Strings of its special tokens are ordinary text."""
 
-    joined = re.compile(r"^ |  |\s \s|\s$")
+    #: Where byte-level BPE cuts a text before merging.
+    PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, tokenizer_file: str):
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
         super().__init__()
-        self.encoder = Encoder(tokenizer_file)
-        self.tokenizer = self.encoder.tokenizer
-        self.tokenizer.encode_special_tokens = True
-        byte_of = {chr(self.encoder.letters.get(b, b)): b for b in range(256)}
-        self.token_bytes = [bytes(byte_of[c] for c in self.tokenizer.id_to_token(i) if c in byte_of)
-                            for i in range(self.tokenizer.get_vocab_size())]
+        vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True)
+        letters = byte_letters()
+        byte_of = {chr(letters.get(b, b)): b for b in range(256)}
+        self.token_bytes = [bytes(map(byte_of.__getitem__, token)) for token in sorted(vocabulary, key=vocabulary.get)]
+        special = {token for token in vocabulary if token.startswith("<|")}
+        self.encoding = Encoding("bytes", pat_str=self.PIECES, special_tokens={}, mergeable_ranks={
+            self.token_bytes[i]: i for token, i in vocabulary.items() if token not in special})
+
+    def joined(self, text: str) -> bool:
+        return super().joined(text) or text[-1].isspace() or GAP.search(text) is not None
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(" " + text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(" " + text)).tobytes()
 
     def words(self, words: list[str]) -> Iterable[bytes]:
-        self.encoder.cache.clear()
-        return [self.encoder._piece(" " + word) for word in words]
+        return [array("I", self.encoding.encode_ordinary(" " + word)).tobytes() for word in words]
 
 
 class PieceTokens(Tokens):
     """A sentencepiece model, which puts a space before each text by itself."""
 
-    joined = re.compile(r"^ |  | $|^$")
-
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
         self.model = SentencePieceProcessor(model_file=model_file)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        if any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces):
-            self.joined = re.compile("")  # its pieces may cross spaces
+        self.crossing = any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
         self.token_bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
                             for i, p in enumerate(pieces)]
 
+    def joined(self, text: str) -> bool:
+        return self.crossing or super().joined(text)
+
     def whole(self, text: str) -> bytes:
         return array("I", self.model.encode(text)).tobytes()
 
@@ -139,18 +165,16 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> pd.DataFrame:
 
 def _align(texts: list[str | None], sides: tuple[ByteTokens, PieceTokens]) -> list[pa.Array]:
     """The columns of ``ALIGNED`` after ``doc_id`` for some texts."""
-    ids = [side.ids([text or "" for text in texts]) for side in sides]
-    for i, text in enumerate(texts):
-        data = b" " + text.encode() if text else b""
-        if any(b"".join(map(side.token_bytes.__getitem__, found[i].tolist())) != data for side, found in zip(sides, ids)):
-            for found in ids:
-                found[i] = found[i][:0]
+    nothing = np.empty(0, np.uint32)
+    pairs = list(zip(texts, *[side.ids([text or "" for text in texts]) for side in sides]))
+    exact = [text and a is not None and b is not None for text, a, b in pairs]
+    ids = [[found[side] if ok else nothing for found, ok in zip(pairs, exact)] for side in (1, 2)]
     lengths = [np.array([len(found) for found in side]) for side in ids]
     joined = [np.concatenate(side).astype(np.int32) for side in ids]
     ends = [np.cumsum(np.array([len(t) for t in side.token_bytes])[found]) for side, found in zip(sides, joined)]
 
-    pairs = overlaps(*ends)
-    a, b = pairs["a"].to_numpy(), pairs["b"].to_numpy()
+    overlapping = overlaps(*ends)
+    a, b = overlapping["a"].to_numpy(), overlapping["b"].to_numpy()
     together = ends[0][a] == ends[1][b]
     a, b = np.sort(a[together]), np.sort(b[together])  # the last tokens of each group, in order
     sizes = [np.diff(last, prepend=-1).astype(np.int32) for last in (a, b)]
@@ -196,6 +220,7 @@ def link_counts(linked: DataFrame) -> DataFrame:
 def link_support(linked: DataFrame, counts: DataFrame) -> DataFrame:
     """Per ``row_id`` of ``linked``: links that are their ``b``'s most frequent one, and
     the sum of the corpus-wide counts of all links."""
+    counts = reliable_checkpoint(counts)
     if counts.count() <= BROADCAST_PAIRS:
         counts = F.broadcast(counts)
     links = linked.select("row_id", F.explode("links").alias("link")).select("row_id", "link.*")

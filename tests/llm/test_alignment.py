@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from peoplestar.llm import queries
 from peoplestar.llm.alignment import align_tokens, overlaps, tokenizers
@@ -29,7 +30,9 @@ def _plain(files, text):
     a_side, b_side = tokenizers(*files)
     if not text:
         return [], [], [], []
-    a = a_side.tokenizer.encode(" " + text, add_special_tokens=False).ids
+    tokenizer = Tokenizer.from_file(files[0])
+    tokenizer.encode_special_tokens = True
+    a = tokenizer.encode(" " + text, add_special_tokens=False).ids
     b = b_side.model.encode(text)
     a_bytes = [a_side.token_bytes[i] for i in a]
     b_bytes = [b_side.token_bytes[i] for i in b]
