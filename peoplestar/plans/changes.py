@@ -9,7 +9,7 @@ a separate, final step (see ``jobs``), so a failed batch publishes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import bankers_ratio, collapse_ws, date_key, is_blank, rating_label, strip_ws
@@ -233,19 +233,23 @@ def scd2_snapshot_refresh(wh: Warehouse, snapshot: DataFrame, as_of: str) -> tup
     return out, counts
 
 
+def unknown_lookup(wh: Warehouse, changes: DataFrame, tracked: list[str]) -> tuple[DataFrame, Column]:
+    """``changes`` joined with the lookups, and the ``unknown_...`` reason of those whose tracked id has no lookup row."""
+    reason, out = F.lit(None).cast("string"), changes
+    for dim, (id_col, _) in reversed(LOOKUPS.items()):
+        if id_col in tracked:
+            ids = wh.lookups[dim].select(F.col(id_col).alias(f"_ok_{dim}")).distinct()
+            out = out.join(ids, F.col(id_col) == F.col(f"_ok_{dim}"), "left")
+            reason = F.when(F.col(id_col).isNotNull() & F.col(f"_ok_{dim}").isNull(), F.lit(f"unknown_{dim}")).otherwise(reason)
+    return out, reason
+
+
 def change_rejects(wh: Warehouse, changes: DataFrame, tracked: list[str]) -> DataFrame:
     """Changes tagged with a reject ``reason`` (NULL when accepted)."""
     cur = wh.current.select("employee_number").withColumn("_known", F.lit(True))
-    tagged = changes.join(cur, "employee_number", "left")
-    reason = F.when(F.col("_known").isNull(), F.lit("unknown_employee"))
-    for dim, (id_col, _) in LOOKUPS.items():
-        if id_col not in tracked:
-            continue
-        ids = wh.lookups[dim].select(F.col(id_col).alias(f"_ok_{dim}")).distinct()
-        tagged = tagged.join(ids, F.col(id_col) == F.col(f"_ok_{dim}"), "left")
-        reason = reason.when(F.col(id_col).isNotNull() & F.col(f"_ok_{dim}").isNull(), F.lit(f"unknown_{dim}"))
-    tagged = tagged.withColumn("reason", reason)
-    return tagged.drop("_known", *[f"_ok_{d}" for d in LOOKUPS])
+    tagged, unknown = unknown_lookup(wh, changes.join(cur, "employee_number", "left"), tracked)
+    reason = F.when(F.col("_known").isNull(), F.lit("unknown_employee")).otherwise(unknown)
+    return tagged.withColumn("reason", reason).drop("_known", *[f"_ok_{d}" for d in LOOKUPS])
 
 
 def scd2_apply_changes(wh: Warehouse, changes: DataFrame, as_of: str, tracked: list[str] | None = None,

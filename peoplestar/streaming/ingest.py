@@ -9,8 +9,8 @@ All jobs read a table as a file stream, process each micro-batch with
   in every row;
 * rows already seen (review id, assignment id) are dropped by the stream's
   own de-duplication state, kept in the checkpoint (use the RocksDB state
-  store for large streams); new hires and changes are checked against the
-  published batches, so replays and restarts add nothing twice;
+  store for large streams); so are the versions and applied changes of each
+  employee, so that replays and restarts add nothing twice;
 * progress is kept in the query checkpoint, so a restarted query resumes
   after the last committed batch.
 
@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,9 +32,10 @@ from ..functions.columns import date_key, in_date_range
 from ..operators.asof import attribute_as_of
 from ..sources import fs
 from ..sources.tables import read_table, schema_of, table_path
-from ..plans.changes import add_projects, change_rejects, new_dimension_projects, scd2_apply_changes
+from ..plans.changes import add_projects, new_dimension_projects, unknown_lookup
 from ..plans.operational import load_staging_employees
 from ..plans.warehouse import LOOKUPS, TRACKED_SNAPSHOT, TRACKED_UPDATES, Warehouse
+from .versions import NONE, OUTPUT, VersionProcessor
 
 BATCH_COL = "batch_id"
 
@@ -273,37 +276,55 @@ def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh:
 VERSION_COLUMNS = ["employee_number", "version_no", *TRACKED_SNAPSHOT, "effective_start_date",
                    "effective_end_date", "is_current"]
 
+#: Streams with a stateful processor keep their state in RocksDB.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+               "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings that hold for the queries started inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
 def apply_changes_stream(spark: SparkSession, source_dir: str, out_dir: str, as_of: str,
                          tracked: list[str] | None = None, wh: Warehouse | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Apply the change feed as a stream, whatever order and batches it comes in.
 
-    Every micro-batch first stores its changes. Each employee in the batch is
-    then brought up to date from all of their stored changes and the version
-    they had before the stream, so a change that arrives after later ones still
-    takes its place in change_id order, and repeated changes count once. The
-    versions are written with the batch id; an employee's latest batch holds
-    all of their versions."""
+    Each employee's versions and applied changes are streaming state, which starts
+    from the current versions; see :mod:`.versions`. A micro-batch writes the versions
+    it opened, closed or took back, with its id, and the rejected changes."""
     wh = wh or Warehouse(spark, source_dir)
     tracked = list(tracked or TRACKED_UPDATES)
-    changes = file_stream(spark, source_dir, "employee_change", max_files).select(
-        "change_id", "employee_number", *TRACKED_SNAPSHOT, "effective_date")
-    stored_dir = f"{out_dir.rstrip('/')}/changes"
-    stored_schema = _with_batch(changes.schema)
+    none = F.lit(NONE)
+    values = lambda columns: F.array(*[F.coalesce(F.col(c).cast("long"), none) if c in columns else none for c in TRACKED_SNAPSHOT])
+    changes, reason = unknown_lookup(wh, file_stream(spark, source_dir, "employee_change", max_files), tracked)
+    changes = changes.select(
+        "employee_number", "change_id", F.unix_date(F.coalesce("effective_date", F.to_date(F.lit(as_of)))).cast("long").alias("day"),
+        values(tracked).alias("changed"), reason.alias("reason"))
+    current = wh.current.select("employee_number", F.coalesce(F.unix_date("effective_start_date").cast("long"), none).alias("start"),
+                                values(TRACKED_SNAPSHOT).alias("values_before"))
+    updates = changes.groupBy("employee_number").transformWithState(
+        VersionProcessor(), OUTPUT, "Update", "None", current.groupBy("employee_number"))
+    schema = StructType.fromDDL("employee_number long, version_no int, removed boolean, start int, end int, values array<int>")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, stored_dir, batch_id)
-        stored = read_batches(spark, stored_dir, stored_schema).drop(BATCH_COL)
-        touched = stored.join(batch.select("employee_number").distinct(), "employee_number", "left_semi")
-        applied = scd2_apply_changes(wh, touched, as_of, tracked)
-        _write_batch(applied["versions"].select(*VERSION_COLUMNS), out_dir, batch_id)
-        rejected = change_rejects(wh, batch.distinct(), tracked).where(F.col("reason").isNotNull())
-        _write_side(rejected.select("change_id", "employee_number", "reason"), out_dir, "rejects", batch_id)
-
-    _run(changes, handle, f"{out_dir.rstrip('/')}/_checkpoint")
-    schema = StructType.fromDDL("employee_number bigint, version_no int, " + ", ".join(f"{c} int" for c in TRACKED_SNAPSHOT)
-                                + ", effective_start_date date, effective_end_date date, is_current int")
-    published = read_batches(spark, out_dir, _with_batch(schema))
-    latest = published.groupBy("employee_number").agg(F.max(BATCH_COL).alias(BATCH_COL))
-    return published.join(latest, ["employee_number", BATCH_COL], "left_semi").select(*VERSION_COLUMNS)
+        _write_batch(batch.where("reason IS NULL").select(schema.names), out_dir, batch_id)
+        _write_side(batch.where("reason IS NOT NULL").select("change_id", "employee_number", "reason"), out_dir, "rejects", batch_id)
+
+    with session_settings(spark, STATE_STORE):
+        _run(updates, handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    latest = (read_batches(spark, out_dir, _with_batch(schema)).groupBy("employee_number", "version_no")
+              .agg(F.max_by(F.struct("removed", "start", "end", "values"), BATCH_COL).alias("v")).where("NOT v.removed"))
+    return latest.select(
+        "employee_number", "version_no", *[F.col("v.values")[i].alias(c) for i, c in enumerate(TRACKED_SNAPSHOT)],
+        F.date_from_unix_date("v.start").alias("effective_start_date"), F.date_from_unix_date("v.end").alias("effective_end_date"),
+        F.when(F.col("v.end").isNull(), 1).otherwise(0).alias("is_current"))
