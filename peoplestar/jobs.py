@@ -10,6 +10,7 @@ fresh sub-folder.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from .plans import analytics as A
 from .plans import attrition_model as M
 from .plans import changes as C
+from .plans import maintenance as MT
 from .plans import operational as O
 from .plans import planning as P
 from .plans import quality as Q
@@ -231,34 +233,66 @@ def scd2_change_rejects(spark: SparkSession, source_dir: str, tracked: list[str]
     return tagged.where(F.col("reason").isNotNull()).select("change_id", "employee_number", "reason")
 
 
-def publish_change_application(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                               as_of: str = DEFAULT_AS_OF, tracked: list[str] | None = None) -> DataFrame:
-    """Apply the change feed and publish its tables together (versions,
-    rejects, history rows, fact rows, updated employees); returns row counts."""
-    out_dir = out_dir or output_root(spark, "changes")
-    wh = _wh(spark, source_dir)
-    applied = C.scd2_apply_changes(wh, wh.src.employee_change, as_of, tracked or TRACKED_UPDATES)
-    return _publish(spark, C.change_outputs(wh, applied), out_dir)
+def publish_change_application(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                               as_of: str = "2026-01-01", tracked: list[str] | None = None) -> DataFrame:
+    """Bring a published warehouse (built first where there is none) and the operational
+    employee and history tables up to date after the change feed; returns row counts.
+    A change is applied once, however often the job runs."""
+    warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
+    MT.apply_change_feed(MT.MaintainedWarehouse(spark, source_dir, warehouse_dir), as_of, tracked)
+    return _row_counts(spark, warehouse_dir, ["dim_employee", "fact_employee", "employee_history", "employee", "applied_change",
+                                              "change_rejects"])
+
+
+def update_employee_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                            as_of: str = "2026-01-01") -> DataFrame:
+    """The history table after the change feed: open rows closed, missing baselines stored, a row per new version."""
+    warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
+    publish_change_application(spark, source_dir, warehouse_dir, as_of)
+    return read_published(spark, warehouse_dir, "employee_history").select("history_id", *MT.HISTORY_COLUMNS)
 
 
-def publish_onboarding(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+def fact_employee_update(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                         as_of: str = "2026-01-01") -> DataFrame:
+    """The employee fact after the change feed: a further row for every version opened, with the version it points at."""
+    warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
+    publish_change_application(spark, source_dir, warehouse_dir, as_of)
+    first = ["employee_number", "version_no", "is_current", "department_id", "date_key", "monthly_income", "job_level",
+             "performance_rating", "attrition"]
+    facts = MT.employee_fact_versions(spark, warehouse_dir)
+    return facts.select(*first, *[c for c in facts.columns if c not in first])
+
+
+def publish_onboarding(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Onboard the new hires of the extract and publish employee, history,
-    dimension, fact and reject rows together; returns row counts."""
-    out_dir = out_dir or output_root(spark, "onboarding")
-    wh = _wh(spark, source_dir)
-    onboarded = C.onboard_employees(wh.src.employee_staging, wh.src.employee, wh.lookups, as_of)
-    return _publish(spark, C.onboarding_outputs(wh, onboarded, as_of), out_dir)
+    """Add the new hires of the extract to a published warehouse (built first where there is
+    none) and its employee and history tables; returns row counts."""
+    warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
+    MT.onboard(MT.MaintainedWarehouse(spark, source_dir, warehouse_dir), as_of)
+    return _row_counts(spark, warehouse_dir, ["employee", "employee_history", "dim_employee", "fact_employee", "hire_rejects"])
+
+
+def reattribute_reviews(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                        as_of: str = "2026-01-01") -> DataFrame:
+    """The review fact corrected after the change feed: each review belongs to the version valid on its date."""
+    warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
+    MT.apply_change_feed(MT.MaintainedWarehouse(spark, source_dir, warehouse_dir), as_of)
+    MT.correct_review_fact(MT.MaintainedWarehouse(spark, source_dir, warehouse_dir), Warehouse(spark, source_dir))
+    return read_published(spark, warehouse_dir, "fact_review").select(
+        "review_id", "employee_number", F.col("previous_department_id").alias("old_department_id"),
+        F.col("version_department_id").alias("department_id"), "job_level", "monthly_income",
+        F.col("version_is_current").alias("is_current"), "rating", "employee_key")
 
 
 def _publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     write_tables(tables, out_dir)
-    parts = [read_published(spark, out_dir, t).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(t).alias("table_name"), "row_count") for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _row_counts(spark, out_dir, list(tables))
+
+
+def _row_counts(spark: SparkSession, out_dir: str, tables: list[str]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, [
+        read_published(spark, out_dir, t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+        for t in tables if current_path(spark, out_dir, t)])
 
 
 def scd2_apply_changes_stream(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -271,7 +305,7 @@ def scd2_apply_changes_stream(spark: SparkSession, source_dir: str, as_of: str =
 def review_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reviews streamed into the review fact, once per review id."""
     out_dir = out_dir or output_root(spark, "review_stream")
-    return ST.ingest_reviews(spark, source_dir, out_dir).select(*ST.REVIEW_FACT_COLUMNS)
+    return ST.ingest_reviews(spark, source_dir, out_dir).select(*C.REVIEW_FACT_COLUMNS)
 
 
 def assignment_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -289,7 +323,7 @@ def project_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | N
 def new_employee_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """New hires streamed from the HR extract, once per employee number."""
     out_dir = out_dir or output_root(spark, "new_employee_stream")
-    return ST.ingest_new_employees(spark, source_dir, out_dir).select(*ST.NEW_EMPLOYEE_COLUMNS)
+    return ST.ingest_new_employees(spark, source_dir, out_dir, _wh(spark, source_dir)).select(*ST.NEW_EMPLOYEE_COLUMNS)
 
 
 def employee_state_as_of(spark: SparkSession, source_dir: str, as_of: str = "2024-06-30") -> DataFrame:
@@ -327,18 +361,12 @@ def add_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
                                                    "version_department_id")
 
 
-def publish_review_batch(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Accept the review table as a batch and publish accepted reviews,
-    their fact rows (as-of attribution) and the rejects together."""
-    out_dir = out_dir or output_root(spark, "reviews")
-    wh = _wh(spark, source_dir)
-    checked = C.add_reviews(wh, wh.src.review)
-    accepted = checked.where(F.col("status") == "accepted")
-    facts = ST.review_fact_batch(wh, accepted.select("review_id", "employee_id", "review_date", "review_period",
-                                                     "rating", "comments"))
-    tables = {"review_append": accepted.drop("status", "reasons", "employee_number"),
-              "fact_review_append": facts, "review_rejects": checked.where(F.col("status") != "accepted")}
-    return _publish(spark, tables, out_dir)
+def publish_review_batch(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Accept the reviews that a published warehouse (built first where there is none) lacks
+    and add them and their fact rows; returns row counts."""
+    warehouse_dir = warehouse_dir or output_root(spark, "warehouse")
+    MT.add_review_batch(MT.MaintainedWarehouse(spark, source_dir, warehouse_dir))
+    return _row_counts(spark, warehouse_dir, ["review", "fact_review", "review_rejects"])
 
 
 def delete_guarded_employees(spark: SparkSession, source_dir: str, employee_ids: list[int]) -> DataFrame:

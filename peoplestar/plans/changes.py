@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import bankers_ratio, collapse_ws, date_key, is_blank, rating_label, strip_ws
+from ..functions.columns import bankers_ratio, collapse_ws, date_key, in_date_range, is_blank, rating_label, strip_ws
 from ..functions.rules import between
 from ..operators.asof import attribute_as_of
 from ..operators.keys import max_key, with_surrogate_key
@@ -145,6 +145,24 @@ def add_reviews(wh: Warehouse, batch: DataFrame) -> DataFrame:
                       F.col("_vdept").cast("int").alias("version_department_id"), "reasons")
 
 
+REVIEW_FACT_COLUMNS = ["review_id", "employee_number", "date_key", "version_no", "version_department_id",
+                       "version_is_current", "review_period", "rating", "comments"]
+
+
+def review_fact_batch(wh: Warehouse, reviews: DataFrame) -> DataFrame:
+    """The review fact rows (as-of attribution) of one batch of raw reviews."""
+    start, end = wh.calendar
+    rows = (reviews.dropDuplicates(["review_id"]).where(in_date_range("review_date", start, end))
+            .join(wh.employee_numbers, "employee_id", "inner"))
+    versions = wh.versions.select("employee_number", "version_no", *wh.keys,
+                                  F.col("department_id").alias("version_department_id"),
+                                  F.col("is_current").alias("version_is_current"), "effective_start_date",
+                                  "effective_end_date", "is_current")
+    out = attribute_as_of(rows, versions, event_id="review_id", key="employee_number", event_date="review_date",
+                          version_key="version_no")
+    return out.withColumn("date_key", date_key("review_date")).select(*wh.keys, *REVIEW_FACT_COLUMNS)
+
+
 # --------------------------------------------------------------- deletion
 
 
@@ -257,9 +275,7 @@ def scd2_apply_changes(wh: Warehouse, changes: DataFrame, as_of: str, tracked: l
     """Apply a change feed as partial updates in change_id order.
 
     Returns ``versions`` (per changed employee: the old current version as
-    version 1, closed, and the new versions), ``rejects`` (with reason),
-    ``history_rows`` (closed and new rows for the history table) and
-    ``employee_state`` (final tracked values per changed employee number)."""
+    version 1, closed, and the new versions) and ``rejects`` (with reason)."""
     tracked = list(tracked or TRACKED_UPDATES)
     distinct = changes.select("change_id", "employee_number", *TRACKED_SNAPSHOT, "effective_date").distinct()
     tagged = change_rejects(wh, distinct, tracked)
@@ -272,58 +288,4 @@ def scd2_apply_changes(wh: Warehouse, changes: DataFrame, as_of: str, tracked: l
     versions = versions.select("employee_number", "version_no", *TRACKED_SNAPSHOT, "effective_start_date",
                                "effective_end_date", "is_current", "opened_by")
     rejects = tagged.where(F.col("reason").isNotNull()).select("change_id", "employee_number", "reason")
-    state = versions.where(F.col("is_current") == 1).select("employee_number", *TRACKED_SNAPSHOT)
-    return {"versions": versions, "rejects": rejects, "history_rows": versions.drop("opened_by"),
-            "employee_state": state}
-
-
-def change_outputs(wh: Warehouse, applied: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Tables written by a change application: the new dimension versions,
-    rejects, rows to append to the history table, snapshot fact rows for the
-    opened versions (dated on their start) and the employee table with every
-    changed employee's tracked values set to its final state."""
-    versions = applied["versions"]
-    keep = [c for c in wh.current.columns if c not in (*TRACKED_SNAPSHOT, "effective_start_date",
-                                                        "effective_end_date", "is_current", "version_no",
-                                                        "history_id", "department_name", "job_role_name",
-                                                        "education_field_name")]
-    opened = versions.where(F.col("version_no") > 1).join(wh.current.select(*keep), "employee_number")
-    facts = opened.withColumn("date_key", date_key("effective_start_date"))
-    state = applied["employee_state"]
-    employee = wh.src.employee
-    updated = (employee.join(state.select("employee_number", *[F.col(c).alias(f"_new_{c}") for c in
-                                                               TRACKED_SNAPSHOT]), "employee_number", "left")
-               .select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in TRACKED_SNAPSHOT else c
-                         for c in employee.columns]))
-    return {"employee_versions": versions, "change_rejects": applied["rejects"],
-            "history_append": history_rows(applied["history_rows"]), "fact_employee_append": facts,
-            "employee": updated}
-
-
-#: Start of the baseline history row written for an employee without history.
-BASELINE_START = "2025-01-01"
-
-
-def history_rows(versions: DataFrame, baseline_start: str = BASELINE_START) -> DataFrame:
-    """History-table rows for applied versions. The closed former version of
-    an employee that had no history yet gets a baseline start of
-    ``min(baseline_start, day before the change)``."""
-    start = F.col("effective_start_date")
-    baseline = F.least(F.to_date(F.lit(baseline_start)), F.col("effective_end_date"))
-    return versions.withColumn("effective_start_date", F.when(
-        (F.col("version_no") == 1) & start.isNull(), baseline).otherwise(start))
-
-
-def onboarding_outputs(wh: Warehouse, onboarded: dict[str, DataFrame], as_of: str) -> dict[str, DataFrame]:
-    """Tables written by onboarding: new employee and history rows, one open
-    dimension version and one snapshot fact row per hire, and the rejects."""
-    hires = onboarded["employee"]
-    lookups = wh.lookups
-    dim = hires.drop("employee_id", "email")
-    for d, (id_col, name_col) in LOOKUPS.items():
-        dim = dim.join(lookups[d].select(id_col, name_col), id_col, "left")
-    dim = dim.withColumns({"effective_start_date": F.to_date(F.lit(as_of)),
-                           "effective_end_date": F.lit(None).cast("date"), "is_current": F.lit(1),
-                           "version_no": F.lit(1)})
-    facts = dim.withColumn("date_key", date_key("effective_start_date"))
-    return {**onboarded, "dim_employee_append": dim, "fact_employee_append": facts}
+    return {"versions": versions, "rejects": rejects}

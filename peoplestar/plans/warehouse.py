@@ -227,6 +227,15 @@ def _row_key(name: str) -> Column:
     return (F.monotonically_increasing_id() + 1).alias(name)
 
 
+def employee_facts(rows: DataFrame, dims: dict[str, DataFrame], day: Column) -> DataFrame:
+    """Employee fact rows of keyed employee versions, dated on ``day``, with the keys of the dimensions ``dims``."""
+    rows = rows.withColumn("date_key", date_key(day))
+    for dim, (id_col, _) in LOOKUPS.items():
+        rows = rows.join(dims[f"dim_{dim}"].select(id_col, f"{dim}_key"), id_col, "left")
+    return rows.select(_row_key("employee_fact_key"), "employee_key", "employee_number", "department_key", "job_role_key",
+                       "education_field_key", "date_key", *FACT_EXTRA, *FACT_MEASURES, "attrition")
+
+
 class Warehouse:
     """Lazy star schema over one folder of raw tables.
 
@@ -370,13 +379,7 @@ class Warehouse:
     def fact_employee(self, dims: dict[str, DataFrame]) -> DataFrame:
         """Snapshot fact with the keys of the finished dimensions ``dims``."""
         self.use_versions(dims["dim_employee"])
-        rows = self.snapshot_rows
-        for dim, (id_col, _) in LOOKUPS.items():
-            rows = rows.join(dims[f"dim_{dim}"].select(id_col, f"{dim}_key"), id_col, "left")
-        return rows.select(
-            _row_key("employee_fact_key"), "employee_key", "employee_number", "department_key", "job_role_key",
-            "education_field_key", date_key(F.to_date(F.lit(self.snapshot_date))).alias("date_key"), *FACT_EXTRA,
-            *FACT_MEASURES, "attrition")
+        return employee_facts(self.snapshot_rows, dims, F.to_date(F.lit(self.snapshot_date)))
 
     def fact_assignment(self, dims: dict[str, DataFrame]) -> DataFrame:
         """Assignment fact with the keys of the finished dimensions ``dims``."""

@@ -55,7 +55,7 @@ def stage_table(df: DataFrame, root: str, name: str, counts: dict[str, int] | No
     """Write ``df`` into a new, unpublished version folder of table ``name``;
     with ``counts``, also record the written row count (observed during the
     write, no second pass)."""
-    path = f"{root.rstrip('/')}/{name}/v-{_stamp()}"
+    path = new_folder(root, name)
     if counts is None:
         df.write.mode("errorifexists").parquet(path)
         return path
@@ -65,16 +65,9 @@ def stage_table(df: DataFrame, root: str, name: str, counts: dict[str, int] | No
     return path
 
 
-def append_rows(df: DataFrame, root: str, name: str) -> str:
-    """Append rows to table ``name`` as a new batch of files and publish the
-    table as its previous folders plus the new one (the old files are not
-    rewritten)."""
-    spark = df.sparkSession
-    path = stage_table(df, root, name)
-    previous = _latest_manifest(spark, root).get(name)
-    folders = (previous.split(",") if previous else []) + [path]
-    publish(spark, root, {name: ",".join(folders)})
-    return path
+def new_folder(root: str, name: str) -> str:
+    """Path of a new version folder of table ``name``."""
+    return f"{root.rstrip('/')}/{name}/v-{_stamp()}"
 
 
 def _stamp() -> str:

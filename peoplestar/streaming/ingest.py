@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.columns import date_key, in_date_range
-from ..operators.asof import attribute_as_of
+from ..operators.keys import max_key, with_surrogate_key
 from ..sources import fs
 from ..sources.tables import read_table, schema_of, table_path
-from ..plans.changes import add_projects, new_dimension_projects, unknown_lookup
+from ..plans.changes import REVIEW_FACT_COLUMNS, add_projects, new_dimension_projects, review_fact_batch, unknown_lookup
 from ..plans.operational import load_staging_employees
 from ..plans.warehouse import LOOKUPS, TRACKED_SNAPSHOT, TRACKED_UPDATES, Warehouse
 from .versions import NONE, OUTPUT, VersionProcessor
@@ -112,24 +112,6 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # ------------------------------------------------------------------ reviews
 
-REVIEW_FACT_COLUMNS = ["review_id", "employee_number", "date_key", "version_no", "version_department_id",
-                       "version_is_current", "review_period", "rating", "comments"]
-
-
-def review_fact_batch(wh: Warehouse, reviews: DataFrame) -> DataFrame:
-    """The review fact rows (as-of attribution) of one batch of raw reviews."""
-    start, end = wh.calendar
-    rows = (reviews.dropDuplicates(["review_id"]).where(in_date_range("review_date", start, end))
-            .join(wh.employee_numbers, "employee_id", "inner"))
-    versions = wh.versions.select("employee_number", "version_no",
-                                  F.col("department_id").alias("version_department_id"),
-                                  F.col("is_current").alias("version_is_current"), "effective_start_date",
-                                  "effective_end_date", "is_current")
-    out = attribute_as_of(rows, versions, event_id="review_id", key="employee_number", event_date="review_date",
-                          version_key="version_no")
-    return out.withColumn("date_key", date_key("review_date")).select(*REVIEW_FACT_COLUMNS)
-
-
 def ingest_reviews(spark: SparkSession, source_dir: str, out_dir: str, wh: Warehouse | None = None,
                    max_files: int | None = None) -> DataFrame:
     """Stream the review table into the review fact, idempotent by review id."""
@@ -244,12 +226,14 @@ def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh:
     """Stream the HR extract; insert people whose number is in neither the
     employee table nor an earlier insert (first row read wins), opening one
     current dimension version and one snapshot fact row per new employee.
-    Inserted numbers are remembered in the stream's state (checkpointed)."""
+    Inserted numbers are remembered in the stream's state (checkpointed). Versions
+    and facts share keys, which go on from ``wh``'s and the batches before."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     wh = wh or Warehouse(spark, source_dir)
     lookups = wh.lookups
     known = wh.src.employee.select("employee_number").distinct()
+    last_key = max_key(wh.versions, "employee_key").first()[0] if wh.keys else 0
     empty = load_staging_employees(spark.createDataFrame([], schema_of("employee_staging")), lookups)
     schema = _with_batch(empty.schema)
     columns = empty.columns
@@ -262,7 +246,9 @@ def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh:
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out_dir, batch_id)
         inserted = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
-        opened = new_employee_versions(inserted, lookups, as_of)
+        earlier = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) < batch_id).count()
+        opened = with_surrogate_key(new_employee_versions(inserted, lookups, as_of), ["employee_number"], "employee_key",
+                                    last_key + earlier)
         _write_side(opened, out_dir, "dim_employee", batch_id)
         _write_side(opened.withColumn("date_key", date_key("effective_start_date")), out_dir, "fact_employee",
                     batch_id)

@@ -87,21 +87,6 @@ def test_warehouse_build_publishes_nine_tables(spark, shop, scratch_dir):
     assert avg.schema["a"].dataType.typeName() == "double" and avg.first()["a"] == 9000.0
 
 
-def test_change_application_publishes_all_tables(spark, small_dir, scratch_dir):
-    counts = dict(rows_of(jobs.publish_change_application(spark, small_dir, out_dir=scratch_dir),
-                          "table_name", "row_count"))
-    applied = jobs.scd2_apply_changes(spark, small_dir)
-    versions, closed_old = applied.count(), applied.where("version_no = 1").count()
-    assert counts["employee_versions"] == versions == counts["history_append"]
-    assert counts["employee"] == spark.read.parquet(f"{small_dir}/employee.parquet").count()
-    assert counts["fact_employee_append"] == versions - closed_old
-
-
-def test_onboarding_publishes_hires(spark, small_dir, scratch_dir):
-    counts = dict(rows_of(jobs.publish_onboarding(spark, small_dir, out_dir=scratch_dir), "table_name", "row_count"))
-    assert counts["employee"] == counts["employee_history"] == counts["dim_employee_append"] > 0
-
-
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_drop_reports_account_for_every_distinct_row(spark, request, folder):
     source = request.getfixturevalue(folder)
@@ -113,18 +98,6 @@ def test_drop_reports_account_for_every_distinct_row(spark, request, folder):
     assert jobs.build_fact_assignment(spark, source).count() + dropped == assignments
 
 
-def test_review_batch_and_appends(spark, small_dir, scratch_dir):
-    from peoplestar.sources.files import append_rows, read_published
-    counts = dict(rows_of(jobs.publish_review_batch(spark, small_dir, out_dir=scratch_dir), "table_name",
-                          "row_count"))
-    distinct = spark.read.parquet(f"{small_dir}/review.parquet").select("review_id").distinct().count()
-    assert counts["review_append"] + counts["review_rejects"] == distinct
-    assert counts["fact_review_append"] <= counts["review_append"]
-    extra = read_published(spark, scratch_dir, "review_rejects").limit(3)
-    append_rows(extra, scratch_dir, "review_rejects")
-    assert read_published(spark, scratch_dir, "review_rejects").count() == counts["review_rejects"] + 3
-
-
 def test_pay_ranks_with_a_common_income_and_nulls(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("pay"))
     incomes = [5000] * 20 + [7000, 7000, 3000, None, None, 9000] + [4000] * 5

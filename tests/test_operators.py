@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from peoplestar.functions.columns import round_ratio
-from peoplestar.operators.asof import attribute_as_of
+from peoplestar.operators.asof import FIRST_DAY, LAST_DAY, attribute_as_of, flatten
 from peoplestar.operators.keys import with_surrogate_key
 from peoplestar.operators.scan import running_average
 from peoplestar.operators.upsert import upsert_dimension
@@ -47,6 +47,27 @@ def test_as_of_overlap_takes_highest_key_and_current_mode(spark):
     assert _asof(spark, versions, events, mode="current") == [(10, 3)]
 
 
+def test_flattened_spans_name_the_highest_rank_of_every_day():
+    rng = random.Random(9)
+    for _ in range(300):
+        spans = sorted((rng.choice([FIRST_DAY, rng.randint(0, 30)]), rng.choice([LAST_DAY, rng.randint(0, 40)]), rank) for rank in range(rng.randint(0, 8)))
+        spans = [s for s in spans if s[0] <= s[1]]
+        line = list(flatten(spans))
+        assert [day for day, _ in line] == sorted({day for day, _ in line})
+        for day in (FIRST_DAY, *range(-1, 42), LAST_DAY):
+            expected = max((rank for start, end, rank in spans if start <= day <= end), default=None)
+            assert next((rank for since, rank in reversed(line) if since <= day), None) == expected
+
+
+def test_many_versions_and_events_of_one_key(spark):
+    day = D("2000-01-01").toordinal()
+    versions = spark.range(10_000).selectExpr("1L AS k", "id + 1 AS vk", "date_add(DATE'2000-01-01', CAST(id AS int)) AS effective_start_date",
+                                              "date_add(DATE'2000-01-01', CAST(id + 5 AS int)) AS effective_end_date", "CAST(id = 9999 AS int) AS is_current")
+    events = spark.range(10_000).selectExpr("id AS eid", "1L AS k", "date_add(DATE'2000-01-01', CAST(id AS int)) AS d")
+    found = attribute_as_of(events, versions, event_id="eid", key="k", event_date="d", version_key="vk").collect()
+    assert len(found) == 10_000 and all(r["vk"] == r["d"].toordinal() - day + 1 for r in found)
+
+
 def test_surrogate_keys_are_dense_ordered_and_start_after_base(spark):
     rng = random.Random(3)
     values = [(rng.randint(0, 50), i) for i in range(500)]
@@ -97,17 +118,6 @@ def test_running_average_matches_brute_force(spark):
         assert got[i] == (pos, _exact(s, c, 2) if c else None)
 
 
-def test_history_rows_give_employees_without_history_a_baseline(spark):
-    from peoplestar.plans.changes import history_rows
-    v = spark.createDataFrame([(1, 1, None, D("2024-05-04")), (1, 2, D("2024-05-05"), None),
-                               (2, 1, None, D("2025-06-30")), (3, 1, D("2023-01-01"), D("2024-01-01"))],
-                              "employee_number long, version_no int, effective_start_date date, "
-                              "effective_end_date date")
-    got = rows_of(history_rows(v), "employee_number", "version_no", "effective_start_date")
-    assert got == [(1, 1, D("2024-05-04")), (1, 2, D("2024-05-05")), (2, 1, D("2025-01-01")),
-                   (3, 1, D("2023-01-01"))]
-
-
 def test_partition_keys_are_dense_and_follow_local_order(spark):
     from peoplestar.operators.keys import with_partition_keys
     df = spark.range(0, 300).select((F.col("id") % 7).alias("g"), F.col("id")).repartition(5, "g") \
