@@ -19,17 +19,20 @@ from pyspark.sql import functions as F
 
 from .plans import analytics as A
 from .plans import attrition_model as M
+from .plans import audit as AU
 from .plans import changes as C
 from .plans import maintenance as MT
 from .plans import operational as O
 from .plans import planning as P
+from .plans import profiles as PR
 from .plans import quality as Q
 from .plans import refresh as R
+from .plans import search_index as IX
 from .plans import synth as S
 from .plans.views import register_views, view_row_counts
 from .plans import warehouse as W
 from .plans.warehouse import LOOKUPS, TABLE_NAMES, TRACKED_UPDATES, Warehouse
-from .session import checkpoint_dir
+from .session import checkpoint_dir, reliable_checkpoint
 from .sources.files import current_path, read_csv, read_published, write_tables
 from .sources.tables import Sources
 from .streaming import ingest as ST
@@ -583,6 +586,15 @@ def employee_directory(spark: SparkSession, source_dir: str, term: str = "", dep
     return O.employee_directory(src.employee, src.department, src.job_role, term, department_id, limit)
 
 
+def indexed_employee_directory(spark: SparkSession, source_dir: str, term: str = "ann", department_id: int | None = None,
+                               limit: int = 200, index_dir: str | None = None) -> DataFrame:
+    """The directory search through an index of letters (built first where there is none), which reads matching parts only."""
+    index_dir, src = index_dir or output_root(spark, "search_index"), Sources(spark, source_dir)
+    if current_path(spark, index_dir, "letters") is None:
+        IX.build(src.employee, index_dir)
+    return O.employee_directory(IX.candidates(spark, index_dir, term), src.department, src.job_role, term, department_id, limit)
+
+
 def employee_details(spark: SparkSession, source_dir: str, employee_number: int | None = None) -> DataFrame:
     """Wide employee rows with department, job role and education field names."""
     src = Sources(spark, source_dir)
@@ -643,6 +655,27 @@ def profile_employee_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.profile_table(Sources(spark, source_dir).employee_staging)
 
 
+def extract_profiles(spark: SparkSession, source_dir: str, profile_dir: str | None = None) -> DataFrame:
+    """Profiles of the HR extract and the history file, each read once however often the job runs, and of both together."""
+    profile_dir, src = profile_dir or output_root(spark, "profiles"), Sources(spark, source_dir)
+    columns = src.employee_staging.columns
+    for load in ("employee_staging", "history_extract"):
+        if current_path(spark, profile_dir, load) is None:
+            write_tables({load: PR.profile(src.table(load).select(*columns), load)}, profile_dir)
+    loads = read_published(spark, profile_dir, "employee_staging").unionByName(read_published(spark, profile_dir, "history_extract"))
+    return PR.readable(loads.unionByName(PR.combined(loads)))
+
+
+def employee_audit_trail(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Every value that changed between two loads of the employee table, and who is new or gone;
+    the numbers of new, changed, unchanged and gone people are published beside it."""
+    report_dir, src = report_dir or output_root(spark, "audit"), Sources(spark, source_dir)
+    before, after = AU.one_per_number(src.employee), AU.one_per_number(src.employee_snapshot)
+    people = reliable_checkpoint(AU.changed_people(before, after))
+    write_tables({"changes": AU.value_changes(people, before.columns), "people": AU.people_counts(before, after, people)}, report_dir)
+    return read_published(spark, report_dir, "changes")
+
+
 def dataset_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row sanity check of the HR extract and the history table."""
     src = Sources(spark, source_dir)

@@ -7,14 +7,16 @@ NULLs and curved effects need no special care.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, QuantileDiscretizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
+from ..session import checkpoint_dir, reliable_checkpoint
 from .warehouse import FACT_EXTRA, FACT_MEASURES
 
 NUMBERS = ["age", "education", "monthly_rate", *FACT_EXTRA, *FACT_MEASURES]
@@ -52,11 +54,19 @@ def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:
                                           vector_to_array("probability")[1].alias("probability"))
 
 
+def reloaded(model: PipelineModel) -> PipelineModel:
+    """The model saved and loaded again. A fresh one keeps a summary of its training that
+    holds the session, which can't be sent to tasks once a write was observed in it."""
+    path = f"{checkpoint_dir(SparkSession.active())}/model-{uuid.uuid4().hex}"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def cross_scored(employees: DataFrame, folds: int = 3) -> tuple[DataFrame, PipelineModel]:
     """(probability of every employee from a model that never saw them, model of all employees)."""
     inputs = reliable_checkpoint(model_inputs(employees.where(F.col("attrition").isin("Yes", "No"))))
     fold = F.pmod(F.xxhash64("employee_number"), F.lit(folds))
-    parts = [score(fit(inputs.where(fold != k)), inputs.where(fold == k)) for k in range(folds)]
+    parts = [score(reloaded(fit(inputs.where(fold != k))), inputs.where(fold == k)) for k in range(folds)]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -16,7 +16,7 @@ from ..operators.keys import max_key, with_surrogate_key
 from ..operators.upsert import insert_ignore
 from ..session import reliable_checkpoint
 from ..sources import buckets
-from ..sources.files import current_path, publish, read_published, stage_tables
+from ..sources.files import current_path, publish, read_published, stage_beside, stage_tables
 from ..sources.tables import Sources
 from .changes import REVIEW_FACT_COLUMNS, add_reviews, onboard_employees, review_fact_batch, scd2_apply_changes
 from .warehouse import (LOOKUPS, TRACKED_SNAPSHOT, PublishedWarehouse, Warehouse, attach_lookup_names, calendar_rows,
@@ -55,9 +55,7 @@ class MaintainedWarehouse(PublishedWarehouse):
         return rows.join(self._table(table).select(key), key, "left_anti")
 
     def also(self, rows: DataFrame, table: str) -> str:
-        """The folders of ``table`` with ``rows`` written beside what it holds."""
-        before = current_path(self.spark, self.warehouse_dir, table)
-        return ",".join(filter(None, [before, *stage_tables({table: rows}, self.warehouse_dir).values()]))
+        return stage_beside(rows, self.warehouse_dir, table)
 
 
 def opened_versions(dim: DataFrame, versions: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:

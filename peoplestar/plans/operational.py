@@ -135,7 +135,8 @@ def employee_allocation(employee: DataFrame, assignment: DataFrame) -> DataFrame
     return per_number.select("employee_number", F.coalesce("_t", F.lit(0)).cast("long").alias("total_allocation"))
 
 
-def _employees_with_names(employee: DataFrame, department: DataFrame, job_role: DataFrame) -> DataFrame:
+def _with_names(employee: DataFrame, department: DataFrame, job_role: DataFrame) -> DataFrame:
+    """Copies of a row count once; call it after filtering, which then reaches the scan."""
     return employee.dropDuplicates(["employee_id"]).join(department, "department_id").join(job_role, "job_role_id")
 
 
@@ -154,7 +155,7 @@ def employee_search(employee: DataFrame, department: DataFrame, job_role: DataFr
     """Exact number when the term is all digits, else case-insensitive name
     prefix; wildcards in the term are plain characters."""
     term = (term or "").strip()
-    rows = _employees_with_names(employee, department, job_role)
+    rows = employee
     if _is_digits(term):
         rows = rows.where(_has_number(term))
     elif term:
@@ -162,7 +163,8 @@ def employee_search(employee: DataFrame, department: DataFrame, job_role: DataFr
         rows = rows.where(F.startswith(F.lower("first_name"), t) | F.startswith(F.lower("last_name"), t))
     if department_id is not None:
         rows = rows.where(F.col("department_id") == department_id)
-    return (rows.select("employee_id", "employee_number", "first_name", "last_name", "email", "department_name",
+    return (_with_names(rows, department, job_role)
+            .select("employee_id", "employee_number", "first_name", "last_name", "email", "department_name",
                         "job_role_name", "job_level", "monthly_income", "attrition")
             .orderBy(F.col("employee_number").desc(), F.col("employee_id").desc()).limit(limit))
 
@@ -172,7 +174,7 @@ def employee_directory(employee: DataFrame, department: DataFrame, job_role: Dat
     """Directory rows without sensitive columns; contains-match on names,
     full name and email (case-insensitive, literal), or exact number."""
     term = (term or "").strip()
-    rows = _employees_with_names(employee, department, job_role)
+    rows = employee
     if term:
         t = F.lit(term.lower())
         cond = (F.contains(F.lower("first_name"), t) | F.contains(F.lower("last_name"), t)
@@ -184,16 +186,16 @@ def employee_directory(employee: DataFrame, department: DataFrame, job_role: Dat
     if department_id is not None:
         rows = rows.where(F.col("department_id") == department_id)
     status = F.when(F.col("attrition") == "Yes", "Left").otherwise("Active")
-    return (rows.select("employee_id", "employee_number", "first_name", "last_name", "email", "department_name",
+    return (_with_names(rows, department, job_role)
+            .select("employee_id", "employee_number", "first_name", "last_name", "email", "department_name",
                         "job_role_name", "job_level", status.alias("employment_status"))
             .orderBy(F.col("employee_number").desc(), F.col("employee_id").desc()).limit(limit))
 
 
 def employee_details(employee: DataFrame, lookups: dict[str, DataFrame],
                      employee_number: int | None = None) -> DataFrame:
-    rows = employee.dropDuplicates(["employee_id"])
-    if employee_number is not None:
-        rows = rows.where(F.col("employee_number") == employee_number)
+    rows = employee if employee_number is None else employee.where(F.col("employee_number") == employee_number)
+    rows = rows.dropDuplicates(["employee_id"])
     for dim, (id_col, _) in LOOKUPS.items():
         rows = rows.join(lookups[dim], id_col, "inner")
     return rows

@@ -11,7 +11,6 @@ from ..functions.columns import collapse_ws, norm_key, strip_ws
 from ..functions.rules import (account_reasons, assignment_reasons, employee_reasons, project_reasons,
                                review_reasons)
 from ..operators.scd2 import integrity_problems
-from ..sources.tables import SCHEMAS
 from .warehouse import LOOKUPS
 
 # ------------------------------------------------------------- validation
@@ -197,16 +196,7 @@ def profile_table(df: DataFrame, categorical: list[str] | None = None) -> DataFr
     stats = one.select(F.explode(F.array(*items)).alias("r")).select("r.*")
     types = spark.createDataFrame([("type", f.name, f.dataType.simpleString(), None) for f in df.schema.fields],
                                   "section string, column string, item string, value double")
-    parts = [stats, types]
-    for c in categorical:
-        parts.append(df.groupBy(F.col(c).cast("string").alias("item")).agg(
-            F.count(F.lit(1)).cast("double").alias("value"))
-            .select(F.lit("values").alias("section"), F.lit(c).alias("column"), "item", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def staging_columns() -> list[str]:
-    return [f.split()[0] for f in SCHEMAS["employee_staging"].split(", ")]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("item")) for c in categorical])
+    values = (df.select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).cast("double").alias("value"))
+              .select(F.lit("values").alias("section"), "pair.column", "pair.item", "value"))
+    return stats.unionByName(types).unionByName(values)

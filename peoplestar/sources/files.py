@@ -103,6 +103,11 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(*path.split(","))
 
 
+def stage_beside(df: DataFrame, root: str, name: str) -> str:
+    """Write rows to add to table ``name``; returns its folders with the new one, for publishing."""
+    return ",".join(filter(None, [current_path(df.sparkSession, root, name), stage_table(df, root, name)]))
+
+
 def stage_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4,
                  counts: dict[str, int] | None = None) -> dict[str, str]:
     """Write every table into a new, unpublished folder (several write jobs at

@@ -134,9 +134,11 @@ def test_reviews_belong_to_the_version_valid_on_their_date(spark, applied):
     order = {}
     for v in sorted(jobs.build_dim_employee(spark, source).collect(), key=lambda v: v["version_no"]):
         order.setdefault(v["employee_number"], []).append(v)
-    for number in {v["employee_number"] for v in versions}:
-        order[number] = [v for v in order[number] if not v["is_current"]] + sorted(
-            (v for v in versions if v["employee_number"] == number), key=lambda v: v["version_no"])
+    changed = {}
+    for v in sorted(versions, key=lambda v: v["version_no"]):
+        changed.setdefault(v["employee_number"], []).append(v)
+    for number, mine in changed.items():
+        order[number] = [v for v in order[number] if not v["is_current"]] + mine
     expected = []
     for r in jobs.build_fact_review(spark, source).collect():
         day = D("{:.4}-{:.2}-{:.2}".format(*(str(r["date_key"])[i:] for i in (0, 4, 6))))
