@@ -36,6 +36,7 @@ from .session import checkpoint_dir, reliable_checkpoint
 from .sources.files import current_path, read_csv, read_published, write_tables
 from .sources.tables import Sources
 from .streaming import ingest as ST
+from .streaming.project_load import ingest_project_load
 
 #: Default business dates of jobs that take a date parameter.
 DEFAULT_AS_OF = "2025-12-31"
@@ -323,6 +324,11 @@ def project_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | N
     return ST.ingest_projects(spark, source_dir, out_dir).select(*ST.PROJECT_COLUMNS)
 
 
+def project_load_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Team size, load and overloaded members of every project after the streamed assignment events."""
+    return ingest_project_load(spark, source_dir, out_dir or output_root(spark, "project_load"))
+
+
 def new_employee_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """New hires streamed from the HR extract, once per employee number."""
     out_dir = out_dir or output_root(spark, "new_employee_stream")

@@ -54,6 +54,9 @@ SCHEMAS: dict[str, str] = {
               "comments string",
     "app_user": "user_id bigint, email string, role string, display_name string, employee_number bigint, "
                 "is_active int, created_at timestamp",
+    "delete_request": "request_id bigint, employee_id bigint, requested_on date, reason string",
+    "assignment_event": "event_id bigint, assignment_id bigint, employee_id bigint, project_id bigint, action string, "
+                        "allocation_percentage int, event_time timestamp",
 }
 
 #: The employee table as read on a later day.
@@ -64,17 +67,6 @@ SCHEMAS["history_extract"] = SCHEMAS["employee_staging"] + ", start_date string,
 #: Columns of the operational employee table, in table order.
 EMPLOYEE_COLUMNS = [f.split()[0] for f in SCHEMAS["employee"].split(", ")]
 
-#: Columns a raw table promises never to hold NULL in.
-NOT_NULL = {
-    "employee": ("employee_id", "employee_number"),
-    "employee_history": ("history_id", "employee_number", "is_current"),
-    "employee_change": ("change_id", "employee_number", "recorded_at", "source"),
-    "project": ("project_id", "project_name", "start_date"),
-    "assignment": ("assignment_id", "employee_id", "project_id"),
-    "review": ("review_id", "employee_id"),
-}
-
-
 def schema_of(name: str) -> StructType:
     """Spark schema of a raw table."""
     return StructType.fromDDL(SCHEMAS[name])

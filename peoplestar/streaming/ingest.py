@@ -93,7 +93,7 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     """Run ``handler(batch, batch_id)`` over every available micro-batch.
     The batch is persisted while the handler writes its several outputs, so
     the micro-batch (and any stateful step in it) is computed once."""
@@ -124,7 +124,7 @@ def ingest_reviews(spark: SparkSession, source_dir: str, out_dir: str, wh: Wareh
 
     # Stateful de-duplication: every review id passes once over the stream's life.
     stream = file_stream(spark, source_dir, "review", max_files).dropDuplicates(["review_id"])
-    _run(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    run_stream(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 
@@ -154,7 +154,7 @@ def ingest_assignments(spark: SparkSession, source_dir: str, out_dir: str, wh: W
         _write_side(wh.assignment_drop_report(batch), out_dir, "drops", batch_id)
 
     stream = file_stream(spark, source_dir, "assignment", max_files).dropDuplicates(["assignment_id"])
-    _run(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    run_stream(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 
@@ -186,7 +186,7 @@ def ingest_projects(spark: SparkSession, source_dir: str, out_dir: str, max_file
         _write_side(checked.where("NOT accepted").select("project_id", "project_name", "reasons"), out_dir, "rejects",
                     batch_id)
 
-    _run(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    run_stream(stream, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 
@@ -253,7 +253,7 @@ def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh:
         _write_side(opened.withColumn("date_key", date_key("effective_start_date")), out_dir, "fact_employee",
                     batch_id)
 
-    _run(first, handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    run_stream(first, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 
@@ -307,7 +307,7 @@ def apply_changes_stream(spark: SparkSession, source_dir: str, out_dir: str, as_
         _write_side(batch.where("reason IS NOT NULL").select("change_id", "employee_number", "reason"), out_dir, "rejects", batch_id)
 
     with session_settings(spark, STATE_STORE):
-        _run(updates, handle, f"{out_dir.rstrip('/')}/_checkpoint")
+        run_stream(updates, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     latest = (read_batches(spark, out_dir, _with_batch(schema)).groupBy("employee_number", "version_no")
               .agg(F.max_by(F.struct("removed", "start", "end", "values"), BATCH_COL).alias("v")).where("NOT v.removed"))
     return latest.select(

@@ -4,6 +4,7 @@ restart or a replayed run adds nothing twice."""
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from peoplestar import jobs
 from peoplestar.plans.warehouse import Warehouse
 from peoplestar.sources.tables import read_table
 from peoplestar.streaming import ingest
+from peoplestar.streaming.project_load import ingest_project_load
 
 from .builders import rows_of
 
@@ -109,3 +111,29 @@ def test_change_stream_takes_files_in_any_order(spark, small_dir, scratch_dir):
         changes.where(part).coalesce(1).write.mode("append").parquet(os.path.join(src, "employee_change.parquet"))
         streamed = ingest.apply_changes_stream(spark, src, out, "2025-12-31", wh=wh)
     assert rows_of(streamed, *jobs.VERSION_OUT) == rows_of(jobs.scd2_apply_changes(spark, small_dir), *jobs.VERSION_OUT)
+
+
+def test_project_load_after_events_in_any_order(spark, odd_dir, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    for t in ("employee", "assignment", "project"):
+        read_table(spark, odd_dir, t).write.parquet(os.path.join(src, f"{t}.parquet"))
+    events = read_table(spark, odd_dir, "assignment_event")
+    middle = events.approxQuantile("event_id", [0.5], 0.01)[0]
+    for part in (F.col("event_id") > middle, F.col("event_id") <= middle + 9):  # the later half comes first
+        events.where(part).coalesce(1).write.mode("append").parquet(os.path.join(src, "assignment_event.parquet"))
+        found = ingest_project_load(spark, src, out)
+
+    numbers = {r["employee_id"]: r["employee_number"] for r in read_table(spark, odd_dir, "employee").collect()}
+    state = {r["assignment_id"]: r for r in read_table(spark, odd_dir, "assignment").collect()}
+    for r in sorted(events.collect(), key=lambda r: r["event_id"]):
+        state[r["assignment_id"]] = None if r["action"].strip().lower() == "end" else r
+    members = [(r["project_id"], numbers[r["employee_id"]], r["allocation_percentage"] or 0) for r in state.values()
+               if r and r["employee_id"] in numbers]
+    whole = Counter()
+    for _, number, share in members:
+        whole[number] += share
+    expected = []
+    for r in read_table(spark, odd_dir, "project").collect():
+        team = [(number, share) for project, number, share in members if project == r["project_id"]]
+        expected.append((r["project_id"], len(team), sum(share for _, share in team), sum(whole[n] > 100 for n, _ in team)))
+    assert rows_of(found, *found.columns) == sorted(expected, key=repr)
