@@ -68,11 +68,6 @@ def round_ratio(num: Column | str, den: Column | str, digits: int) -> Column:
     return safe.otherwise(rounded)
 
 
-def round_half_up(value: Column | str, digits: int) -> Column:
-    """Round a decimal value half away from zero (Spark ``round`` on decimals)."""
-    return F.round(_col(value), digits).cast("double")
-
-
 def bankers_ratio(num: Column | str, den: int) -> Column:
     """``num / den`` rounded to a whole number, exact halves to the even number."""
     return F.bround(_col(num).cast("decimal(20,0)") / F.lit(den), 0).cast("long")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from .plans import analytics as A
 from .plans import attrition_model as M
 from .plans import audit as AU
+from .plans import batches as B
 from .plans import changes as C
 from .plans import maintenance as MT
 from .plans import operational as O
@@ -378,6 +380,37 @@ def publish_review_batch(spark: SparkSession, source_dir: str, warehouse_dir: st
     return _row_counts(spark, warehouse_dir, ["review", "fact_review", "review_rejects"])
 
 
+def _batch(spark: SparkSession, source_dir: str, tables_dir: str | None, run: Callable[[B.Operations], None], tables: list[str]) -> DataFrame:
+    tables_dir = tables_dir or output_root(spark, "operations")
+    run(B.Operations(spark, source_dir, tables_dir))
+    return _row_counts(spark, tables_dir, tables)
+
+
+def publish_deletions(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Delete the requested employees that nothing refers to, history included; returns row counts."""
+    return _batch(spark, source_dir, tables_dir, B.Operations.delete_requested, ["employee", "employee_history", "delete_outcomes"])
+
+
+def publish_assignment_batch(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Store the accepted assignments of a batch and its rejects; returns row counts."""
+    return _batch(spark, source_dir, tables_dir, B.Operations.assign, ["accepted_assignment", "assignment_rejects"])
+
+
+def publish_project_batch(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Store the accepted projects of a batch, its rejects and the extended project dimension; returns row counts."""
+    return _batch(spark, source_dir, tables_dir, B.Operations.add_projects, ["accepted_project", "project_rejects", "dim_project"])
+
+
+def publish_account_links(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Store the logins with the employee numbers they are newly linked to; returns row counts."""
+    return _batch(spark, source_dir, tables_dir, B.Operations.link_accounts, ["app_user", "link_outcomes"])
+
+
+def publish_staging_load(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Store the employees loaded from the HR extract, valid and rejected ones apart; returns row counts."""
+    return _batch(spark, source_dir, tables_dir, B.Operations.load_staging, ["loaded_employee", "employee_rejects"])
+
+
 def delete_guarded_employees(spark: SparkSession, source_dir: str, employee_ids: list[int]) -> DataFrame:
     """Outcome of deleting each listed employee id: only those without reviews or assignments go."""
     src = Sources(spark, source_dir)

@@ -172,13 +172,6 @@ def refresh_from_snapshot(versions: DataFrame, snapshot: DataFrame, *, key: str,
     return result, cmp.select(key, "change")
 
 
-def number_versions(versions: DataFrame, key: str, version_key: str, start: str = START,
-                    out: str = "version_no") -> DataFrame:
-    """``version_no`` 1..n per key by start (NULL first), then version key."""
-    w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_first(), F.col(version_key).asc_nulls_last())
-    return versions.withColumn(out, F.row_number().over(w))
-
-
 def integrity_problems(versions: DataFrame, *, key: str, tie: str, start: str = START, end: str = END,
                        current: str = CURRENT) -> DataFrame:
     """Keys whose versions break the SCD2 rules, with a sorted array of problems:

@@ -180,15 +180,21 @@ def delete_guarded(candidates: DataFrame, employee: DataFrame, assignment: DataF
     return t.select("employee_id", outcome.alias("outcome"))
 
 
+def vanished_numbers(outcomes: DataFrame, employee: DataFrame) -> DataFrame:
+    """Employee numbers that no row is left of after the deletion."""
+    deleted = outcomes.where(F.col("outcome") == "deleted").select("employee_id")
+    remaining = employee.join(deleted, "employee_id", "left_anti")
+    return (employee.join(deleted, "employee_id", "left_semi").select("employee_number").distinct()
+            .join(remaining.select("employee_number").distinct(), "employee_number", "left_anti"))
+
+
 def tables_after_delete(outcomes: DataFrame, employee: DataFrame,
                         history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(employee, history) without deleted rows; history goes only when no
     remaining employee row carries the same number."""
     deleted = outcomes.where(F.col("outcome") == "deleted").select("employee_id")
-    remaining = employee.join(deleted, "employee_id", "left_anti")
-    gone_numbers = (employee.join(deleted, "employee_id", "left_semi").select("employee_number").distinct()
-                    .join(remaining.select("employee_number").distinct(), "employee_number", "left_anti"))
-    return remaining, history.join(gone_numbers, "employee_number", "left_anti")
+    return (employee.join(deleted, "employee_id", "left_anti"),
+            history.join(vanished_numbers(outcomes, employee), "employee_number", "left_anti"))
 
 
 # ------------------------------------------------------------- onboarding

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import bankers_ratio, full_name, norm_key, strip_ws
+from ..functions.columns import bankers_ratio, full_name, norm_key, row_label, strip_ws
 from ..operators.asof import attribute_as_of
 from ..operators.keys import number_within_groups, with_surrogate_key
+from ..sources.tables import EMPLOYEE_COLUMNS
 from .warehouse import LOOKUPS
 
 # ------------------------------------------------------------------- loads
@@ -243,12 +244,13 @@ def employee_profile_bundle(wh) -> DataFrame:
     src = wh.src
     users = src.app_user.where(F.col("employee_number").isNotNull()).select("user_id", "employee_number")
     emp = src.employee.dropDuplicates(["employee_id"])
-    details = (users.join(emp, "employee_number").join(src.department, "department_id", "left")
-               .join(src.job_role, "job_role_id", "left")
-               .select("user_id", "employee_number", F.lit("details").alias("section"),
-                       F.col("employee_id").alias("item_id"), F.lit(None).cast("date").alias("item_date"),
-                       F.concat_ws(" | ", full_name(), "department_name", "job_role_name").alias("label"),
-                       F.col("monthly_income").alias("value")))
+    people = (users.join(emp, "employee_number").join(src.department, "department_id", "left").join(src.job_role, "job_role_id", "left")
+              .join(src.education_field, "education_field_id", "left"))
+    fields = ["department_name", "job_role_name", "education_field_name", *[c for c in EMPLOYEE_COLUMNS if not c.endswith("_id")]]
+    label = lambda name, value: F.struct(F.concat_ws(": ", F.lit(name), value).alias("label"), value.try_cast("int").alias("value"))
+    shown = F.array(label("employee", row_label(full_name(), "employee_number")), *[label(c, F.col(c).cast("string")) for c in fields])
+    details = people.select("user_id", "employee_number", F.lit("details").alias("section"), F.col("employee_id").alias("item_id"),
+                            F.lit(None).cast("date").alias("item_date"), F.explode(shown).alias("field")).select("*", "field.*").drop("field")
     ids = emp.select("employee_id", "employee_number")
     projects = (users.join(ids, "employee_number").join(src.assignment.dropDuplicates(["assignment_id"]), "employee_id")
                 .join(src.project.select("project_id", "project_name"), "project_id", "left")
