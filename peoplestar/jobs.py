@@ -23,6 +23,7 @@ from .plans import attrition_model as M
 from .plans import audit as AU
 from .plans import batches as B
 from .plans import changes as C
+from .plans import identity as ID
 from .plans import maintenance as MT
 from .plans import operational as O
 from .plans import planning as P
@@ -203,11 +204,13 @@ def register_sql_views(spark: SparkSession, source_dir: str, warehouse_dir: str
 # --------------------------------------------------------------------- SCD2
 
 
-def scd2_snapshot_refresh(spark: SparkSession, source_dir: str, as_of: str = "2026-01-01") -> DataFrame:
-    """Employee versions after comparing a later day's employee table with the current versions."""
-    wh = _wh(spark, source_dir)
-    versions, _ = C.scd2_snapshot_refresh(wh, wh.src.employee_snapshot, as_of)
-    return versions.select(*VERSION_OUT)
+def scd2_snapshot_refresh(spark: SparkSession, source_dir: str, as_of: str = "2026-01-01", out_dir: str | None = None) -> DataFrame:
+    """Employee versions after comparing a later day's employee table with the current versions;
+    the numbers of new, changed and unchanged employees are published beside them."""
+    out_dir, wh = out_dir or output_root(spark, "snapshot"), _wh(spark, source_dir)
+    versions, counts = C.scd2_snapshot_refresh(wh, wh.src.employee_snapshot, as_of)
+    write_tables({"employee_versions": versions.select(*VERSION_OUT), "change_counts": counts}, out_dir)
+    return read_published(spark, out_dir, "employee_versions")
 
 
 def load_extract_files(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -566,6 +569,21 @@ def project_capacity_by_month(spark: SparkSession, source_dir: str) -> DataFrame
     return P.project_capacity_by_month(_wh(spark, source_dir))
 
 
+def relieve_overload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proposed moves of working time from overallocated people to colleagues who have time."""
+    return P.relieve_overload(_wh(spark, source_dir))
+
+
+def gender_pay_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pay gap between men and women per department, overall and in comparable jobs."""
+    return P.gender_pay_gap(_wh(spark, source_dir)).select("department_id", "women", "men", "gap", "comparable_women", "adjusted_gap")
+
+
+def same_person_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee numbers that belong to one person, through the email addresses they share."""
+    return ID.same_person_groups(Sources(spark, source_dir))
+
+
 def attrition_model(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each current employee's probability of leaving; the fitted model is saved to score others."""
     scored, model = M.cross_scored(_wh(spark, source_dir).current)

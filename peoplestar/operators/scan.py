@@ -48,3 +48,19 @@ def running_average(df: DataFrame, value: str, order: list[Column], *, position_
                .withColumn("_rcnt", F.col("_cnt0") + F.count(value).over(local)))
     return (scanned.withColumn(average_col, round_ratio("_rsum", "_rcnt", digits))
             .drop(_PID, "_rows0", "_sum0", "_cnt0", "_rsum", "_rcnt"))
+
+
+def running_total(df: DataFrame, value: str, group: list[str], order: list[str], out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over the rows of the same ``group`` (without NULLs)
+    that come before in ``order``. A group may hold any share of all rows."""
+    keys = [*group, *order]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = reliable_checkpoint(df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id()))
+    sums = ranged.groupBy(_PID).agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    carry = sums.select(_PID, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carry"))
+    local = Window.partitionBy(_PID).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (ranged.withColumn("_before", F.coalesce(F.sum(value).over(local), F.lit(0)))
+              .join(F.broadcast(carry), _PID).withColumn("_before", F.col("_before") + F.col("_carry")))
+    first = totals.groupBy(*group).agg(F.min("_before").alias("_first"))
+    return totals.join(first, group).withColumn(out, F.col("_before") - F.col("_first")).drop(_PID, "_before", "_carry", "_first")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.scan import running_total
 from .changes import assign_batch, scd2_apply_changes
 from .warehouse import Warehouse
 
@@ -85,3 +86,56 @@ def project_capacity_by_month(wh: Warehouse, months: tuple[str, str] = MONTHS) -
            .fillna(0, ["allocated", "_used", "overallocated"]))
     return out.select("month_end", "department_id", "department_name", "employees", "allocated",
                       (100 * F.col("employees") - F.col("_used")).alias("free"), "overallocated")
+
+
+def relieve_overload(wh: Warehouse) -> DataFrame:
+    """Moves of working time from people with more than 100 percent to colleagues of the same
+    department and job role with less, until a group has only one kind left.
+
+    The surplus of a group's assignments is laid end to end, and so is the free time of its
+    people; where two pieces lie side by side, one is handed to the other. No piece is longer
+    than 100 points, so those of a stretch of 100 points meet in a join on that stretch."""
+    group = ["department_id", "job_role_id"]
+    staff = wh.clean.where(~F.col("attrition").eqNullSafe("Yes")).select("employee_number", *group)
+    accepted = (assign_batch(wh.src.assignment, wh.src.employee, wh.src.project).where("status = 'accepted'")
+                .select("assignment_id", "employee_number", F.col("allocation_percentage").cast("long").alias("share"), "total_allocation"))
+    earlier = Window.partitionBy("employee_number").orderBy("assignment_id").rowsBetween(Window.unboundedPreceding, -1)
+    surplus = F.col("total_allocation") - 100 - F.coalesce(F.sum("share").over(earlier), F.lit(0))
+    given = (accepted.where("total_allocation > 100").withColumn("length", F.least("share", surplus)).where("length > 0")
+             .join(staff, "employee_number").select(*group, "assignment_id", F.col("employee_number").alias("from_employee_number"), "length"))
+    loads = accepted.select("employee_number", "total_allocation").distinct()
+    free = (staff.join(loads, "employee_number", "left").withColumn("length", 100 - F.coalesce("total_allocation", F.lit(0)))
+            .where("length > 0").select(*group, F.col("employee_number").alias("to_employee_number"), "length"))
+
+    def laid(pieces: DataFrame, order: str, side: str) -> DataFrame:
+        placed = running_total(pieces, "length", group, [order], f"{side}_start").withColumn(f"{side}_end", F.col(f"{side}_start") + F.col("length"))
+        stretches = F.sequence(F.floor(F.col(f"{side}_start") / 100), F.floor((F.col(f"{side}_end") - 1) / 100))
+        return placed.drop("length").withColumn("stretch", F.explode(stretches))
+
+    start, end = F.greatest("given_start", "free_start"), F.least("given_end", "free_end")
+    pairs = laid(given, "assignment_id", "given").join(laid(free, "to_employee_number", "free"), [*group, "stretch"])
+    return pairs.where((start < end) & (F.floor(start / 100) == F.col("stretch"))).select(
+        "assignment_id", "from_employee_number", "to_employee_number", (end - start).cast("int").alias("percentage"))
+
+
+def gender_pay_gap(wh: Warehouse) -> DataFrame:
+    """Pay gap between men and women in percent of the men's average, per department and
+    among people of the same job role and level, weighted by the women there."""
+    people = wh.clean.where(F.col("gender").isin("Female", "Male") & F.col("monthly_income").isNotNull()
+                            & ~F.col("attrition").eqNullSafe("Yes"))
+    sides = {"women": F.col("gender") == "Female", "men": F.col("gender") == "Male"}
+    jobs = people.groupBy("department_id", "job_role_id", "job_level").agg(
+        *[F.count_if(who).alias(side) for side, who in sides.items()],
+        *[F.coalesce(F.sum(F.when(who, F.col("monthly_income").cast("long"))), F.lit(0)).alias(f"{side}_pay") for side, who in sides.items()])
+
+    def gap(women: str, women_pay: str, men: str, men_pay: str) -> Column:
+        his, hers = F.try_divide(men_pay, men), F.try_divide(women_pay, women)
+        return F.try_divide(100 * (his - hers), his)
+
+    jobs = jobs.withColumn("job_gap", gap("women", "women_pay", "men", "men_pay"))
+    compared = F.when(F.col("job_gap").isNotNull(), F.col("women"))
+    totals = jobs.groupBy("department_id").agg(
+        *[F.sum(c).alias(c) for c in ("women", "women_pay", "men", "men_pay")], F.coalesce(F.sum(compared), F.lit(0)).alias("comparable_women"),
+        F.sum(F.col("job_gap") * compared).alias("weighted"))
+    return totals.select("department_id", "women", "men", gap("women", "women_pay", "men", "men_pay").alias("gap"), "comparable_women",
+                         F.try_divide("weighted", "comparable_women").alias("adjusted_gap"))

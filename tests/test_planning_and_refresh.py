@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from peoplestar import jobs
 from peoplestar.plans import attrition_model as M
+from peoplestar.plans import identity
 from peoplestar.sources.files import read_csv, read_published, write_csv
-from peoplestar.sources.tables import schema_of
+from peoplestar.sources.tables import read_table, schema_of
 from peoplestar.streaming.ingest import ingest_projects
 
-from .builders import D, employee, write_source_tables
+from .builders import D, employee, rows_of, write_source_tables
 
 ODD_TEXT = ["  padded\t", 'says "hi", twice', "back\\slash\\", "two\nlines", "old\rmac", "win\r\ndows", "NA", "null", "Zoë", "#note",
             '"', ",", "'", " ", "\\\"", "", None]
@@ -103,3 +106,77 @@ def test_rebuild_keeps_keys_when_a_department_is_added(spark, scratch_dir):
     jobs.build_warehouse(spark, new, out)
     keys = {r["department_id"]: r["department_key"] for r in read_published(spark, out, "dim_department").collect()}
     assert keys == {1: 1, 3: 2, 2: 3}
+
+
+def test_relief_leaves_no_one_over_and_no_one_free_in_a_group(spark, odd_dir):
+    moves = jobs.relieve_overload(spark, odd_dir).collect()
+    employees = {r["employee_number"]: r for r in jobs.clean_employees(spark, odd_dir).collect() if r["attrition"] != "Yes"}
+    ids = {r["employee_id"]: r["employee_number"] for r in read_table(spark, odd_dir, "employee").collect()}
+    accepted = jobs.assign_batch(spark, odd_dir).where("status = 'accepted'").select("assignment_id")
+    rows = {r["assignment_id"]: r for r in read_table(spark, odd_dir, "assignment").join(accepted, "assignment_id").collect()}
+    load, given = Counter(), Counter()
+    for r in rows.values():
+        load[ids[r["employee_id"]]] += r["allocation_percentage"]
+    after, groups = Counter(load), {}
+    group = lambda n: (employees[n]["department_id"], employees[n]["job_role_id"])
+    for a, source, target, share in moves:
+        assert share >= 1 and ids[rows[a]["employee_id"]] == source and group(source) == group(target)
+        assert load[source] > 100 > load[target]
+        given[a] += share
+        after[source] -= share
+        after[target] += share
+        groups.setdefault(group(source), []).append((a, target))
+    assert moves and all(share <= rows[a]["allocation_percentage"] for a, share in given.items())
+    assert all(min(load[n], 100) <= after[n] <= max(load[n], 100) for n in employees)
+    over, free = ({group(n) for n in employees if test(after[n])} for test in (lambda x: x > 100, lambda x: x < 100))
+    assert not over & free
+    for pairs in groups.values():
+        assert len(set(pairs)) == len(pairs) < len({a for a, _ in pairs}) + len({t for _, t in pairs})
+
+
+def test_pay_gap_overall_and_in_comparable_jobs(spark, odd_dir):
+    people = [r for r in jobs.clean_employees(spark, odd_dir).collect()
+              if r["gender"] in ("Female", "Male") and r["monthly_income"] is not None and r["attrition"] != "Yes"]
+
+    def gap(rows):
+        pay = {g: [r["monthly_income"] for r in rows if r["gender"] == g] for g in ("Female", "Male")}
+        if not pay["Female"] or not pay["Male"] or not sum(pay["Male"]):
+            return None
+        women, men = (sum(p) / len(p) for p in pay.values())
+        return 100 * (men - women) / men
+
+    found = {r["department_id"]: r for r in jobs.gender_pay_gap(spark, odd_dir).collect()}
+    assert found.keys() == {r["department_id"] for r in people}
+    for department, r in found.items():
+        mine = [p for p in people if p["department_id"] == department]
+        sets = {}
+        for p in mine:
+            sets.setdefault((p["job_role_id"], p["job_level"]), []).append(p)
+        gaps = [(gap(s), sum(p["gender"] == "Female" for p in s)) for s in sets.values() if gap(s) is not None]
+        women = sum(n for _, n in gaps)
+        assert (r["women"], r["comparable_women"]) == (sum(p["gender"] == "Female" for p in mine), women)
+        assert r["gap"] == pytest.approx(gap(mine)) and r["adjusted_gap"] == (pytest.approx(sum(g * n for g, n in gaps) / women) if women else None)
+
+
+def test_shared_emails_connect_numbers_over_any_chain(spark, odd_dir):
+    emails = {}
+    for table in identity.TABLES:
+        for r in read_table(spark, odd_dir, table).collect():
+            if r["employee_number"] is not None and (r["email"] or "").strip():
+                emails.setdefault(r["employee_number"], set()).add(r["email"].strip().lower())
+    holders, expected, seen = {}, [], set()
+    for n, mine in emails.items():
+        for e in mine:
+            holders.setdefault(e, set()).add(n)
+    for n in emails:
+        group, todo = set(), [n]
+        while todo and n not in seen:
+            if (m := todo.pop()) not in group:
+                group.add(m)
+                todo += [h for e in emails[m] for h in holders[e]]
+        seen |= group
+        if len(group) > 1:
+            expected += [(m, min(group), len(group), len(set().union(*[emails[g] for g in group]))) for m in group]
+    assert rows_of(jobs.same_person_groups(spark, odd_dir), "employee_number", "person", "numbers", "emails") == sorted(expected, key=repr)
+    chain = spark.createDataFrame([(n, f"{n + i}@example.com") for n in range(1, 300) for i in (0, 1)], "employee_number long, email string")
+    assert {r["person"] for r in identity.smallest_connected(chain).collect()} == {1}
