@@ -8,7 +8,8 @@ with hits can be reported with the share of words hit, or removed.
 Defined cases: NULL and empty texts have no words; a benchmark item shorter
 than a window is one window of all its words; an item that occurs in several
 rows counts once per item id, and one without an id marks words but is not
-listed; an empty benchmark leaves every document clean.
+listed; an empty benchmark leaves every document clean; documents with equal or
+NULL ids are judged each by itself.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import ascii_lower, let, whole, window_hashes, words
+from .text import ascii_lower, let, numbered, whole, window_hashes, words
 
 #: Everything but digits, letters a-z and characters beyond ASCII separates words.
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -42,8 +43,8 @@ def benchmark_ngrams(benchmark: DataFrame, n: int = 10) -> DataFrame:
 
 
 def find_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
-    """Documents that hold a window of the benchmark: ``doc_id``, ``n_hit`` words
-    inside any hit and the sorted ``items`` hit."""
+    """Of documents with a ``row_id`` and a ``text``, those that hold a window of the benchmark:
+    ``row_id``, ``n_hit`` words inside any hit and the sorted ``items`` hit."""
     ngrams = benchmark_ngrams(benchmark, n)
     sizes = {r["length"]: r["count"] for r in ngrams.groupBy("length").count().collect()}  # at most n rows
     small = sum(sizes.values()) <= BROADCAST_NGRAMS
@@ -53,37 +54,39 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     ngrams = ngrams.select("*", key.alias("key"))
     windows = lambda t: F.flatten(F.array(*[F.transform(window_hashes(t, k), lambda h, i: F.struct(
         h.alias("key"), (i + 1).alias("start"), *([] if small else [F.slice(t, i + 1, n).alias("words")]))) for k in starts]))
-    spread = docs.select("doc_id", benchmark_words("text").alias("tokens"))
+    spread = docs.select("row_id", benchmark_words("text").alias("tokens"))
     spread = spread.select("*", let(F.col("tokens"), windows).alias("windows"))
     if small:
         # The text's words stay beside its windows, which are looked up before any row is copied.
-        spread, ngrams = spread.select("doc_id", "tokens", F.explode_outer("windows").alias("w")), F.broadcast(ngrams)
+        spread, ngrams = spread.select("row_id", "tokens", F.explode_outer("windows").alias("w")), F.broadcast(ngrams)
         own = F.slice("tokens", F.col("w.start"), F.col("length"))
     else:
         # Windows that are shuffled to the n-grams take their own words along.
-        spread = spread.select("doc_id", F.explode("windows").alias("w"))
+        spread = spread.select("row_id", F.explode("windows").alias("w"))
         own = F.slice("w.words", F.lit(1), F.col("length"))
     found = (spread.join(ngrams, (F.col("w.key") == F.col("key")) & (own == F.col("gram")))
-             .select("doc_id", F.col("w.start").alias("start"), "length", "items"))
-    hits = found.groupBy("doc_id").agg(
+             .select("row_id", F.col("w.start").alias("start"), "length", "items"))
+    hits = found.groupBy("row_id").agg(
         F.collect_set(F.struct("start", "length")).alias("at"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     covered = F.flatten(F.transform("at", lambda w: F.sequence(w["start"], w["start"] + w["length"] - 1)))
-    return hits.select("doc_id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items")
+    return hits.select("row_id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """One row per document: its words, the words hit and the items they come from."""
-    hits = find_hits(docs, benchmark, n).withColumnRenamed("doc_id", "hit_id")
+    rows = numbered(docs.select("doc_id", "text")).select("row_id", "row.doc_id", "row.text")
+    hits = find_hits(rows, benchmark, n)
     either_case = WORD_GAP.replace(r"\x60", r"\x40\x5B-\x60")  # counts words without lower-casing them
-    sized = docs.select("doc_id", F.size(words(whole("text"), either_case)).cast("long").alias("n_words"))
+    sized = rows.select("row_id", "doc_id", F.size(words(whole("text"), either_case)).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
-    return sized.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
+    return sized.join(hits, "row_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", none).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """The documents without any benchmark window, with their columns as they were."""
-    hits = find_hits(docs, benchmark, n).select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hits, docs["doc_id"].eqNullSafe(hits["hit_id"]), "left_anti")
+    rows = numbered(docs)
+    hits = find_hits(rows.select("row_id", "row.text"), benchmark, n).select("row_id")
+    return rows.join(hits, "row_id", "left_anti").select("row.*")

@@ -53,3 +53,14 @@ def test_empty_tables(spark, documents, no_documents):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert contamination_report(no_documents, nothing).count() == 0
     assert contamination_report(documents, nothing).where("contaminated").count() == 0
+
+
+def test_rows_with_equal_or_missing_ids_are_judged_each_by_itself(spark):
+    passage = " ".join(f"word{i}" for i in range(12))
+    benchmark = spark.createDataFrame([("item", passage)], "item_id string, text string")
+    rows = [(None, f"start {passage} end"), (None, "clean words"), (5, passage), (5, "more clean words"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    report = contamination_report(docs, benchmark).select("doc_id", "n_words", "n_hit", "contaminated").collect()
+    assert sorted(map(tuple, report), key=repr) == sorted(
+        [(None, 14, 12, True), (None, 2, 0, False), (5, 12, 12, True), (5, 3, 0, False), (6, 0, 0, False)], key=repr)
+    assert sorted(map(tuple, drop_contaminated(docs, benchmark).collect()), key=repr) == sorted([rows[1], rows[3], rows[4]], key=repr)
