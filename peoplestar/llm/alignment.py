@@ -33,9 +33,9 @@ from ..session import reliable_checkpoint
 from .encoding import _byte_letters as byte_letters
 
 #: Bytes of text aligned at once, unless a single text is longer.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 #: Characters of words that each worker remembers per tokenizer.
-CACHED_CHARACTERS = 4_000_000
+CACHED_CHARACTERS = 1_500_000
 #: Linked id pairs that each executor may hold in memory; more are joined by shuffle.
 BROADCAST_PAIRS = 4_000_000
 
