@@ -4,35 +4,29 @@ Two histograms describe a document: its character classes and its use of the
 language's most common words. Each is compared with the average histogram of
 all documents in the same language by the Jensen-Shannon distance (0 for equal
 distributions, 1 for disjoint ones). Machine tables, symbol noise, shouting and
-word salad lie far from the reference; prose lies near it. Short texts have
-noisy histograms, so each comparison has a minimum length below which it does
-not count. Everything runs as column expressions in the scan; the only shuffle
-carries one partial average per task and language.
-
-Defined cases: a NULL or empty text has no words and fails the base rules; a
-NULL or unlisted language is compared with the documents of all such languages,
-by character classes only; repeated rows are judged one by one; an empty table
-gives an empty result.
+word salad lie far from the reference; prose lies near it. A language's common
+words are those that most of its documents hold, so every language that occurs
+has its own. Short texts have noisy histograms, so each comparison has a minimum
+length below which it does not count. Everything runs as column expressions in
+the scan; shuffles carry partial counts and averages per task and language only.
+
+Defined cases: a NULL or empty text has no words and fails the base rules;
+documents with a NULL or empty language form a language of their own; a language
+of few documents has no reference, and the base rules alone judge its documents;
+repeated rows are judged one by one; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text import WORD_GAP, let, packed, whole, window_hashes, words
+from .text import WORD_GAP, let, packed, stored, whole, window_hashes, words
 
-#: The most frequent function words of each language.
-COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "that", "for", "on"),
-    "de": ("der", "die", "und", "den", "von", "zu", "das", "mit"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "que"),
-    "es": ("de", "la", "que", "el", "en", "y", "los", "del"),
-}
 CLASSES = ("lower", "upper", "digit", "space", "symbol", "other")
 SYMBOLS = "#*$%&|<>"
+#: Common words compared in each language.
+N_COMMON = 8
 
 
 def repeated_words(tokens: Column, window: int = 8) -> Column:
@@ -52,18 +46,28 @@ def repeated_words(tokens: Column, window: int = 8) -> Column:
     return F.when(F.size(tokens) > window, let(window_hashes(tokens, window), count)).otherwise(F.lit(0)).cast("long")
 
 
-def _usage(text: Column, gaps: Column, common: tuple[str, ...]) -> Column:
+def common_words(docs: DataFrame, *, text: str = "text", lang: str = "lang", count: int = N_COMMON) -> DataFrame:
+    """``ref_lang`` and ``common``: the ``count`` words of letters that most documents of each language hold."""
+    held = docs.select(F.coalesce(lang, F.lit("")).alias("ref_lang"), F.explode(F.array_distinct(words(whole(text)))).alias("word"))
+    found = held.groupBy("ref_lang", "word").agg(F.count("*").alias("documents")).where(F.col("word").rlike(r"^\p{L}+$"))
+    place = F.row_number().over(Window.partitionBy("ref_lang").orderBy(F.desc("documents"), "word"))
+    first = found.withColumn("place", place).where(F.col("place") <= count)
+    return first.groupBy("ref_lang").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("common"))
+
+
+def _usage(text: Column, gaps: Column, common: Column) -> Column:
     """How often each common word stands between spaces, then about how many other words there are."""
-    found = [(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(f" {w} "), F.lit(" ")))) / (len(w) + 1)
-             for w in common]
-    return let(F.array(*found), lambda c: F.concat(c, F.array(F.greatest(
+    left = lambda w: F.octet_length(F.replace(text, F.concat(F.lit(" "), w, F.lit(" ")), F.lit(" ")))
+    found = F.transform(common, lambda w: (F.octet_length(text) - left(w)) / (F.octet_length(w) + 1))
+    return let(found, lambda c: F.concat(c, F.array(F.greatest(
         gaps - F.aggregate(c, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))))
 
 
-def _measured(docs: DataFrame, text: str, lang: str, counts: bool) -> DataFrame:
-    """``docs`` packed, with both histograms and, if asked for, the word, line and symbol counts."""
-    known = F.coalesce(F.when(F.col(lang).isin(*COMMON_WORDS), F.col(lang)), F.lit(""))
-    df = packed(docs, text=whole(text), lang=known)
+def _measured(docs: DataFrame, references: DataFrame, text: str, lang: str, counts: bool) -> DataFrame:
+    """``docs`` packed and joined with their language's row of ``references``, with both
+    histograms and, if asked for, the word, line and symbol counts."""
+    df = packed(docs, text=whole(text), lang=F.coalesce(lang, F.lit("")))
+    df = df.join(references, F.col("lang") == F.col("ref_lang"), "left")
     df = df.select("*", F.regexp_replace("text", r"\p{L}+", "").alias("marks"),
                    F.length(F.regexp_replace("text", r"\P{Lu}+", "")).alias("upper"))
     df = df.select("*", F.regexp_replace("marks", WORD_GAP, "").alias("signs"))
@@ -74,9 +78,8 @@ def _measured(docs: DataFrame, text: str, lang: str, counts: bool) -> DataFrame:
     classes = F.array(*[c.cast("double") for c in (
         F.col("letters") - F.col("upper"), F.col("upper"), F.col("digits"), F.col("gaps"), F.col("n_symbols"),
         F.length("signs") - F.col("n_symbols") - F.col("digits"))])
-    usage = reduce(lambda c, k: c.when(F.col("lang") == k, _usage(F.col("text"), F.col("gaps"), COMMON_WORDS[k])),
-                   COMMON_WORDS, F.when(F.lit(False), F.array(F.lit(0.0))))
-    keep = ["row", "lang", "gaps", classes.alias("classes"), usage.alias("usage")]
+    keep = ["row", "lang", "gaps", *[c for c in references.columns if c != "ref_lang"], classes.alias("classes"),
+            _usage(F.col("text"), F.col("gaps"), F.col("common")).alias("usage")]
     if not counts:
         return df.select(*keep)
     tokens = words(F.col("text"))
@@ -99,15 +102,18 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
-def language_references(docs: DataFrame, *, text: str = "text", lang: str = "lang", min_words: int = 50) -> DataFrame:
-    """Average histograms over all documents of about ``min_words`` words or more: one
-    row per listed language and one for all others, each document weighing the same."""
-    df = _measured(docs, text, lang, counts=False).where(F.col("gaps") >= min_words)
-    df = df.select("lang", _shares(F.col("classes")).alias("c"), _shares(F.col("usage")).alias("u"))
-    mean = lambda col, n: F.array(*[F.avg(F.get(col, F.lit(i))) for i in range(n)])
-    width = max(map(len, COMMON_WORDS.values())) + 1
-    return df.groupBy(F.col("lang").alias("ref_lang")).agg(mean("c", len(CLASSES)).alias("ref_classes"),
-                                                           mean("u", width).alias("ref_usage"))
+def language_references(docs: DataFrame, *, text: str = "text", lang: str = "lang", min_words: int = 50,
+                        min_docs: int = 20) -> DataFrame:
+    """Common words of each language and the average histograms over all of its documents of
+    about ``min_words`` words or more, each weighing the same; languages of fewer than
+    ``min_docs`` such documents are left out."""
+    known = stored(common_words(docs, text=text, lang=lang))
+    df = _measured(docs, known, text, lang, counts=False).where(F.col("gaps") >= min_words)
+    df = df.select("lang", "common", _shares(F.col("classes")).alias("c"), _shares(F.col("usage")).alias("u"))
+    mean = lambda col, n: F.filter(F.array(*[F.avg(F.get(col, F.lit(i))) for i in range(n)]), lambda x: x.isNotNull())
+    return stored(df.groupBy(F.col("lang").alias("ref_lang")).agg(
+        F.first("common").alias("common"), mean("c", len(CLASSES)).alias("ref_classes"), mean("u", N_COMMON + 1).alias("ref_usage"),
+        F.count("*").alias("n")).where(F.col("n") >= min_docs).drop("n"))
 
 
 def judge(docs: DataFrame, references: DataFrame, *, text: str = "text", lang: str = "lang",
@@ -118,8 +124,7 @@ def judge(docs: DataFrame, references: DataFrame, *, text: str = "text", lang: s
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     8-word windows. ``kept``: passes the base rules and lies within both
     distances of its language, as far as it is long enough to tell."""
-    # The references have one row per listed language, so they are always small.
-    df = _measured(docs, text, lang, counts=True).join(F.broadcast(references), F.col("lang") == F.col("ref_lang"), "left")
+    df = _measured(docs, references, text, lang, counts=True)
     far = lambda own, ref: js_distance(_shares(F.col(own)), F.col(ref))
     df = df.select("*", F.when(F.col("word_chars") >= min_chars, far("classes", "ref_classes")).alias("class_distance"),
                    F.when(F.col("n_words") >= min_words, far("usage", "ref_usage")).alias("word_distance"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
+from ..operators.keys import with_surrogate_key
+from ..session import checkpoint_dir
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -41,16 +43,30 @@ def packed(df: DataFrame, **columns: Column) -> DataFrame:
                      *[c.alias(name) for name, c in columns.items()])
 
 
-def numbered(docs: DataFrame) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back. Spark then knows its size, so that
+    joins send a small table to every task and shuffle only for a large one."""
+    out = f"{checkpoint_dir(df.sparkSession)}/tables-{uuid.uuid4().hex}"
+    df.write.parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
+def has_own_ids(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id`` that no other row has."""
+    return docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty()
+
+
+def numbered(docs: DataFrame, **columns: Column) -> DataFrame:
     """``docs`` packed, with a number ``row_id`` that is each row's own and ascends with
-    ``doc_id`` (NULL first): ``doc_id`` itself where it is unique and never NULL."""
-    doubtful = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
-    if doubtful.isEmpty():
+    ``doc_id`` (NULL first): ``doc_id`` itself where it is unique and never NULL.
+    Otherwise rows are counted, those of one id in an order fixed by their text, so
+    that the same rows get the same numbers again."""
+    if has_own_ids(docs):
         # A key that can never be NULL lets all kinds of joins share one shuffle.
-        return packed(docs, row_id=F.coalesce(docs["doc_id"], F.lit(0)).cast("long"))
-    # Stored, since rows must keep their numbers whenever they are read again.
-    ordered = packed(docs).orderBy("row.doc_id", F.xxhash64("row.text"))
-    return reliable_checkpoint(ordered.select("row", F.monotonically_increasing_id().alias("row_id")))
+        return packed(docs, row_id=F.coalesce(docs["doc_id"], F.lit(0)).cast("long"), **columns)
+    # Rows equal in both may stand in any order; their place lets several tasks share them.
+    rows = packed(docs, place=F.monotonically_increasing_id(), **columns).withColumn("text_hash", F.xxhash64("row.text"))
+    return with_surrogate_key(rows, ["row.doc_id", "text_hash", "place"], "row_id").drop("place", "text_hash")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

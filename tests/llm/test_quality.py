@@ -45,6 +45,21 @@ def test_prose_stays_and_noise_goes(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(60))
 
 
+def test_every_language_has_its_own_common_words(spark):
+    # made-up languages in three scripts, a frequent one and two rare ones, and one of too few documents
+    rng = random.Random(6)
+    letters = {"aa": "abcdefgh", "bb": "абвгдежз", "cc": "αβγδεζηθ", "dd": "mnopqrst"}
+    lexicon = {k: ["".join(rng.choices(v, k=rng.randint(2, 6))) for _ in range(60)] for k, v in letters.items()}
+    prose = lambda k: " ".join(rng.choices(lexicon[k], weights=[40 / (1 + i) for i in range(60)], k=250))
+    rows = [(prose(k), k) for k, n in (("aa", 200), ("bb", 30), ("cc", 30), ("dd", 3)) for _ in range(n)]
+    salad = [(" ".join(rng.choices(lexicon[k][30:], k=250)), k) for k in ("bb", "cc")]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + salad)], "doc_id long, text string, lang string")
+    references = {r["ref_lang"]: r["common"] for r in language_references(table).collect()}
+    assert references.keys() == {"aa", "bb", "cc"}
+    assert all(len(words) == 8 and set(words) <= set(lexicon[k]) for k, words in references.items())
+    assert {r["doc_id"] for r in keep_good(table).collect()} == set(range(len(rows)))
+
+
 def test_distance(spark):
     d = lambda p, q: spark.range(1).select(js_distance(F.array(*map(F.lit, p)), F.array(*map(F.lit, q)))).first()[0]
     assert d([1.0, 0.0], [0.0, 1.0]) == pytest.approx(1)
