@@ -9,8 +9,8 @@ run out. The documents of a partly used pass are then chosen by a seeded hash.
 
 Defined cases: NULL texts have no words and are never repeated; NULL or empty
 memberships form the source NULL, ordered last; repeated rows and rows without
-an id are documents of their own (rows equal in id and text are used equally
-often); an empty table gives an empty mix.
+an id are documents of their own, each chosen by itself; an empty table gives an
+empty mix.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
-from .text import packed, whole, words
+from .text import numbered, whole, words
 
 #: Plans of at most so many patterns are held by every executor; a longer one is joined by shuffle.
 BROADCAST_PATTERNS = 100_000
@@ -88,16 +88,16 @@ def words_by_pattern(patterns: dict[tuple, int], targets: dict, max_passes: int)
 
 
 def _planned(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), *, sources: Column | None = None, max_passes: int = 3,
-             seed: int = 42) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], dict[str, Column]]:
+             seed: int = 42) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], DataFrame]:
     """The size of every document, a function that adds ``times``, ``source_size`` and
-    ``target`` to rows with a ``key`` and a ``draw``, and these two as columns of ``docs``."""
+    ``target`` to rows with a ``key`` and a ``draw``, and the packed documents with these two."""
     member = F.array_sort(F.array_distinct(F.array("source") if sources is None else sources))
     none = F.array(F.lit(None).cast("string"))
     pattern = F.when(F.size(member) > 0, member).otherwise(none)
     # A text key, since joins do not match NULL sources.
-    place = {"key": F.to_json(F.struct(pattern.alias("pattern"))), "draw": F.xxhash64(F.lit(seed), "doc_id", "text")}
-    sized = reliable_checkpoint(docs.select("doc_id", pattern.alias("pattern"), F.size(words(whole("text"))).cast("long").alias("size"),
-                                            *[c.alias(name) for name, c in place.items()]))
+    placed = numbered(docs, pattern=pattern, key=F.to_json(F.struct(pattern.alias("pattern"))))
+    placed = placed.withColumn("draw", F.xxhash64(F.lit(seed), "row_id"))
+    sized = reliable_checkpoint(placed.select("row.doc_id", "pattern", F.size(words(whole("row.text"))).cast("long").alias("size"), "key", "draw"))
 
     # One row per combination of sources that occurs, however many documents there are.
     rows = sized.groupBy("key").agg(F.first("pattern").alias("pattern"), F.sum("size").alias("size")).collect()
@@ -127,7 +127,7 @@ def _planned(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), *, sources:
     last = inside.groupBy("key").agg(F.coalesce(F.max(F.when(near, F.col("draw"))),
                                                 F.shiftleft(F.first("range"), 48) - 1).alias("last_draw"))
     times = F.col("passes") + F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False)).cast("long")
-    return sized, lambda df: df.join(small(plan), "key").join(small(last), "key", "left").withColumn("times", times), place
+    return sized, lambda df: df.join(small(plan), "key").join(small(last), "key", "left").withColumn("times", times), placed
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), **options) -> DataFrame:
@@ -141,6 +141,6 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), **options) -> Dat
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), **options) -> DataFrame:
     """The mix itself: each document as often as it is used, with its columns as they were."""
-    _, with_times, place = _planned(docs, weights, **options)
-    used = with_times(packed(docs, **place)).where("times > 0")
+    _, with_times, placed = _planned(docs, weights, **options)
+    used = with_times(placed.select("row", "key", "draw")).where("times > 0")
     return used.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

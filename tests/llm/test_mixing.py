@@ -63,6 +63,16 @@ def test_rows_with_equal_or_no_ids_are_used_up_to_the_limit(spark):
     assert max(uses.values()) == 3 and abs(sum(uses.values()) - 40) <= 1
 
 
+def test_equal_rows_are_chosen_one_by_one(spark):
+    table = spark.createDataFrame([(7, "the same few words", "a")] * 60 + [(i, "other words", "b") for i in range(100, 140)],
+                                  "doc_id long, text string, source string")
+    rows = mix(table).collect()
+    for size in {r["source_size"] for r in rows}:
+        own = [r for r in rows if r["source_size"] == size]
+        assert abs(sum(r["size"] * r["times"] for r in own) - own[0]["target"]) <= 3
+    assert sorted(mix(table.repartition(3)).collect()) == sorted(rows)
+
+
 def test_overlapping_sources(documents):
     both = mix(documents, sources=F.array(F.lit("all"), F.coalesce("source", F.lit("none"))))
     assert both.count() == documents.count()
