@@ -16,6 +16,8 @@ import numpy as np
 #: White space that a split at single spaces would tear apart; such texts are encoded as a whole.
 _JOINED_GAP = re.compile(r"\s (?:\s|$)")
 _SPACE = re.compile(r"(?= )")
+#: Longer pieces hardly ever come back (text without spaces, encoded data), so they aren't kept.
+_KEPT_LENGTH = 32
 
 
 def _byte_letters() -> dict[int, int]:
@@ -56,7 +58,9 @@ class Encoder:
     def _known(self, piece: str) -> bytes:
         ids = self.cache.get(piece)
         if ids is None:
-            ids = self.cache[piece] = self._piece(piece)
+            ids = self._piece(piece)
+            if len(piece) <= _KEPT_LENGTH:
+                self.cache[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

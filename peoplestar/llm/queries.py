@@ -67,7 +67,7 @@ def chat_formatting(conversations: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a classifier that learns from two thirds of the labels."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     model = toxicity.train(*toxicity.training_sample(docs, labels, ~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "flagged")

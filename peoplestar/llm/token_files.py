@@ -93,8 +93,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
                                                     ("documents", pa.int64()), ("tokens", pa.int64())]))
 
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), whole("text").alias("text")).repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    # The place of a row lets documents that share an id, or have none, fill several shards.
+    placed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), whole("text").alias("text"), F.monotonically_increasing_id().alias("place"))
+    ordered = placed.repartitionByRange(shards, "doc_id", "place").sortWithinPartitions("doc_id", "place")
+    ordered.select("doc_id", "text").mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, *, shuffle_seed: int | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ training sample and given beside the score.
 
 Defined cases: NULL and empty texts get the score of a text without any word; a
 NULL or unseen language uses the threshold of all languages; without labels of
-both kinds there is nothing to learn, and training raises ValueError.
+both kinds there is nothing to learn, and every text gets the same score: the
+share of toxic labels, counted as if there were one more of each kind.
 """
 
 from __future__ import annotations
@@ -80,7 +81,9 @@ def train(texts: list[str], labels: list[int], langs: list, *, epochs: int = 8,
     than usual their documents are toxic."""
     y = np.array(labels, dtype=np.float32)
     if not 0 < y.sum() < len(y):
-        raise ValueError("training needs toxic and clean documents")
+        share, n = (y.sum() + 1) / (len(y) + 2), FILTERS * len(WIDTHS)
+        silent = [np.zeros((BUCKETS, FILTERS), np.float32) for width in WIDTHS for _ in range(width)]
+        return Model(silent, np.zeros(n, np.float32), np.zeros(n, np.float32), float(np.log(share / (1 - share))), {None: 0.5})
     ids, rng, share = [word_ids(t) for t in texts], np.random.default_rng(seed), y.mean()
     seen, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for x, label in zip(ids, y):

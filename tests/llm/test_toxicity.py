@@ -48,9 +48,10 @@ def test_every_text_gets_a_score(model, documents, no_documents):
     assert score_toxicity(no_documents, model).count() == 0
 
 
-def test_training_needs_both_kinds(spark, documents):
+def test_labels_of_one_kind_give_every_text_the_same_score(spark, documents):
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)] + [(3, None)], "doc_id long, toxic int")
     texts, toxic, langs = training_sample(documents, labels, F.col("doc_id") != 4, max_docs=10)
     assert len(texts) == len(toxic) == len(langs) == 10
-    with pytest.raises(ValueError):
-        train(["a", "b"], [0, 0], [None, None])
+    for known, share in (([0, 0], 0.25), ([1], 2 / 3), ([], 0.5)):
+        rows = score_toxicity(documents, train(["a b"] * len(known), known, [None] * len(known))).collect()
+        assert len(rows) == documents.count() and {round(r["score"], 6) for r in rows} == {round(share, 6)}
