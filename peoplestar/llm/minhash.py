@@ -16,7 +16,9 @@ from their sizes. A template's shingles are frequent and come too late to count.
 
 Defined cases: a text of fewer words than a shingle is one shingle of all its
 words; NULL texts and texts without words have an empty set and no links;
-equal sets are linked whatever their number; an empty table gives no rows.
+equal sets are linked whatever their number; rows with equal or NULL ids are
+documents of their own, of which the first by id (NULL first) and text is kept;
+an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -28,9 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
 from .components import connected_components
-from .text import ascii_lower, let, numbered, whole, window_hashes, words
+from .text import ascii_lower, has_own_ids, let, numbered, stored, whole, window_hashes, words
 
 BINS, ROWS = 128, 4  # 32 bands of 4: a pair at similarity 0.8 shares no band once in 20 million times
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -133,13 +134,13 @@ def _overlooked(crowded: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     return _compared(pairs, sets, percent)
 
 
-def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id among the near
-    duplicates that links reach) and ``kept`` (true for that one document)."""
-    sets = docs.select("doc_id", shingle_set("text", shingle).alias("shingles"))
+def _groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``near_duplicates`` of documents with unique ids."""
+    with_sets = lambda df: df.select("doc_id", shingle_set("text", shingle).alias("shingles"))
+    sets = with_sets(docs)
     keyed = sets.select("*", F.xxhash64(F.array_sort("shingles")).alias("same")).mapInArrow(
         _bands, "doc_id long, n_shingles long, same long, bands array<long>")
-    keyed = reliable_checkpoint(keyed)
+    keyed = stored(keyed)
 
     # Equal sets need one member in the buckets only.
     full = keyed.where("n_shingles > 0")
@@ -148,14 +149,15 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) ->
     buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     ends = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                                          F.count("*").alias("members")).where("low < high")
-    met = reliable_checkpoint(buckets.join(ends, "bucket"))
+    met = stored(buckets.join(ends, "bucket"))
     stars = met.select("doc_id", F.explode(F.array("low", "high")).alias("center"))
-    stars = reliable_checkpoint(stars.where("doc_id != center").select(
+    stars = stored(stars.where("doc_id != center").select(
         F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct())
-    wanted = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    candidates = reliable_checkpoint(sets.join(wanted, "doc_id", "left_semi"))
+    # A text takes less room than its shingles, so these are made after the documents without a candidate are gone.
+    wanted = stored(stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    candidates = stored(with_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")))
     groups = connected_components(_compared(stars, candidates, percent))
-    overlooked = reliable_checkpoint(_overlooked(met.where("members > 2"), candidates, groups, percent))
+    overlooked = stored(_overlooked(met.where("members > 2"), candidates, groups, percent))
     if not overlooked.isEmpty():
         groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(overlooked))
 
@@ -166,10 +168,25 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) ->
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id among the near
+    duplicates that links reach) and ``kept`` (true for that one document).
+
+    ``shingle`` is the number of words in a shingle (5), ``percent`` the least share
+    of two sets' union that both must hold (80)."""
+    if has_own_ids(docs):
+        return _groups(docs, **options)
+    rows = numbered(docs.select("doc_id", "text"))
+    groups = _groups(rows.select(F.col("row_id").alias("doc_id"), "row.text"), **options).withColumnRenamed("doc_id", "row_id")
+    named = lambda key, name: rows.select(F.col("row_id").alias(key), F.col("row.doc_id").alias(name))
+    return (groups.withColumnRenamed("component_id", "first_row").join(named("row_id", "doc_id"), "row_id")
+            .join(named("first_row", "component_id"), "first_row").select("doc_id", "n_shingles", "component_id", "kept"))
+
+
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One document of each group of near duplicates, with its columns as they were;
     rows with equal or NULL ids are documents of their own."""
     rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), F.col("row.text").alias("text")), **options)
-    gone = groups.where("not kept").select(F.col("doc_id").alias("gone_id"))
+    groups = _groups(rows.select(F.col("row_id").alias("doc_id"), F.col("row.text").alias("text")), **options)
+    gone = stored(groups.where("not kept").select(F.col("doc_id").alias("gone_id")))
     return rows.join(gone, F.col("row_id") == F.col("gone_id"), "left_anti").select("row.*")

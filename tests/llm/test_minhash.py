@@ -65,6 +65,9 @@ def test_one_row_stays_where_ids_are_equal_or_missing(spark):
             (None, "a text without any id"), (None, "a text without any id"), (None, "the same words in both rows")]
     left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4).collect()
     assert sorted(r["text"] for r in left) == sorted({text for _, text in rows})
+    listed = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in listed) == [
+        (0, 0, False), (0, 0, True), (0, 0, True), (7, 0, False), (7, 0, False), (7, 7, True)]
 
 
 def test_empty_table(no_documents):
