@@ -12,13 +12,22 @@ NOTICES = [
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("CC-BY-4.0", "Licensed under Creative Commons Attribution CC BY 4.0"),
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Licensed under Creative Commons Attribution ShareAlike CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
     ("CC-BY-NC-4.0", "Licensed under Creative Commons Attribution NonCommercial CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("EPL-1.0", "Eclipse Public License, version 1.0"),
+    ("EPL-2.0", "Licensed under the Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"),
+    ("EUPL-1.2", "European Union Public Licence, version 1.2"),
     ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
     ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("ISC", "ISC License"),
     ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
@@ -30,6 +39,8 @@ NOTICES = [
     ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "Subject to the terms of the Mozilla Public License, version 2.0"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "The Unlicense"),
+    ("Zlib", "zlib License"),
 ]
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the

@@ -75,3 +75,19 @@ copyright notice and this permission notice appear in all copies."""
     files = spark.createDataFrame(list(texts.items()), "path string, expected string").selectExpr("path", "path AS text")
     found = {r["path"]: r["license"] for r in own_licenses(files).collect()}
     assert {text: found.get(text) for text in texts} == texts
+
+
+def test_licenses_with_similar_names(spark):
+    texts = {
+        "Creative Commons Attribution-ShareAlike 4.0 International Public License": "CC-BY-SA-4.0",
+        "Creative Commons Attribution 4.0 International Public License": "CC-BY-4.0",
+        "# This work is licensed under Creative Commons Attribution-NonCommercial 4.0": "CC-BY-NC-4.0",
+        "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "// Licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under the Eclipse Public License 2.0": "EPL-2.0", "Eclipse Public License - v 1.0": "EPL-1.0",
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0", "zlib License": "Zlib", "The Unlicense": "Unlicense",
+        "Boost Software License - Version 1.0 - August 17th, 2003": "BSL-1.0", "EUROPEAN UNION PUBLIC LICENCE v. 1.2": "EUPL-1.2",
+        "MIT License": "MIT", "ISC License": "ISC"}
+    files = spark.createDataFrame([(text,) for text in texts], "path string").selectExpr("path", "path AS text")
+    found = {r["path"]: r["license"] for r in own_licenses(files).collect()}
+    assert {text: found.get(text) for text in texts} == texts
