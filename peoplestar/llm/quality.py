@@ -46,19 +46,23 @@ def repeated_words(tokens: Column, window: int = 8) -> Column:
     return F.when(F.size(tokens) > window, let(window_hashes(tokens, window), count)).otherwise(F.lit(0)).cast("long")
 
 
-def common_words(docs: DataFrame, *, text: str = "text", lang: str = "lang", count: int = N_COMMON) -> DataFrame:
-    """``ref_lang`` and ``common``: the ``count`` words of letters that most documents of each language hold."""
-    held = docs.select(F.coalesce(lang, F.lit("")).alias("ref_lang"), F.explode(F.array_distinct(words(whole(text)))).alias("word"))
+def common_words(docs: DataFrame, *, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``ref_lang`` and ``common``: the words of letters that most documents of each language hold."""
+    held = docs.select(F.coalesce(lang, F.lit("")).alias("ref_lang"), F.explode(F.array_distinct(F.split(whole(text), " "))).alias("word"))
     found = held.groupBy("ref_lang", "word").agg(F.count("*").alias("documents")).where(F.col("word").rlike(r"^\p{L}+$"))
     place = F.row_number().over(Window.partitionBy("ref_lang").orderBy(F.desc("documents"), "word"))
-    first = found.withColumn("place", place).where(F.col("place") <= count)
+    first = found.withColumn("place", place).where(F.col("place") <= N_COMMON)
     return first.groupBy("ref_lang").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("common"))
 
 
 def _usage(text: Column, gaps: Column, common: Column) -> Column:
     """How often each common word stands between spaces, then about how many other words there are."""
-    left = lambda w: F.octet_length(F.replace(text, F.concat(F.lit(" "), w, F.lit(" ")), F.lit(" ")))
-    found = F.transform(common, lambda w: (F.octet_length(text) - left(w)) / (F.octet_length(w) + 1))
+    def count(w: Column) -> Column:
+        left = F.replace(text, F.concat(F.lit(" "), w, F.lit(" ")), F.lit(" "))
+        return (F.octet_length(text) - F.octet_length(left)) / (F.octet_length(w) + 1)
+
+    # One expression a word, since these are compiled and the body of an array function is not.
+    found = F.filter(F.array(*[count(F.get(common, F.lit(i))) for i in range(N_COMMON)]), lambda x: x.isNotNull())
     return let(found, lambda c: F.concat(c, F.array(F.greatest(
         gaps - F.aggregate(c, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))))
 
