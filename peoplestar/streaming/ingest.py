@@ -35,7 +35,7 @@ from ..sources.tables import read_table, schema_of, table_path
 from ..plans.changes import REVIEW_FACT_COLUMNS, add_projects, new_dimension_projects, review_fact_batch, unknown_lookup
 from ..plans.operational import load_staging_employees
 from ..plans.warehouse import LOOKUPS, TRACKED_SNAPSHOT, TRACKED_UPDATES, Warehouse
-from .versions import NONE, OUTPUT, VersionProcessor
+from .versions import GROUP, NONE, OUTPUT, GroupProcessor
 
 BATCH_COL = "batch_id"
 
@@ -293,18 +293,20 @@ def apply_changes_stream(spark: SparkSession, source_dir: str, out_dir: str, as_
     none = F.lit(NONE)
     values = lambda columns: F.array(*[F.coalesce(F.col(c).cast("long"), none) if c in columns else none for c in TRACKED_SNAPSHOT])
     changes, reason = unknown_lookup(wh, file_stream(spark, source_dir, "employee_change", max_files), tracked)
+    group = F.floor(F.col("employee_number") / GROUP).alias("group")
     changes = changes.select(
-        "employee_number", "change_id", F.unix_date(F.coalesce("effective_date", F.to_date(F.lit(as_of)))).cast("long").alias("day"),
-        values(tracked).alias("changed"), reason.alias("reason"))
-    current = wh.current.select("employee_number", F.coalesce(F.unix_date("effective_start_date").cast("long"), none).alias("start"),
-                                values(TRACKED_SNAPSHOT).alias("values_before"))
-    updates = changes.groupBy("employee_number").transformWithState(
-        VersionProcessor(), OUTPUT, "Update", "None", current.groupBy("employee_number"))
+        group, F.coalesce("employee_number", none).alias("employee_number"), "change_id", reason.alias("reason"),
+        F.unix_date(F.coalesce("effective_date", F.to_date(F.lit(as_of)))).cast("long").alias("day"),
+        *[values(tracked)[i].alias(c) for i, c in enumerate(TRACKED_SNAPSHOT)])
+    start = F.coalesce(F.unix_date("effective_start_date").cast("long"), none)
+    person = F.concat(F.array(F.col("employee_number"), start), values(TRACKED_SNAPSHOT))
+    current = wh.current.where("employee_number IS NOT NULL").groupBy(group).agg(F.flatten(F.collect_list(person)).alias("people"))
+    updates = changes.groupBy("group").transformWithStateInPandas(GroupProcessor(len(TRACKED_SNAPSHOT)), OUTPUT, "Update", "None", current.groupBy("group"))
     schema = StructType.fromDDL("employee_number long, version_no int, removed boolean, start int, end int, values array<int>")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.where("reason IS NULL").select(schema.names), out_dir, batch_id)
-        _write_side(batch.where("reason IS NOT NULL").select("change_id", "employee_number", "reason"), out_dir, "rejects", batch_id)
+        _write_side(batch.where("reason IS NOT NULL").select("change_id", F.nullif("employee_number", none).alias("employee_number"), "reason"), out_dir, "rejects", batch_id)
 
     with session_settings(spark, STATE_STORE):
         run_stream(updates, handle, f"{out_dir.rstrip('/')}/_checkpoint")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 from pyspark.sql import Row
 
 from peoplestar.streaming import versions
-from peoplestar.streaming.versions import NONE, VersionProcessor, follow
+from peoplestar.streaming.versions import NONE, GroupProcessor, VersionProcessor, follow
 
 
 class _Value:
@@ -66,3 +67,30 @@ def test_changes_of_unknown_people_are_rejected():
     change = Row("change_id", "day", "changed", "reason")
     out = list(processor.handleInputRows((7,), iter([change(1, 5, [1], None), change(1, 5, [1], None), change(2, 5, [9], "unknown_department")]), None))
     assert [(r.change_id, r.reason) for r in out] == [(1, "unknown_employee"), (2, "unknown_employee")]
+
+
+def test_employees_of_a_group_share_one_read_and_write_of_the_store(monkeypatch):
+    monkeypatch.setattr(versions, "LARGE", 200)
+    monkeypatch.setattr(versions, "BLOCK", 16)
+    rng, feeds = random.Random(5), {}
+    processor = GroupProcessor(2)
+    processor.init(_Handle())
+    processor.handleInitialState((0,), pd.DataFrame({"people": [[n for number in range(50) for n in (number, 10, 1, 2)]]}), None)
+    uses = []
+    for name in ("get", "update"):
+        monkeypatch.setattr(processor.people, name, lambda *a, name=name, use=getattr(processor.people, name): (uses.append(name), use(*a))[1])
+    rows = {}
+    for batch in range(3):
+        new = [(rng.choice([0, rng.randrange(51)]), i, None, rng.randint(0, 99), rng.choice([NONE, 1, 2]), rng.choice([NONE, 3])) for i in range(batch, 900, 3)]
+        for number, i, _, *change in new:
+            feeds.setdefault(number, []).append([i, *change])
+        frame = pd.DataFrame(new, columns=["employee_number", "change_id", "reason", "day", "a", "b"]).astype({"reason": object})
+        for out in processor.handleInputRows((0,), iter([frame[:100], frame[100:]]), None):
+            rows |= {(r.employee_number, r.version_no): r for r in out.itertuples() if r.reason is None}
+            assert {r.reason for r in out.itertuples() if r.employee_number == 50} <= {"unknown_employee"}
+    assert uses == ["get", "update"] * 3
+    assert processor.large  # the blocks with many changes
+    expected = {(number, v[0]): (v[1], v[2:]) for number in range(50)
+                for v in [[1, 10, 1, 2], *follow([1, 10, 1, 2], sorted(feeds[number]))]}
+    assert {key: (r.start, r[6]) for key, r in rows.items() if not r.removed} == {
+        key: v for key, v in expected.items() if (key[0], 2) in expected}
