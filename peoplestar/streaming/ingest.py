@@ -204,21 +204,12 @@ def new_employee_versions(loaded: DataFrame, lookups: dict[str, DataFrame], as_o
                             "effective_end_date": F.lit(None).cast("date"), "is_current": F.lit(1)})
 
 
-def first_read_step(columns: list[str]):
-    """Per employee number, for ``applyInPandasWithState``: emit the first row
-    read (file path, then row index) the first time the number is seen, and
-    nothing afterwards."""
-    import pandas as pd
-
-    def step(key, batches, state):
-        if state.exists:
-            yield pd.DataFrame(columns=columns)
-            return
-        rows = pd.concat(list(batches)).sort_values(["_file", "_row"])
-        state.update((True,))
-        yield rows.iloc[:1][columns]
-
-    return step
+def first_read(rows: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The first row read (file path, then row index) of each employee number that isn't in ``inserted``."""
+    columns = [c for c in rows.columns if c not in ("_file", "_row")]
+    first = rows.groupBy("employee_number").agg(F.min_by(F.struct(*columns), F.struct("_file", "_row")).alias("first")).select("first.*")
+    before = inserted.select(F.col("employee_number").alias("_inserted"))
+    return first.join(before, F.col("employee_number").eqNullSafe(F.col("_inserted")), "left_anti")
 
 
 def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh: Warehouse | None = None,
@@ -226,34 +217,29 @@ def ingest_new_employees(spark: SparkSession, source_dir: str, out_dir: str, wh:
     """Stream the HR extract; insert people whose number is in neither the
     employee table nor an earlier insert (first row read wins), opening one
     current dimension version and one snapshot fact row per new employee.
-    Inserted numbers are remembered in the stream's state (checkpointed). Versions
-    and facts share keys, which go on from ``wh``'s and the batches before."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
+    Versions and facts share keys, which go on from ``wh``'s and the batches before."""
     wh = wh or Warehouse(spark, source_dir)
     lookups = wh.lookups
     known = wh.src.employee.select("employee_number").distinct()
     last_key = max_key(wh.versions, "employee_key").first()[0] if wh.keys else 0
     empty = load_staging_employees(spark.createDataFrame([], schema_of("employee_staging")), lookups)
     schema = _with_batch(empty.schema)
-    columns = empty.columns
     stream = file_stream(spark, source_dir, "employee_staging", max_files).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     loaded = load_staging_employees(stream, lookups).join(known, "employee_number", "left_anti")
-    first = loaded.groupBy("employee_number").applyInPandasWithState(
-        first_read_step(columns), empty.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_dir, batch_id)
+        before = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) < batch_id)
+        earlier = before.count()
+        _write_batch(first_read(batch, before).select(*empty.columns), out_dir, batch_id)
         inserted = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
-        earlier = read_batches(spark, out_dir, schema).where(F.col(BATCH_COL) < batch_id).count()
         opened = with_surrogate_key(new_employee_versions(inserted, lookups, as_of), ["employee_number"], "employee_key",
                                     last_key + earlier)
         _write_side(opened, out_dir, "dim_employee", batch_id)
         _write_side(opened.withColumn("date_key", date_key("effective_start_date")), out_dir, "fact_employee",
                     batch_id)
 
-    run_stream(first, handle, f"{out_dir.rstrip('/')}/_checkpoint")
+    run_stream(loaded, handle, f"{out_dir.rstrip('/')}/_checkpoint")
     return read_batches(spark, out_dir, schema)
 
 

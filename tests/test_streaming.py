@@ -137,3 +137,11 @@ def test_project_load_after_events_in_any_order(spark, odd_dir, scratch_dir):
         team = [(number, share) for project, number, share in members if project == r["project_id"]]
         expected.append((r["project_id"], len(team), sum(share for _, share in team), sum(whole[n] > 100 for n, _ in team)))
     assert rows_of(found, *found.columns) == sorted(expected, key=repr)
+
+
+def test_first_row_read_of_each_new_number_counts(spark):
+    rows = spark.createDataFrame([(1, "b", "f2", 0), (1, "a", "f1", 7), (1, "c", "f1", 9), (2, "d", "f1", 1), (None, "e", "f1", 2)],
+                                 "employee_number long, last_name string, _file string, _row long")
+    found = ingest.first_read(rows, rows.where("employee_number = 2"))
+    assert rows_of(found, *found.columns) == sorted([(1, "a"), (None, "e")], key=repr)
+    assert ingest.first_read(rows, rows).isEmpty()
