@@ -7,6 +7,8 @@ import bisect
 import pytest
 
 from peoplestar import jobs
+from peoplestar.plans import search_index
+from peoplestar.sources import buckets
 from peoplestar.sources.tables import read_table
 
 from .builders import rows_of
@@ -70,6 +72,15 @@ def test_indexed_search_equals_the_full_scan(spark, odd_dir, scratch_dir):
         assert rows_of(indexed, *indexed.columns) == rows_of(scanned, *scanned.columns), term
 
 
+def test_index_lists_a_text_once_per_letter(spark, scratch_dir):
+    # a person made up for the test
+    person = spark.createDataFrame([(1, 7, "Abcd", "Ef", "abcd@x.yz")], "employee_id long, employee_number long, first_name string, last_name string, email string")
+    search_index.build(person, scratch_dir)
+    found = [r["letters"] for r in buckets.read(spark, scratch_dir, "letters").collect()]
+    texts = ["abcd", "ef", "abcd ef", "abcd@x.yz"]
+    assert sorted(found) == sorted({"#7", *(text[i:i + 3] for text in texts for i in range(len(text)))})
+
+
 def test_attrition_model_after_an_observed_write(spark, small_dir):
     from peoplestar.sources.files import stage_table
     stage_table(read_table(spark, small_dir, "department"), jobs.output_root(spark, "observed"), "department", counts={})
