@@ -13,13 +13,12 @@ if they had been applied one at a time in arrival order:
 * every version ends the day before the next one starts; the last is open.
 
 Every step is a prefix scan (last non-NULL value, running count, running
-maximum) per key. A single key may own a large share of all updates, so the
-scans do not run per key but per chunk: keys with more than ``chunk_rows``
-updates (found by one partial aggregation of the updates, a set bounded by
-total / ``chunk_rows``) are cut into arrival-ordered chunks of about
-``chunk_rows`` updates, every other key is one chunk. Chunks are scanned in
-parallel, and chunk summaries (one row per chunk) give every chunk the
-carry-in of the chunks before it and the first start of the chunk after it.
+maximum) per key, all over one shuffle of the rows by key. A single key may own a
+large share of all updates: keys with more than ``chunk_rows`` updates (found by one
+partial aggregation, at most total / ``chunk_rows``) are cut into arrival-ordered
+chunks of about that many. Chunks are scanned in parallel, and chunk summaries (one
+row per chunk) give every chunk the carry-in of the chunks before it and the first
+start of the chunk after it.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ _BEFORE = (Window.unboundedPreceding, -1)
 
 def apply_partial_updates(current: DataFrame, updates: DataFrame, *, key: str, seq: str, date: str,
                           tracked: list[str], as_of: str, carry: list[str] | None = None,
-                          start: str = START, chunk_rows: int = 1_000_000) -> DataFrame:
+                          start: str = START, chunk_rows: int = 100_000) -> DataFrame:
     """Versions of every key that received at least one real update.
 
     ``current``: one row per key with ``key``, ``tracked``, ``carry`` and
@@ -61,72 +60,81 @@ def apply_partial_updates(current: DataFrame, updates: DataFrame, *, key: str, s
                          *[F.lit(None).alias(f"_in_{c}") for c in carry])
     # The inputs are read once: every later branch scans this materialised copy.
     rows = reliable_checkpoint(base.unionByName(ups))
-    # Hot keys: more than chunk_rows updates. At most total / chunk_rows of them.
-    hot = (rows.where(F.col("_kind") == 1).groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_lo"), F.max("_o").alias("_hi"))
-           .where(F.col("_n") > chunk_rows)
-           .withColumn("_pieces", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("long")))
-    # A key that is not hot is one chunk (0). A hot key's current version is
-    # chunk 0 and its updates are cut into contiguous arrival ranges 1..pieces.
+    # Keys with more than chunk_rows updates: at most total / chunk_rows of them.
+    hot = reliable_checkpoint(
+        rows.where(F.col("_kind") == 1).groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_lo"), F.max("_o").alias("_hi"))
+        .where(F.col("_n") > chunk_rows)
+        .withColumn("_pieces", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("long")))
+    columns = [key, (F.col("_m") + 1).cast("int").alias("version_no"), *tracked, *carry, start, END, CURRENT,
+               F.col("_seq").alias("opened_by")]
+    if hot.isEmpty():
+        return _dated(_real(rows, [key], tracked, carry), [key], start).select(*columns)
+    whole = _dated(_real(rows.join(F.broadcast(hot.select(key)), key, "left_anti"), [key], tracked, carry), [key], start)
+    return whole.select(*columns).unionByName(_in_chunks(rows, hot, key, tracked, carry, start).select(*columns))
+
+
+def _real(rows: DataFrame, chunk: list[str], tracked: list[str], carry: list[str]) -> DataFrame:
+    """The rows that change something, with the state after each and their ``_rank`` in the
+    ``chunk``. ``_ci_`` columns, where there are any, hold the state before the chunk."""
+    order = Window.partitionBy(*chunk).orderBy("_o")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = [c for c in rows.columns if c.startswith("_ci_")]
+    before = lambda a: F.col(f"_ci_{a}") if carried else F.lit(None)
+    state = rows.select(
+        *chunk, "_kind", "_o", "_seq", "_date", *[f"_in_{a}" for a in tracked], *carried,
+        *[F.coalesce(F.last(f"_in_{a}", ignorenulls=True).over(upto), before(a)).alias(a) for a in tracked + carry],
+        (F.row_number().over(order) == 1).alias("_first"))
+    real = F.col("_kind") == 0
+    for a in tracked:
+        was = F.when(F.col("_first"), before(a)).otherwise(F.lag(a).over(order))
+        real = real | (F.col(f"_in_{a}").isNotNull() & ~F.col(f"_in_{a}").eqNullSafe(was))
+    kept = state.withColumn("_keep", real).where("_keep").select(*chunk, "_kind", "_o", "_seq", "_date", *tracked, *carry)
+    return kept.withColumn("_rank", F.row_number().over(order))
+
+
+def _dated(kept: DataFrame, chunk: list[str], start: str) -> DataFrame:
+    """The rows of keys with a real update, with their number ``_m`` (0 = the old version) and dates.
+    ``_ck``, ``_cr`` and ``_next_start``, where there are any, are what the other chunks add."""
+    order = Window.partitionBy(*chunk).orderBy("_o")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runmax = F.max(F.unix_date("_date") - F.col("_rank")).over(upto) + 1
+    m, following = F.col("_rank") - 1, F.lead(start).over(order)
+    if "_ck" in kept.columns:
+        m, runmax = F.col("_ck") + m, F.greatest(F.col("_cr"), runmax - F.col("_ck"))
+        following = F.coalesce(following, F.date_from_unix_date(F.col("_next_start")))
+    begin = F.when(F.col("_kind") == 0, F.col("_date")).otherwise(F.date_from_unix_date((m + runmax).cast("int")))
+    out = kept.withColumn("_m", m).withColumn(start, begin).withColumn("_following", following)
+    return (out.where("_m > 0 OR _following IS NOT NULL")
+            .withColumn(END, F.date_sub("_following", 1)).withColumn(CURRENT, F.when(F.col("_following").isNull(), 1).otherwise(0)))
+
+
+def _in_chunks(rows: DataFrame, hot: DataFrame, key: str, tracked: list[str], carry: list[str], start: str) -> DataFrame:
+    """The dated rows of the ``hot`` keys. Their current version is chunk 0 and their
+    updates are cut into contiguous arrival ranges 1..pieces."""
     share = (F.col("_o") - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo") + 1).cast("double")
     piece = F.floor(share * F.col("_pieces")).cast("long") + 1
-    ranged = (rows.join(F.broadcast(hot), key, "left")
-              .withColumn(_PID, F.when(F.col("_n").isNotNull() & (F.col("_kind") == 1), piece)
-                          .otherwise(F.lit(0).cast("long")))
+    ranged = (rows.join(F.broadcast(hot), key)
+              .withColumn(_PID, F.when(F.col("_kind") == 1, piece).otherwise(F.lit(0).cast("long")))
               .drop("_n", "_lo", "_hi", "_pieces"))
+    chunk, per_key = [_PID, key], Window.partitionBy(key).orderBy(_PID)
 
-    chunk = Window.partitionBy(_PID, key).orderBy("_o")
-    upto = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_key = Window.partitionBy(key).orderBy(_PID)
-
-    # 1. State: last non-NULL value per attribute, with the carry-in of earlier chunks.
-    last_in_chunk = ranged.groupBy(_PID, key).agg(
-        *[F.max_by(f"_in_{a}", F.when(F.col(f"_in_{a}").isNotNull(), F.col("_o"))).alias(f"_cl_{a}")
-          for a in scanned])
-    carry_state = last_in_chunk.select(
-        _PID, key, *[F.last(f"_cl_{a}", ignorenulls=True).over(per_key.rowsBetween(*_BEFORE)).alias(f"_ci_{a}")
-                     for a in scanned])
-    first_row = F.row_number().over(chunk) == 1
-    state = ranged.join(carry_state, [_PID, key], "left").select(
-        _PID, key, "_kind", "_o", "_seq", "_date", *[f"_in_{a}" for a in tracked],
-        *[F.coalesce(F.last(f"_in_{a}", ignorenulls=True).over(upto), F.col(f"_ci_{a}")).alias(a)
-          for a in scanned],
-        *[F.col(f"_ci_{a}") for a in tracked], first_row.alias("_first"))
-    real = F.lit(False)
-    for a in tracked:
-        before = F.when(F.col("_first"), F.col(f"_ci_{a}")).otherwise(F.lag(a).over(chunk))
-        real = real | (F.col(f"_in_{a}").isNotNull() & ~F.col(f"_in_{a}").eqNullSafe(before))
-    kept = (state.withColumn("_keep", (F.col("_kind") == 0) | ((F.col("_kind") == 1) & real))
-            .where("_keep").select(_PID, key, "_kind", "_o", "_seq", "_date", *scanned))
-
-    # 2. Version numbers and starts: running count and running max of (date - m), chunk by chunk.
+    # 1. The state before each chunk: the last non-NULL value per attribute of earlier ones.
+    last_in_chunk = ranged.groupBy(*chunk).agg(
+        *[F.max_by(f"_in_{a}", F.when(F.col(f"_in_{a}").isNotNull(), F.col("_o"))).alias(f"_cl_{a}") for a in tracked + carry])
+    state = last_in_chunk.select(
+        *chunk, *[F.last(f"_cl_{a}", ignorenulls=True).over(per_key.rowsBetween(*_BEFORE)).alias(f"_ci_{a}") for a in tracked + carry])
     # Both the chunk summaries and the final pass read the kept rows: materialise them once.
-    kept = reliable_checkpoint(kept.withColumn("_rank", F.row_number().over(chunk)))
-    local_shift = F.unix_date("_date") - F.col("_rank")
-    summary = kept.groupBy(_PID, key).agg(
-        F.count(F.lit(1)).alias("_kc"), F.max(local_shift).alias("_ms"),
-        F.min_by("_date", "_o").alias("_fd"))
+    kept = reliable_checkpoint(_real(ranged.join(F.broadcast(state), chunk), chunk, tracked, carry))
+
+    # 2. What each chunk's numbers and starts take from the others: running count and running max of (date - m).
+    summary = kept.groupBy(*chunk).agg(
+        F.count(F.lit(1)).alias("_kc"), F.max(F.unix_date("_date") - F.col("_rank")).alias("_ms"), F.min_by("_date", "_o").alias("_fd"))
     summary = summary.withColumn("_ck", F.coalesce(F.sum("_kc").over(per_key.rowsBetween(*_BEFORE)), F.lit(0)))
-    summary = summary.withColumn(
-        "_cr", F.max(F.col("_ms") - F.col("_ck") + 1).over(per_key.rowsBetween(*_BEFORE)))
-    summary = summary.withColumn("_first_start", F.col("_ck") + F.greatest(
-        F.col("_cr"), F.unix_date("_fd") - F.col("_ck")))
-    summary = summary.select(
-        _PID, key, "_ck", "_cr",
-        F.first("_first_start", ignorenulls=True).over(per_key.rowsBetween(1, Window.unboundedFollowing))
-        .alias("_next_start"),
-        F.sum("_kc").over(Window.partitionBy(key)).alias("_total"))
-    kept = kept.join(summary, [_PID, key])
-    m = F.col("_ck") + F.col("_rank") - 1
-    runmax = F.greatest(F.col("_cr"), F.max(local_shift).over(upto) - F.col("_ck") + 1)
-    begin = F.when(F.col("_kind") == 0, F.col("_date")).otherwise(F.date_from_unix_date(m + runmax))
-    kept = kept.withColumn("_m", m).withColumn(start, begin)
-    nxt = F.coalesce(F.lead(start).over(chunk), F.date_from_unix_date(F.col("_next_start")))
-    out = (kept.where(F.col("_total") >= 2)
-           .withColumn(END, F.date_sub(nxt, 1))
-           .withColumn(CURRENT, F.when(nxt.isNull(), 1).otherwise(0)))
-    return out.select(key, (F.col("_m") + 1).cast("int").alias("version_no"), *tracked, *carry,
-                      start, END, CURRENT, F.col("_seq").alias("opened_by"))
+    summary = summary.withColumn("_cr", F.max(F.col("_ms") - F.col("_ck") + 1).over(per_key.rowsBetween(*_BEFORE)))
+    summary = summary.withColumn("_first_start", F.col("_ck") + F.greatest(F.col("_cr"), F.unix_date("_fd") - F.col("_ck")))
+    following = F.first("_first_start", ignorenulls=True).over(per_key.rowsBetween(1, Window.unboundedFollowing))
+    return _dated(kept.join(F.broadcast(summary.select(*chunk, "_ck", "_cr", following.alias("_next_start"))), chunk), chunk, start)
 
 
 def refresh_from_snapshot(versions: DataFrame, snapshot: DataFrame, *, key: str, version_key: str,
