@@ -16,7 +16,7 @@ from ..operators.keys import max_key, with_surrogate_key
 from ..operators.upsert import insert_ignore
 from ..session import reliable_checkpoint
 from ..sources import buckets
-from ..sources.files import current_path, publish, read_published, stage_beside, stage_tables
+from ..sources.files import current_path, publish, read_published, stage_beside, stage_table, stage_tables
 from ..sources.tables import Sources
 from .changes import REVIEW_FACT_COLUMNS, add_reviews, onboard_employees, review_fact_batch, scd2_apply_changes
 from .warehouse import (LOOKUPS, TRACKED_SNAPSHOT, PublishedWarehouse, Warehouse, attach_lookup_names, calendar_rows,
@@ -64,10 +64,11 @@ def opened_versions(dim: DataFrame, versions: DataFrame, lookups: dict[str, Data
     changing = {*TRACKED_SNAPSHOT, "employee_key", "version_no", "effective_start_date", "effective_end_date", "is_current",
                 "history_id", *[name for _, name in LOOKUPS.values()]}
     lasting = dim.where("is_current = 1").select(F.col("version_no").alias("base_no"), *[c for c in dim.columns if c not in changing])
-    rows = versions.where("version_no > 1").join(lasting, "employee_number")
+    # Keys come first: only the few tracked columns are sorted for them.
+    keyed = with_surrogate_key(versions.where("version_no > 1"), ["employee_number", "version_no"], "employee_key", max_key(dim, "employee_key"))
+    rows = keyed.join(lasting, "employee_number")
     rows = rows.withColumn("version_no", (F.col("base_no") + F.col("version_no") - 1).cast("int")).drop("base_no")
-    keyed = with_surrogate_key(rows, ["employee_number", "version_no"], "employee_key", max_key(dim, "employee_key"))
-    return attach_lookup_names(keyed, lookups)
+    return attach_lookup_names(rows, lookups)
 
 
 def with_closed(rows: DataFrame, versions: DataFrame) -> DataFrame:
@@ -99,11 +100,12 @@ def updated_employees(employee: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def added_facts(wh: MaintainedWarehouse, opened: DataFrame) -> DataFrame:
-    """One employee fact row, dated on its start, for each opened version."""
+    """One employee fact row, dated on its start, for each opened version. Its key is as far
+    above the last published one as the version's key is above that of the dimension."""
     dims = {f"dim_{dim}": wh._table(f"dim_{dim}") for dim in LOOKUPS}
     rows = employee_facts(opened, dims, F.col("effective_start_date")).drop("employee_fact_key")
-    keyed = with_surrogate_key(rows, ["employee_key"], "employee_fact_key", max_key(wh._table("fact_employee"), "employee_fact_key"))
-    return keyed.select("employee_fact_key", *rows.columns)
+    last = max_key(wh._table("fact_employee"), "employee_fact_key").crossJoin(max_key(wh.versions, "employee_key").toDF("_version"))
+    return rows.crossJoin(F.broadcast(last)).select((F.col("_base") + F.col("employee_key") - F.col("_version")).alias("employee_fact_key"), *rows.columns)
 
 
 def extended_calendar(dim_date: DataFrame, days: Column, rows: DataFrame) -> DataFrame:
@@ -125,14 +127,18 @@ def apply_change_feed(wh: MaintainedWarehouse, as_of: str, tracked: list[str] |
     versions = reliable_checkpoint(applied["versions"].drop("opened_by"))
 
     dim = wh.versions
-    opened = reliable_checkpoint(opened_versions(dim, versions, wh.lookups))
-    dims = with_closed(dim, versions).unionByName(opened, allowMissingColumns=True)
+    # The opened versions are written once, as a part of the new dimension; the other tables read them there.
+    opened = opened_versions(dim, versions, wh.lookups)
+    added = stage_table(opened.select(*[(F.col(f.name) if f.name in opened.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                                        for f in dim.schema]), root, "dim_employee")
+    opened = wh.spark.read.schema(dim.schema).parquet(added)
     last_id = max_key(wh._table("employee_history"), "history_id")
     history = buckets.merged(wh.spark, root, "employee_history", "employee_number", HISTORY_BUCKETS, versions,
                              lambda rows: updated_history(rows, versions, last_id))
     days = extended_calendar(wh._table("dim_date"), F.col("effective_start_date"), opened)
-    staged = stage_tables({"dim_employee": dims, "dim_date": days, "employee": updated_employees(wh._table("employee"), versions),
+    staged = stage_tables({"dim_employee": with_closed(dim, versions), "dim_date": days, "employee": updated_employees(wh._table("employee"), versions),
                            "change_rejects": rejects}, root)
+    staged["dim_employee"] += f",{added}"
     publish(wh.spark, root, staged | {"employee_history": history, "fact_employee": wh.also(added_facts(wh, opened), "fact_employee"),
                                       "applied_change": wh.also(accepted, "applied_change")})
 
