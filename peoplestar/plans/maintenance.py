@@ -119,7 +119,7 @@ def apply_change_feed(wh: MaintainedWarehouse, as_of: str, tracked: list[str] |
     root = wh.warehouse_dir
     changes = wh.unused(wh.src.employee_change, "change_id", "applied_change")
     applied = scd2_apply_changes(wh, changes, as_of, tracked)
-    rejects = applied["rejects"]
+    rejects = reliable_checkpoint(applied["rejects"])
     accepted = changes.select("change_id").distinct().join(rejects.select("change_id"), "change_id", "left_anti")
     accepted = reliable_checkpoint(accepted)
     if accepted.isEmpty():
