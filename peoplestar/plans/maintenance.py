@@ -181,13 +181,16 @@ def attributed_again(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Review facts with the version of ``dim`` that each belongs to by its date: the last valid one,
     else the last one without a start that had not ended, else the last of all."""
     level = 1 << 40
-    number, open_end = F.col("version_no").cast("long"), F.lit(None).cast("int")
-    span = lambda start, end, rank: F.struct(start.alias("start"), end.alias("end"), rank.alias("rank"))
-    start, end = F.unix_date("effective_start_date"), F.unix_date("effective_end_date")
-    spans = dim.select(F.col("employee_number").alias("key"), F.explode(F.array(
-        span(start, end, number + F.when(start.isNull(), level).otherwise(2 * level)), span(open_end, open_end, number))).alias("span"))
     dated = facts.withColumn("reviewed_on", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
-    found = attribute_by_timeline(dated, timeline(spans.select("key", "span.*")), key="employee_number", event_date="reviewed_on", rank="rank")
+    # A version that lies outside the days of all reviews is valid on none; an employee may have very many of them.
+    days = dated.agg(F.unix_date(F.min("reviewed_on")).alias("first"), F.unix_date(F.max("reviewed_on")).alias("last"))
+    start, end = F.unix_date("effective_start_date"), F.unix_date("effective_end_date")
+    rank = F.col("version_no").cast("long") + F.when(start.isNull(), level).otherwise(2 * level)
+    valid = dim.select(F.col("employee_number").alias("key"), start.alias("start"), end.alias("end"), rank.alias("rank"))
+    valid = valid.join(F.broadcast(days), F.coalesce(F.col("start") <= F.col("last"), F.lit(True)) & F.coalesce(F.col("end") >= F.col("first"), F.lit(True)))
+    latest = dim.groupBy(F.col("employee_number").alias("key")).agg(F.max("version_no").cast("long").alias("rank"))
+    spans = valid.drop("first", "last").unionByName(latest, allowMissingColumns=True)
+    found = attribute_by_timeline(dated, timeline(spans), key="employee_number", event_date="reviewed_on", rank="rank")
     versions = dim.select("employee_number", "version_no", "employee_key", F.col("department_id").alias("version_department_id"),
                           "job_level", "monthly_income", F.col("is_current").alias("version_is_current"))
     changing = ["version_no", "employee_key", "version_is_current", "reviewed_on", "previous_department_id"]
@@ -201,7 +204,8 @@ def correct_review_fact(wh: MaintainedWarehouse, first: Warehouse) -> None:
     if current_path(wh.spark, wh.warehouse_dir, "fact_review"):
         facts = wh._table("fact_review")
     else:
-        facts = first.review_facts().select("review_id", *REVIEW_FACT_COLUMNS[1:], F.monotonically_increasing_id().alias("review_fact_key"))
+        facts = reliable_checkpoint(
+            first.review_facts().select("review_id", *REVIEW_FACT_COLUMNS[1:], F.monotonically_increasing_id().alias("review_fact_key")))
     publish(wh.spark, wh.warehouse_dir, stage_tables({"fact_review": attributed_again(facts, wh.versions)}, wh.warehouse_dir))
 
 

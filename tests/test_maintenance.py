@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from peoplestar import jobs
+from peoplestar.operators.asof import timeline
+from peoplestar.plans import maintenance
 from peoplestar.plans.maintenance import updated_history
-from peoplestar.sources.files import read_published
+from peoplestar.sources.files import current_path, read_published
 from peoplestar.sources.tables import read_table
 
 from .builders import D, rows_of
@@ -74,6 +76,25 @@ def test_each_added_fact_points_at_its_version(spark, applied):
     assert all(r["performance_rating"] == first[r["employee_number"]]["performance_rating"] for r in facts)
 
 
+def test_opened_versions_are_a_part_of_their_own(spark, applied):
+    _, folder, versions = applied
+    parts = current_path(spark, folder, "dim_employee").split(",")
+    assert spark.read.parquet(parts[1]).count() == len([v for v in versions if v["version_no"] > 1])
+
+
+def test_versions_after_all_reviews_are_not_swept(spark, monkeypatch):
+    swept = []
+    monkeypatch.setattr(maintenance, "timeline", lambda spans: swept.append(spans.count()) or timeline(spans))
+    later = [(1, n, n, D("2030-01-01"), D("2030-01-01"), 0) for n in range(3, 300)]
+    dim = spark.createDataFrame([(1, 1, 1, D("2023-01-01"), D("2024-12-31"), 0), (1, 2, 2, D("2025-01-01"), D("2029-12-31"), 0), *later],
+                                "employee_number long, version_no int, department_id int, effective_start_date date, effective_end_date date, "
+                                "is_current int").selectExpr("*", "version_no AS employee_key", "1 AS job_level", "1 AS monthly_income")
+    facts = spark.createDataFrame([(1, 1, 20240505, 9), (2, 1, 20250505, 9), (3, 1, 20220101, 9)],
+                                  "review_id long, employee_number long, date_key int, version_department_id int")
+    assert rows_of(maintenance.attributed_again(facts, dim), "review_id", "version_no") == [(1, 1), (2, 2), (3, 299)]
+    assert swept == [3]
+
+
 def test_two_runs_equal_one_and_a_third_changes_nothing(spark, small_dir, scratch_dir):
     source, folder = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "warehouse")
     for t in TABLES:
