@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import max_key, with_surrogate_key
+from ..session import reliable_checkpoint
 from ..sources.tables import Sources
 from .changes import scd2_snapshot_refresh
 from .warehouse import LOOKUPS, TABLE_NAMES, TRACKED_SNAPSHOT, VERSION_COLUMNS, Warehouse, attach_lookup_names
@@ -31,12 +32,12 @@ class RefreshedWarehouse(Warehouse):
 
     def keyed_versions(self) -> DataFrame:
         before, same = self.versions, ["employee_number", "version_no"]
-        after, _ = scd2_snapshot_refresh(self, self.src.employee, self.snapshot_date)
+        after = reliable_checkpoint(scd2_snapshot_refresh(self, self.src.employee, self.snapshot_date)[0])
         names = [name for _, name in LOOKUPS.values()]
         kept = before.drop(*TRACKED_SNAPSHOT, *VERSION_COLUMNS, *names).join(after, same)
-        opened = (after.join(before.select(*same), same, "left_anti")
-                  .join(self.clean.drop("employee_id", "email", *TRACKED_SNAPSHOT), "employee_number"))
-        opened = with_surrogate_key(opened, same, "employee_key", max_key(before, "employee_key"))
+        # Keys come first: only the few tracked columns are sorted for them.
+        opened = with_surrogate_key(after.join(before.select(*same), same, "left_anti"), same, "employee_key", max_key(before, "employee_key"))
+        opened = opened.join(self.clean.drop("employee_id", "email", *TRACKED_SNAPSHOT), "employee_number")
         return attach_lookup_names(kept.unionByName(opened, allowMissingColumns=True), self.lookups).select(before.columns)
 
     @cached_property
