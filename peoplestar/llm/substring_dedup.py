@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .text import numbered, whole
@@ -41,7 +41,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows of each segment of ``text``."""
+    """Anchor hash, first window and number of windows of each segment of ``text``.
+
+    40 bits of the hash are kept: other anchors that share them only meet in the index for nothing."""
     if len(text) < length:
         return (np.empty(0, np.uint64),) * 3
     raw = np.frombuffer(text + bytes(8), np.uint8)
@@ -57,28 +59,36 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         least = np.minimum(least[:reach - width], least[width - reach:])
     place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return anchors[place[starts]], starts, np.diff(np.append(starts, len(place)))
+    return anchors[place[starts]] & np.uint64(0xFFFFFFFFFF), starts, np.diff(np.append(starts, len(place)))
 
 
-def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Start of every suffix in lexicographic order. A suffix ends with its segment,
-    ``left`` symbols on; equal ones keep their order."""
+def suffix_order(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """Start of every suffix in lexicographic order, and (length, ranks of the suffixes by as many
+    symbols) for doubling lengths. A suffix ends with its segment, ``left`` symbols on; equal ones
+    keep their order."""
     n = len(text)
     key = np.zeros(n, np.uint64)
     for k in range(7):
         ahead = np.append(text[k:], np.zeros(k, text.dtype)).astype(np.uint64)
         key = (key << np.uint64(9)) | np.where(left > k, ahead, np.uint64(0))
-    known = 7
+    order, open_, known, levels = np.argsort(key), np.arange(n), 7, []
+    key, ranks = key[order], np.zeros(n, np.uint64)
     while True:
-        order = np.argsort(key)
-        ranks = np.empty(n, np.uint64)
-        ranks[order] = np.cumsum(np.append(True, key[order[1:]] != key[order[:-1]]))
-        if ranks[order[-1]] == n:
-            return order
+        # `open_` are the places in the order whose suffixes were sorted again, by `key`; a rank is the first place of equal ones, from 1
+        new = np.append(True, key[1:] != key[:-1])
+        ranks[order[open_]] = np.maximum.accumulate(np.where(new, open_, 0)).astype(np.uint64) + np.uint64(1)
+        levels.append((known, ranks.copy()))
+        open_ = open_[~(new & np.append(new[1:], True))]
+        if not len(open_):
+            return order, levels
+        again = order[open_]
         if known >= left.max():
-            return np.argsort((ranks << np.uint64(32)) | np.arange(n, dtype=np.uint64))
-        ahead = np.append(ranks[known:], np.zeros(min(known, n), np.uint64))[:n]
-        key = (ranks << np.uint64(32)) | np.where(left > known, ahead, np.uint64(0))
+            order[open_] = again[np.argsort((ranks[again] << np.uint64(32)) | again.astype(np.uint64))]
+            return order, levels
+        ahead = np.where(left[again] > known, ranks[np.minimum(again + known, n - 1)], np.uint64(0))
+        key = (ranks[again] << np.uint64(32)) | ahead
+        by_key = np.argsort(key)
+        order[open_], key = again[by_key], key[by_key]
         known *= 2
 
 
@@ -90,20 +100,17 @@ def repeats(parts: list[bytes], length: int) -> np.ndarray:
     text = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8).astype(np.uint16) + 1
     text[ends - 1] = 0
     left = np.repeat(ends, sizes) - np.arange(len(text))  # symbols to the end of the part, its end mark included
-    order = suffix_order(text, left)
+    order, levels = suffix_order(text, left)
     # the transform, in runs of equal symbols; an end mark is always a run of its own
     before = text[order - 1]
     head = np.append(True, (before[1:] != before[:-1]) | (before[1:] == 0))
     at, other = order[head][1:], order[np.flatnonzero(head)[1:] - 1]
-    # match lengths at the run ends: compared symbol by symbol as far as they agree
-    sampled, going = np.zeros(len(at), np.int64), np.arange(len(at))
-    for k in range(int(left.max())):
-        same = (text[np.minimum(at[going] + k, len(text) - 1)] == text[np.minimum(other[going] + k, len(text) - 1)]) \
-            & (left[at[going]] > k + 1) & (left[other[going]] > k + 1)
-        going = going[same]
-        if not len(going):
-            break
-        sampled[going] += 1
+    # match lengths at the run ends: by ranks in falling steps, then symbol by symbol; neither part's end mark counts
+    most, sampled = np.minimum(left[at], left[other]) - 1, np.zeros(len(at), np.int64)
+    for step, ranks in [*reversed(levels), *[(1, text)] * 6]:
+        same = (sampled < most) & (ranks[np.minimum(at + sampled, len(text) - 1)] == ranks[np.minimum(other + sampled, len(text) - 1)])
+        sampled[same] += step
+    sampled = np.minimum(sampled, most)
     # Samples belong to suffixes; the one before a suffix inside a run matches one symbol more.
     reach = np.full(len(text), -1, np.int64)
     reach[at] = at + sampled
@@ -122,11 +129,11 @@ def _anchors(length: int):
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [segments(t.as_py().encode(), length) for t in part.column(1)]
-                ids = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
-                key, first, windows = (np.concatenate(c) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.uint64).view(np.int64)), pa.array(ids), pa.array(first.astype(np.int32)),
-                                                  pa.array(windows.astype(np.int32))], ["anchor", "row_id", "first", "windows"])
+                keys = [segments(t.as_py().encode(), length)[0] for t in part.column(1)]
+                sizes = [len(k) for k in keys]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])),
+                     pa.array(np.concatenate(keys).view(np.int64))], ["row_id", "segment", "anchor"])
     return run
 
 
@@ -136,9 +143,9 @@ def _cut(length: int):
             for start in range(0, batch.num_rows, 500):
                 rows = []
                 for row in batch.slice(start, 500).to_pylist():
-                    text = row["text"].encode()
-                    rows += [(s["anchor"], row["row_id"], s["first"], text[s["first"]:s["first"] + s["windows"] + length - 1])
-                             for s in row["segments"]]
+                    text, wanted = row["text"].encode(), row["segments"]
+                    rows += [(anchor, row["row_id"], first, text[first:first + windows + length - 1])
+                             for anchor, first, windows in zip(*(c[wanted].tolist() for c in segments(text, length)))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                     ["anchor", "row_id", "first", "part"])
@@ -214,13 +221,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both joins below share one shuffle of the texts.
     texts = numbered(docs.select("doc_id", "text")).select("row_id", "row.doc_id", whole("row.text").alias("text"))
-    anchors = texts.select("row_id", "text").mapInArrow(_anchors(length), "anchor long, row_id long, first int, windows int").repartition(n, "anchor")
-    twice = anchors.groupBy("anchor").count().where("count > 1").select(F.col("anchor").alias("twice"))
-    wanted = (anchors.join(twice, F.col("anchor") == F.col("twice")).groupBy("row_id")
-              .agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("segments")))
+    anchors = texts.select("row_id", "text").mapInArrow(_anchors(length), "row_id long, segment int, anchor long").repartition(n, "anchor")
+    twice = anchors.withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("count > 1")
+    # Lists are made after the shuffle: before it they would hold one entry each, and take more room than plain rows.
+    wanted = twice.select("row_id", "segment").repartition("row_id").groupBy("row_id").agg(F.collect_list("segment").alias("segments"))
     parts = texts.join(wanted, "row_id").mapInArrow(_cut(length), "anchor long, row_id long, first int, part binary")
     spans = (parts.repartition(n, "anchor").sortWithinPartitions("anchor", "row_id", "first")
              .mapInArrow(_mark(length), "row_id long, start int, end int"))
-    found = spans.groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = spans.repartition("row_id").groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(found, "row_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,end:int>>")

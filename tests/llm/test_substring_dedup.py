@@ -59,3 +59,9 @@ def test_index_marks_all_but_the_first_of_equal_windows():
 
 def test_empty_table(no_documents):
     assert remove_repeats(no_documents).count() == 0
+
+
+def test_anchors_are_computed_and_shuffled_once(documents):
+    plan = remove_repeats(documents)._jdf.queryExecution().executedPlan().toString()
+    # one pass each to find the anchors, cut out the segments, index them and remove what repeats
+    assert plan.count("MapInArrow") == 4, plan
