@@ -1,8 +1,9 @@
 """Workforce planning: month-end figures per department.
 
-Versions and assignments are intervals. Each interval is expanded to the month
-ends it covers (a few dozen at most), so a month's figures come from plain
-aggregations and never from a join of every employee with every month.
+Versions and assignments are intervals. Assignments are expanded to the month
+ends they cover (a few dozen at most). Versions are counted by the first and last
+month they stand for, and only these counts are expanded, so that no employee
+takes a row for every month.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from .warehouse import Warehouse
 MONTHS = ("2023-01-01", "2025-12-01")
 
 
-def month_ends(months: tuple[str, str], earlier: int = 0) -> Column:
-    """Array of the last days of ``months``, starting ``earlier`` months before."""
+def month_ends(months: tuple[str, str]) -> Column:
+    """Array of the last days of ``months``."""
     first, last = (F.to_date(F.lit(m)) for m in months)
-    starts = F.sequence(F.add_months(first, -earlier), last, F.expr("interval 1 month"))
+    starts = F.sequence(first, last, F.expr("interval 1 month"))
     return F.transform(starts, lambda m: F.last_day(m))
 
 
@@ -30,6 +31,31 @@ def _covered(days: Column, start: Column, end: Column) -> Column:
     return F.filter(days, lambda d: (start.isNull() | (start <= d)) & (end.isNull() | (d <= end)))
 
 
+#: Months that are marked together, one bit each.
+_STRETCH = 60
+
+
+def _standing(versions: DataFrame, order: list[Column]) -> DataFrame:
+    """``versions`` with the runs of months, ``first`` to ``last``, for which each is the one of its
+    employee that counts: of those covering a month, the first in ``order``."""
+    bit = lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n)
+    has = lambda bits, n: (n >= 0) & (F.call_function("shiftright", bits, F.greatest(n, F.lit(0))).bitwiseAND(F.lit(1)) == 1)
+    base = F.col("stretch") * _STRETCH
+    parts = (versions.withColumn("stretch", F.explode(F.sequence(*[F.floor(F.col(c) / _STRETCH).cast("int") for c in ("first", "last")])))
+             .withColumn("first", F.greatest("first", base) - base).withColumn("last", F.least("last", base + _STRETCH - 1) - base)
+             .withColumn("covered", bit(F.col("last") + 1) - bit(F.col("first"))))
+    before = Window.partitionBy("employee_number", "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.bit_or("covered").over(before), F.lit(0).cast("long"))
+    own = (parts.repartition("employee_number").withColumn("own", F.col("covered").bitwiseAND(F.bitwise_not(taken)))
+           .where("own != 0"))
+    months = F.sequence("first", "last")
+    edges = lambda step: F.filter(months, lambda n: has(F.col("own"), n) & ~has(F.col("own"), n + step))
+    runs = (F.when(F.col("own") == F.col("covered"), F.array(F.struct(F.col("first").alias("a"), F.col("last").alias("b"))))
+            .otherwise(F.arrays_zip(edges(-1).alias("a"), edges(1).alias("b"))))
+    return (own.withColumn("run", F.explode(runs)).withColumn("first", base + F.col("run.a"))
+            .withColumn("last", base + F.col("run.b")).drop("run", "own", "covered", "stretch"))
+
+
 def workforce_by_month(wh: Warehouse, changes: DataFrame, as_of: str,
                        months: tuple[str, str] = MONTHS) -> DataFrame:
     """Headcount, payroll and transfers per department at each month end.
@@ -40,24 +66,29 @@ def workforce_by_month(wh: Warehouse, changes: DataFrame, as_of: str,
     columns = ["employee_number", "version_no", "department_id", "monthly_income", "effective_start_date",
                "effective_end_date"]
     applied = scd2_apply_changes(wh, changes, as_of)["versions"].select(*columns)
-    untouched = wh.current.select(*columns).join(applied.where("version_no = 1").select("employee_number"),
-                                                 "employee_number", "left_anti")
-    closed = wh.versions.where("is_current = 0").select(*columns)
-    versions = (closed.withColumn("_later", F.lit(0))
-                .unionByName(applied.unionByName(untouched).withColumn("_later", F.lit(1))))
-    days = _covered(month_ends(months, earlier=1), F.col("effective_start_date"), F.col("effective_end_date"))
-    counted = (versions.withColumn("month_end", F.explode(days)).groupBy("employee_number", "month_end")
-               .agg(F.max_by(F.struct("department_id", "monthly_income"),
-                             F.struct(F.col("effective_start_date").isNotNull(), "_later", "version_no")).alias("v"))
-               .select("employee_number", "month_end", "v.*"))
-    by_month = Window.partitionBy("employee_number").orderBy("month_end")  # one row a month
-    follows = F.lag("month_end").over(by_month) == F.last_day(F.add_months("month_end", -1))
-    moved = follows & ~F.lag("department_id").over(by_month).eqNullSafe(F.col("department_id"))
-    out = (counted.withColumn("_moved", moved).where(F.col("month_end") >= F.to_date(F.lit(months[0])))
+    # The versions made of a current one cover all of its days, and come after it.
+    versions = (wh.versions.select(*columns, F.when(F.col("is_current") == 1, 1).otherwise(0).alias("_later"))
+                .unionByName(applied.withColumn("_later", F.lit(2))))
+    # Months are numbered from the one before the report, which only tells who moved.
+    number = lambda day: F.year(day) * 12 + F.month(day)
+    zero, final = number(F.to_date(F.lit(months[0]))) - 1, number(F.to_date(F.lit(months[1])))
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    ended = number(end) - F.when(end < F.last_day(end), 1).otherwise(0)
+    covering = (versions.withColumn("first", F.greatest(number(start) - zero, F.lit(0)))
+                .withColumn("last", F.least(ended - zero, final - zero)).where("first <= last")
+                .withColumn("_dated", start.isNotNull()).drop("effective_start_date", "effective_end_date"))
+    standing = _standing(covering, [F.desc("_dated"), F.desc("_later"), F.desc("version_no")])
+    by_month = Window.partitionBy("employee_number").orderBy("first")
+    moved = ((F.lag("last").over(by_month) == F.col("first") - 1)
+             & ~F.lag("department_id").over(by_month).eqNullSafe(F.col("department_id")))
+    counts = (standing.withColumn("_moved", moved).groupBy("first", "last", "department_id")
+              .agg(F.count(F.lit(1)).alias("headcount"), F.sum(F.coalesce("monthly_income", F.lit(0)).cast("long")).alias("payroll"),
+                   F.count_if("_moved").alias("moved_in")))
+    out = (counts.withColumn("month", F.explode(F.sequence("first", "last"))).where("month > 0")
+           .withColumn("month_end", F.last_day(F.add_months(F.to_date(F.lit(months[0])), F.col("month") - 1)))
            .groupBy("month_end", "department_id")
-           .agg(F.count(F.lit(1)).alias("headcount"),
-                F.coalesce(F.sum(F.col("monthly_income").cast("long")), F.lit(0)).alias("payroll"),
-                F.count_if("_moved").alias("moved_in")))
+           .agg(F.sum("headcount").alias("headcount"), F.sum("payroll").alias("payroll"),
+                F.sum(F.when(F.col("month") == F.col("first"), F.col("moved_in")).otherwise(0)).alias("moved_in")))
     return out.join(wh.lookups["department"], "department_id", "left").select(
         "month_end", "department_id", "department_name", "headcount", "payroll", "moved_in")
 

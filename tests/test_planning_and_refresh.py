@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from peoplestar import jobs
 from peoplestar.plans import attrition_model as M
-from peoplestar.plans import identity
+from peoplestar.plans import identity, planning
 from peoplestar.sources.files import read_csv, read_published, write_csv
 from peoplestar.sources.tables import read_table, schema_of
 from peoplestar.streaming.ingest import ingest_projects
@@ -65,6 +67,23 @@ def test_attrition_model_of_few_employees(spark):
     assert 0 <= row["probability"] <= 1 and not math.isnan(row["probability"])
 
 
+def test_standing_version_of_every_month(spark):
+    rng = random.Random(4)
+    versions = [(who, no, *sorted(rng.choices(range(150), k=2))) for who in range(40) for no in range(rng.randint(1, 6))]
+    table = spark.createDataFrame(versions, "employee_number long, version_no int, first int, last int")
+    expected = {}
+    for who, no, first, last in versions:  # a later version replaces earlier ones
+        expected |= {(who, month): no for month in range(first, last + 1)}
+    rows = planning._standing(table, [F.desc("version_no")]).collect()
+    found = [((r["employee_number"], month), r["version_no"]) for r in rows for month in range(r["first"], r["last"] + 1)]
+    assert len(found) == len(expected) and dict(found) == expected
+
+
+def test_month_report_needs_no_row_per_employee_and_month(spark, odd_dir):
+    plan = jobs.workforce_by_month(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(employee_number#\d+L?, month_end", plan)
+
+
 def test_project_stream_adds_each_id_once_and_resumes(spark, scratch_dir):
     source, out = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "out")
     first = [(1, "  Alpha   One ", 1, D("2024-01-01"), None, "Active"), (2, "Beta", 99, D("2024-01-01"), None, "Active")]
