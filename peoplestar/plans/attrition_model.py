@@ -41,11 +41,17 @@ def fit(inputs: DataFrame, buckets: int = 8) -> PipelineModel:
         *[F.lit("missing").alias(c) for c in CATEGORIES])
     rows = inputs.unionByName(neutral).withColumn("label", (F.col("attrition") == "Yes").cast("double"))
     places = [f"{c}_place" for c in NUMBERS]
-    return Pipeline(stages=[
+    inputs_to_features = Pipeline(stages=[
         QuantileDiscretizer(inputCols=NUMBERS, outputCols=places, numBuckets=buckets, handleInvalid="keep"),
         FeatureHasher(inputCols=places + CATEGORIES, categoricalCols=places, outputCol="features", numFeatures=1 << 12),
-        LogisticRegression(regParam=0.005, maxIter=20, standardization=False),
     ]).fit(rows)
+    # The regression reads its rows twice, and hashing them takes longer than learning from them.
+    features = inputs_to_features.transform(rows).select("label", "features").persist()
+    try:
+        regression = LogisticRegression(regParam=0.005, maxIter=20, standardization=False).fit(features)
+    finally:
+        features.unpersist()
+    return PipelineModel([*inputs_to_features.stages, regression])
 
 
 def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:

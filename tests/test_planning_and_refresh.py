@@ -67,6 +67,20 @@ def test_attrition_model_of_few_employees(spark):
     assert 0 <= row["probability"] <= 1 and not math.isnan(row["probability"])
 
 
+def test_attrition_model_hashes_each_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(age):
+        read.add(1)
+        return age
+
+    people = [employee(i, i, attrition="Yes" if i % 3 else "No", age=20 + i % 40) for i in range(60)]
+    table = spark.createDataFrame([tuple(p[f.name] for f in schema_of("employee")) for p in people], schema_of("employee"))
+    M.fit(M.model_inputs(table).withColumn("age", counted("age")))
+    assert read.value == 2 * 60  # for the buckets, and for the features
+
+
 def test_standing_version_of_every_month(spark):
     rng = random.Random(4)
     versions = [(who, no, *sorted(rng.choices(range(150), k=2))) for who in range(40) for no in range(rng.randint(1, 6))]
