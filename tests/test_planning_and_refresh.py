@@ -93,8 +93,9 @@ def test_standing_version_of_every_month(spark):
     assert len(found) == len(expected) and dict(found) == expected
 
 
-def test_month_report_needs_no_row_per_employee_and_month(spark, odd_dir):
-    plan = jobs.workforce_by_month(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+def test_month_report_needs_no_row_per_employee_and_month(spark, scratch_dir):
+    write_source_tables(spark, scratch_dir, {"employee": [tuple(employee(1, 1)[f.name] for f in schema_of("employee"))]})
+    plan = jobs.workforce_by_month(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(employee_number#\d+L?, month_end", plan)
 
 
