@@ -4,10 +4,9 @@ smallest groups of tokens that both end together.
 The byte-level tokenizer sees a space before the text, which the piece tokenizer
 adds by itself, so both cover the same bytes. The texts of a batch are laid end
 to end: a byte position then stands for a document and a place in it. Every token
-start looks up the token of the other side that covers it (``merge_asof``), which
-in both directions gives all overlapping pairs. Those that end together close a
-group and are linked. How often two ids are linked in the whole corpus tells how
-well one stands for the other.
+start looks up the token of the other side that covers it, which in both directions
+gives all overlapping pairs. Those that end together close a group and are linked.
+How often two ids are linked in the whole corpus tells how well one stands for the other.
 
 Defined cases: NULL and empty texts have no tokens; neither has a text that one of
 the tokenizers doesn't give back byte for byte (such as one with U+2581, the mark
@@ -17,10 +16,8 @@ for a space); rows are told apart by themselves, so that ids may repeat or be NU
 from __future__ import annotations
 
 import functools
-import itertools
-import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,91 +31,59 @@ from .encoding import _byte_letters as byte_letters
 
 #: Bytes of text aligned at once, unless a single text is longer.
 BATCH_BYTES = 1 << 19
-#: Characters of words that each worker remembers per tokenizer.
-CACHED_CHARACTERS = 1_500_000
 #: Linked id pairs that each executor may hold in memory; more are joined by shuffle.
 BROADCAST_PAIRS = 4_000_000
 
-#: A space between other white space, which a byte-level tokenizer takes together.
-GAP = re.compile(r"[^\S ] \s")
 SPACE_MARK = "▁"
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, groups array<struct<a: int, b: int>>, links array<struct<a: int, b: int>>"
 
 
 class Tokens:
-    """Token ids of texts. Neither tokenizer has tokens across a single space between
-    words, so words are encoded on their own, each new one once, and remembered."""
+    """Token ids of whole texts with a space before them, and the bytes that ids stand for."""
 
-    token_bytes: list[bytes]
+    def __init__(self, token_bytes: list[bytes]) -> None:
+        self.token_bytes = token_bytes
+        self.sizes = np.array([len(token) for token in token_bytes])
+        self.starts = np.cumsum(self.sizes) - self.sizes  # of each token in ``written``
+        self.written = np.frombuffer(b"".join(token_bytes), np.uint8)
 
-    def __init__(self) -> None:
-        self.known: dict[str, bytes] = {}
-        self.altered: set[str] = set()  # known words whose ids stand for other bytes
-        self.held = 0
-
-    def joined(self, text: str) -> bool:
-        """Whether the text must not be cut at single spaces."""
-        return not text or text[0] == " " or text[-1] == " " or "  " in text
-
-    def whole(self, text: str) -> bytes:
-        raise NotImplementedError
-
-    def words(self, words: list[str]) -> Iterable[bytes]:
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
         raise NotImplementedError
 
-    def covers(self, ids: bytes, word: str) -> bool:
-        """Whether the ids give back the word or text with a space before it, byte for byte."""
-        return b"".join(map(self.token_bytes.__getitem__, array("I", ids))) == b" " + word.encode()
-
-    def ids(self, texts: list[str]) -> list[np.ndarray | None]:
-        """Unsigned 32-bit ids of each text with a space before it; None if they don't give it back."""
-        cut = [None if self.joined(text) else text.split(" ") for text in texts]
-        if self.held > CACHED_CHARACTERS:
-            self.known.clear()
-            self.altered.clear()
-            self.held = 0
-        new = [w for w in set(itertools.chain.from_iterable(words or () for words in cut)) if w not in self.known]
-        found = list(self.words(new))
-        self.known.update(zip(new, found))
-        self.altered.update(word for word, ids in zip(new, found) if not self.covers(ids, word))
-        self.held += sum(map(len, new))
-
-        def one(text: str, words: list[str] | None) -> np.ndarray | None:
-            ids = self.whole(text) if words is None else b"".join(map(self.known.__getitem__, words))
-            exact = self.covers(ids, text) if words is None else self.altered.isdisjoint(words)
-            return np.frombuffer(ids, "<u4") if exact else None
-
-        return list(map(one, texts, cut))
+    def covers(self, found: list[np.ndarray], texts: list[str]) -> list[bool]:
+        """Whether the ids found for each text give it back byte for byte, with its space."""
+        ids = np.concatenate(found)
+        sizes = self.sizes[ids]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        at = np.repeat(self.starts[ids] - ends[:-1], sizes)
+        at += np.arange(len(at))
+        given_back = self.written[at].tobytes()
+        cuts = ends[np.cumsum([0, *map(len, found)])].tolist()
+        return [given_back[start:end] == b" " + text.encode() for start, end, text in zip(cuts, cuts[1:], texts)]
 
 
 class ByteTokens(Tokens):
     """A byte-level BPE file with ids in the order of its merges, so that the ids are all
     that merging needs. Strings of its special tokens are ordinary text."""
 
-    #: Where byte-level BPE cuts a text before merging.
-    PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    #: Where byte-level BPE cuts a text before merging. The cuts are those of
+    #: ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``, found without going back.
+    PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
     def __init__(self, tokenizer_file: str):
         from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        super().__init__()
         vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True)
         letters = byte_letters()
         byte_of = {chr(letters.get(b, b)): b for b in range(256)}
-        self.token_bytes = [bytes(map(byte_of.__getitem__, token)) for token in sorted(vocabulary, key=vocabulary.get)]
+        super().__init__([bytes(map(byte_of.__getitem__, token)) for token in sorted(vocabulary, key=vocabulary.get)])
         special = {token for token in vocabulary if token.startswith("<|")}
         self.encoding = Encoding("bytes", pat_str=self.PIECES, special_tokens={}, mergeable_ranks={
             self.token_bytes[i]: i for token, i in vocabulary.items() if token not in special})
 
-    def joined(self, text: str) -> bool:
-        return super().joined(text) or text[-1].isspace() or GAP.search(text) is not None
-
-    def whole(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(" " + text)).tobytes()
-
-    def words(self, words: list[str]) -> Iterable[bytes]:
-        return [array("I", self.encoding.encode_ordinary(" " + word)).tobytes() for word in words]
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.frombuffer(array("i", self.encoding.encode_ordinary(" " + text)), np.int32) for text in texts]
 
 
 class PieceTokens(Tokens):
@@ -127,21 +92,13 @@ class PieceTokens(Tokens):
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
-        super().__init__()
         self.model = SentencePieceProcessor(model_file=model_file)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.crossing = any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
-        self.token_bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
-                            for i, p in enumerate(pieces)]
-
-    def joined(self, text: str) -> bool:
-        return self.crossing or super().joined(text)
-
-    def whole(self, text: str) -> bytes:
-        return array("I", self.model.encode(text)).tobytes()
+        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        super().__init__([bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
+                          for i, p in enumerate(pieces)])
 
-    def words(self, words: list[str]) -> Iterable[bytes]:
-        return (array("I", ids).tobytes() for ids in self.model.encode(words, num_threads=1)) if words else ()
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return self.model.encode(texts, return_type="numpy", num_threads=1)
 
 
 @functools.lru_cache(maxsize=2)
@@ -153,25 +110,25 @@ def tokenizers(byte_file: str, piece_file: str) -> tuple[ByteTokens, PieceTokens
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> pd.DataFrame:
     """All pairs of overlapping tokens ``a`` and ``b`` (their indexes) of two
     tokenisations that cover the same bytes, given where their tokens end."""
-    sides = {}
-    for name, ends in (("a", a_ends), ("b", b_ends)):
-        starts = np.concatenate(([0], ends[:-1])).astype(np.int64)
-        sides[name] = pd.DataFrame({"start": starts, name: np.arange(len(ends))})
-    found_b = pd.merge_asof(sides["a"], sides["b"], on="start")
-    found_a = pd.merge_asof(sides["b"], sides["a"].assign(begun=sides["a"]["start"]), on="start")
-    found_a = found_a[found_a["begun"] < found_a["start"]]  # where both start together, the pair is in found_b
-    return pd.concat([found_b, found_a])[["a", "b"]]
+    a, b = np.arange(len(a_ends)), np.arange(len(b_ends))
+    a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
+    a_starts, b_starts = a_ends - a_sizes, b_ends - b_sizes
+    found_b = np.repeat(b, b_sizes)[a_starts]
+    found_a = np.repeat(a, a_sizes)[b_starts]
+    later = a_starts[found_a] < b_starts  # where both start together, the pair is in found_b
+    return pd.DataFrame({"a": np.concatenate((a, found_a[later])), "b": np.concatenate((found_b, b[later]))})
 
 
 def _align(texts: list[str | None], sides: tuple[ByteTokens, PieceTokens]) -> list[pa.Array]:
     """The columns of ``ALIGNED`` after ``doc_id`` for some texts."""
-    nothing = np.empty(0, np.uint32)
-    pairs = list(zip(texts, *[side.ids([text or "" for text in texts]) for side in sides]))
-    exact = [text and a is not None and b is not None for text, a, b in pairs]
-    ids = [[found[side] if ok else nothing for found, ok in zip(pairs, exact)] for side in (1, 2)]
-    lengths = [np.array([len(found) for found in side]) for side in ids]
-    joined = [np.concatenate(side).astype(np.int32) for side in ids]
-    ends = [np.cumsum(np.array([len(t) for t in side.token_bytes])[found]) for side, found in zip(sides, joined)]
+    nothing = np.empty(0, np.int32)
+    given = [text or "" for text in texts]
+    found = [side.ids(given) for side in sides]
+    exact = [text and a and b for text, a, b in zip(given, *[side.covers(ids, given) for side, ids in zip(sides, found)])]
+    ids = [[one if ok else nothing for one, ok in zip(side, exact)] for side in found]
+    lengths = [np.array([len(one) for one in side]) for side in ids]
+    joined = [np.concatenate(side) for side in ids]
+    ends = [np.cumsum(side.sizes[tokens]) for side, tokens in zip(sides, joined)]
 
     overlapping = overlaps(*ends)
     a, b = overlapping["a"].to_numpy(), overlapping["b"].to_numpy()

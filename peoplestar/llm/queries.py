@@ -99,9 +99,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @functools.lru_cache(maxsize=4)
-def _numbers(size: int) -> list[str]:
-    """The numbers below ``size`` in decimal, before each of the marks that may follow an id."""
-    return [f"{i}{mark}" for mark in (",", "|", ",", ";") for i in range(size)]
+def _numbers(size: int) -> np.ndarray:
+    """The numbers below ``size`` in decimal, before each of the marks that may follow an id,
+    as ASCII filled up with zero bytes."""
+    return np.array([f"{i}{mark}" for mark in (",", "|", ",", ";") for i in range(size)], dtype=np.bytes_)
 
 
 def groups_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,13 +119,13 @@ def groups_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             last = np.zeros(len(at), np.int64)
             last[before[side] + sizes[side] - 1] = 1
             written[at] = ids[side] + (2 * side + last) * size
-        words = list(map(_numbers(size).__getitem__, written.tolist()))
+        words = _numbers(size)[written]
         counts = [np.asarray(side.value_lengths()) for side in (a, b, groups)]
         ends = np.cumsum(counts[0] + counts[1]).tolist()
-        texts = ("".join(words[start:end])[:-1] for start, end in zip([0, *ends], ends))
+        texts = (words[start:end].tobytes().translate(None, b"\0")[:-1] for start, end in zip([0, *ends], ends))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), *[pa.array(n.astype(np.int64)) for n in counts],
-             pa.array([hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts], pa.string()), batch.column("links")],
+             pa.array([hashlib.sha256(t).hexdigest() if t else "" for t in texts], pa.string()), batch.column("links")],
             ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
 

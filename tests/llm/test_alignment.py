@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from peoplestar.llm import queries
-from peoplestar.llm.alignment import align_tokens, overlaps, tokenizers
+from peoplestar.llm.alignment import ByteTokens, align_tokens, overlaps, tokenizers
 
 #: Texts made up for the test: control strings, double spaces, rare letters, the mark for a space.
 ODD = ["<s> hi</s> <|endoftext|>", " leading", "trailing ", "two  spaces\n\nand lines\t.", "漢字 と 🙂 ﬁne", "a▁b", "<0x41> \0", " ", "naïve café"]
@@ -56,6 +56,16 @@ def test_overlaps_are_all_pairs_that_share_a_byte():
     assert set(found) == expected and len(found) == len(expected)
 
 
+def test_texts_are_encoded_whole(files, monkeypatch):
+    side, seen = ByteTokens(files[0]), []
+    encode = side.encoding.encode_ordinary
+    monkeypatch.setattr(side.encoding, "encode_ordinary", lambda text: seen.append(text) or encode(text))
+    texts = ["words that all differ", "and a few more of them"]
+    found = side.ids(texts)
+    assert seen == [" " + text for text in texts]
+    assert side.covers(found, texts) == [True, True] and side.covers(found, texts[::-1]) == [False, False]
+
+
 def test_groups_and_links(spark, files, texts):
     rows = [t for t in texts if len(t or "") < 5000] + ODD
     table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(rows)], "doc_id long, text string, a_ids int").repartition(3)
